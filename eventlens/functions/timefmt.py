@@ -56,7 +56,7 @@ def floor_second(value: datetime) -> datetime:
 def minutes_mod_day(start: Column | str, end: Column | str) -> Column:
     """Whole minutes from start to end after reducing the span modulo one day,
     so whole days drop and a negative span wraps round."""
-    secs = F.timestampdiff("SECOND", col_(start), col_(end))
+    secs = F.timestamp_diff("SECOND", col_(start), col_(end))
     return F.floor(F.pmod(secs, F.lit(86400)) / 60).cast("bigint")
 
 

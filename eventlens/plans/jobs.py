@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators import activity
+from eventlens.operators import activity, catalog, search
 from eventlens.plans.settings import DEFAULT, RunSettings
 from eventlens.sources.tables import Tables
 
@@ -75,3 +75,87 @@ def approx_event_reach(spark: SparkSession, tables_dir: str, settings: RunSettin
 def approx_daily_active_users(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Estimated distinct signed-in users per day."""
     return activity.approx_daily_active_users(Tables(spark, tables_dir).selections)
+
+
+# ---- catalog listings and formats -------------------------------------------------------
+
+def live_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Events not yet over, in listing order."""
+    return catalog.live_events(Tables(spark, tables_dir).catalog, settings.as_of)
+
+
+def week_ahead_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The daily digest's week: today through the next six days."""
+    return catalog.week_ahead_events(Tables(spark, tables_dir).catalog, settings.as_of)
+
+
+def newly_added_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Events added since yesterday's midnight."""
+    return catalog.newly_added_events(Tables(spark, tables_dir).catalog, settings.as_of)
+
+
+def dedupe_catalog_copies(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Catalog with re-inserted copies collapsed onto the lowest id."""
+    return catalog.dedupe_catalog_copies(Tables(spark, tables_dir).catalog).select(
+        "id", "source_id", "title", "date_added", "n_copies")
+
+
+def upcoming_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Events the recommender may recommend: future, first copies only."""
+    return catalog.upcoming_events(Tables(spark, tables_dir).catalog, settings.as_of)
+
+
+def recent_source_keys(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Page keys an ingest updates rather than inserts."""
+    return catalog.recent_source_keys(Tables(spark, tables_dir).catalog, settings.as_of)
+
+
+def submitted_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Each user's own submitted events."""
+    t = Tables(spark, tables_dir)
+    return catalog.submitted_events(t.catalog, t.accounts, settings.as_of)
+
+
+def digest_items(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Digest line of every catalog event."""
+    return catalog.digest_items(Tables(spark, tables_dir).catalog)
+
+
+def event_tiles(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Display tile of every catalog event."""
+    return catalog.event_tiles(Tables(spark, tables_dir).catalog)
+
+
+def calendar_payloads(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Calendar-entry payload of every timed event."""
+    return catalog.calendar_payloads(Tables(spark, tables_dir).catalog)
+
+
+def editable_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Edit-form prefill of every user-submitted event."""
+    return catalog.editable_events(Tables(spark, tables_dir).catalog)
+
+
+def events_by_day(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Live events grouped by start date."""
+    return catalog.events_by_day(Tables(spark, tables_dir).catalog, settings.as_of)
+
+
+# ---- search ---------------------------------------------------------------------------
+
+def search_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The search day's searches answered against the live catalog."""
+    t = Tables(spark, tables_dir)
+    return search.search_events(t.search_log, t.catalog, settings.as_of, settings.search_day)
+
+
+def event_feed(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Each searcher's feed for the search day, with their adds flagged."""
+    t = Tables(spark, tables_dir)
+    return search.event_feed(t.search_log, t.catalog, t.selections, settings.as_of, settings.search_day)
+
+
+def search_hit_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Result count of every logged search at the moment it was made."""
+    t = Tables(spark, tables_dir)
+    return search.search_hit_counts(t.search_log, t.catalog)
