@@ -10,9 +10,13 @@ read back, so that the result is not computed twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.operators import activity, catalog, search
+from eventlens import schemas
+from eventlens.functions.timefmt import floor_second
+from eventlens.operators import activity, catalog, recommend, search
 from eventlens.plans.settings import DEFAULT, RunSettings
+from eventlens.sources.sinks import append_table, materialise, table_dir
 from eventlens.sources.tables import Tables
 
 
@@ -159,3 +163,108 @@ def search_hit_counts(spark: SparkSession, tables_dir: str, settings: RunSetting
     """Result count of every logged search at the moment it was made."""
     t = Tables(spark, tables_dir)
     return search.search_hit_counts(t.search_log, t.catalog)
+
+
+# ---- recommender ------------------------------------------------------------------------
+
+def _recommender(spark: SparkSession, tables_dir: str, settings: RunSettings, as_of=None):
+    t = Tables(spark, tables_dir)
+    m = settings.model
+    return recommend.run_recommender(spark, t.selections, t.catalog, as_of or settings.as_of,
+                                     m.min_actions, m.recency_days, m.k, m.threshold)
+
+
+def _cells(spark: SparkSession, tables_dir: str, settings: RunSettings) -> DataFrame:
+    m = settings.model
+    canonical = activity.canonical_adds(Tables(spark, tables_dir).selections, settings.as_of,
+                                        m.min_actions, m.recency_days)
+    return recommend.interaction_cells(canonical)
+
+
+def interaction_matrix(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Non-zero cells of the modelled add matrix, with its shape."""
+    return recommend.interaction_matrix(_cells(spark, tables_dir, settings))
+
+
+def svd_scores(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Leading singular values of the modelled add matrix."""
+    cells = _cells(spark, tables_dir, settings).checkpoint(eager=True)
+    model = recommend.fit_svd(spark, cells, settings.model.k)
+    sigma = model.sigma if model else []
+    return spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate(sigma)], "i int, sigma double")
+
+
+def rescale_scores(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Global extremes of the reconstructed scores, used to scale them into [0, 1]."""
+    run = _recommender(spark, tables_dir, settings)
+    rows = []
+    if run.model is not None and run.min_score is not None:
+        rows = [(run.min_score, run.max_score, run.max_score - run.min_score >= recommend.MIN_SCORE_RANGE)]
+    return spark.createDataFrame(rows, "min_score double, max_score double, range_ok boolean")
+
+
+def candidate_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Upcoming events some modelled user added."""
+    t = Tables(spark, tables_dir)
+    m = settings.model
+    return recommend.candidate_events(t.selections, t.catalog, settings.as_of, m.min_actions, m.recency_days)
+
+
+def select_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Unadded upcoming candidates scoring above the threshold, per modelled user."""
+    run = _recommender(spark, tables_dir, settings)
+    return materialise(spark, run.recommendations, "select_recommendations")
+
+
+def generate_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The weekly recommender run: model, pick, store the pairs and split recipients."""
+    t = Tables(spark, tables_dir)
+    run = _recommender(spark, tables_dir, settings)
+    recs = materialise(spark, run.recommendations, "generate_recommendations")
+    if run.model is not None:
+        stamp = floor_second(settings.as_of)
+        version = settings.new_model_version
+        _append_recommendations(spark, recommend.recommendation_rows(recs, stamp, version))
+        split = recommend.assign_ab(run.cells.select("user_id").distinct(), t.accounts, settings.ab_seed, version)
+        _append_ab(spark, recommend.ab_rows(split, stamp, version))
+    return recs
+
+
+def _append_recommendations(spark: SparkSession, rows: DataFrame) -> None:
+    append_table(rows.withColumn("run_date", F.to_date("date_added")),
+                 table_dir(spark, "recommendations"), ["model_version", "run_date"])
+
+
+def _append_ab(spark: SparkSession, rows: DataFrame) -> None:
+    append_table(rows, table_dir(spark, "ab_assignments"), ["model_version"])
+
+
+def recommendation_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Users and pairs of a recommender run (both 0 when it is skipped)."""
+    return recommend.recommendation_counts(_recommender(spark, tables_dir, settings).recommendations)
+
+
+def write_recommendation_run(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Append a recommender run's pairs with one run stamp and version; returns the appended rows."""
+    run = _recommender(spark, tables_dir, settings)
+    rows = materialise(spark, recommend.recommendation_rows(
+        run.recommendations, floor_second(settings.as_of), settings.new_model_version), "write_recommendation_run")
+    if run.model is not None:
+        _append_recommendations(spark, rows)
+    return rows
+
+
+def assign_ab(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Seeded treated/control split of the modelled users."""
+    t = Tables(spark, tables_dir)
+    users = _cells(spark, tables_dir, settings).select("user_id").distinct()
+    return recommend.assign_ab(users, t.accounts, settings.ab_seed, settings.new_model_version)
+
+
+def write_ab_assignments(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Append the version's split to the A/B table; returns the appended rows."""
+    split = assign_ab(spark, tables_dir, settings)
+    rows = materialise(spark, recommend.ab_rows(split, floor_second(settings.as_of), settings.new_model_version),
+                       "write_ab_assignments")
+    _append_ab(spark, rows)
+    return rows
