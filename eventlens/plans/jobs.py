@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas
 from eventlens.functions.timefmt import floor_second
-from eventlens.operators import activity, catalog, recommend, search
+from eventlens.operators import activity, catalog, changes, digest, experiment, exports, recommend, search
 from eventlens.plans.settings import DEFAULT, RunSettings
-from eventlens.sources.sinks import append_table, materialise, table_dir
-from eventlens.sources.tables import Tables
+from eventlens.session import run_folder
+from eventlens.sources.sinks import (append_table, materialise, table_dir, write_csv, write_json_report,
+                                     write_snapshot)
+from eventlens.sources.tables import Tables, table_profile, validate_schema
 
 
 def popular_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
@@ -268,3 +270,247 @@ def write_ab_assignments(spark: SparkSession, tables_dir: str, settings: RunSett
                        "write_ab_assignments")
     _append_ab(spark, rows)
     return rows
+
+
+# ---- A/B evaluation ---------------------------------------------------------------------
+
+def model_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Every stored pair of the evaluated version, once per run."""
+    return experiment.model_recommendations(Tables(spark, tables_dir).recommendations,
+                                            settings.report_model_version)
+
+
+def ab_members(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The evaluated version's assignments with current subscriptions."""
+    t = Tables(spark, tables_dir)
+    return experiment.ab_members(t.ab_assignments, t.accounts, settings.report_model_version)
+
+
+def ab_recipients(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Users treated in the evaluated version's split."""
+    t = Tables(spark, tables_dir)
+    return experiment.ab_recipients(t.ab_assignments, t.accounts, settings.report_model_version)
+
+
+def _adds_with_start(t: Tables, settings: RunSettings) -> DataFrame:
+    return experiment.adds_with_start(t.selections, t.catalog, settings.report_min_date)
+
+
+def adds_with_start(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """First add of each pair whose event starts within the report."""
+    return _adds_with_start(Tables(spark, tables_dir), settings)
+
+
+def _weekly(adds: DataFrame, settings: RunSettings) -> DataFrame:
+    return experiment.weekly_user_adds(adds, settings.report_min_date, settings.report_max_date)
+
+
+def weekly_user_adds(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Adds per user and report week of the event's start."""
+    return _weekly(_adds_with_start(Tables(spark, tables_dir), settings), settings)
+
+
+def _before_after(t: Tables, adds: DataFrame, settings: RunSettings) -> DataFrame:
+    members = experiment.ab_members(t.ab_assignments, t.accounts, settings.report_model_version)
+    return experiment.before_after_sets(_weekly(adds, settings), members, settings.recommendation_date)
+
+
+def before_after_sets(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """A/B users' weekly adds labelled before or after the launch."""
+    t = Tables(spark, tables_dir)
+    return _before_after(t, _adds_with_start(t, settings), settings)
+
+
+def ab_metrics(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Sum, mean and median weekly adds per arm, before and after the launch."""
+    t = Tables(spark, tables_dir)
+    return experiment.ab_metrics(_before_after(t, _adds_with_start(t, settings), settings))
+
+
+def selection_source_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """First adds of post-launch events per channel."""
+    return experiment.selection_source_counts(_adds_with_start(Tables(spark, tables_dir), settings),
+                                              settings.recommendation_date)
+
+
+def recs_subscribed_pct(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Share of treated assignments whose users still subscribe."""
+    return experiment.recs_subscribed_pct(ab_members(spark, tables_dir, settings))
+
+
+def recs_selected_pct(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Share of the version's stored pairs that users added."""
+    t = Tables(spark, tables_dir)
+    return experiment.recs_selected_pct(
+        experiment.model_recommendations(t.recommendations, settings.report_model_version),
+        _adds_with_start(t, settings))
+
+
+def production_report(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The production A/B report of the evaluated version, also written as one JSON file.
+
+    First adds feed three of the four parts, so they are computed once and
+    stored in the run folder before the parts are derived from them.
+    """
+    t = Tables(spark, tables_dir)
+    adds = materialise(spark, _adds_with_start(t, settings), "production_report", "adds_with_start")
+    version = settings.report_model_version
+    members = experiment.ab_members(t.ab_assignments, t.accounts, version)
+    report = experiment.production_report(
+        experiment.ab_metrics(_before_after(t, adds, settings)),
+        experiment.selection_source_counts(adds, settings.recommendation_date),
+        experiment.recs_subscribed_pct(members),
+        experiment.recs_selected_pct(experiment.model_recommendations(t.recommendations, version), adds),
+        version, settings.report_max_date)
+    path = f"{table_dir(spark, 'reports')}/{experiment.report_name(version, settings.report_max_date)}"
+    write_json_report(report, path)
+    return spark.read.schema(report.schema).json(path)
+
+
+# ---- mailings ---------------------------------------------------------------------------
+
+def subscriber_lists(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Recipients of the daily, new-events and recommendation mailings."""
+    return digest.subscriber_lists(Tables(spark, tables_dir).accounts)
+
+
+def todays_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Per user, the earliest-starting events among today's stored recommendations."""
+    t = Tables(spark, tables_dir)
+    return digest.todays_recommendations(t.recommendations, t.catalog, settings.as_of,
+                                         settings.report_model_version, settings.max_recs)
+
+
+def _mail_recipients(t: Tables, settings: RunSettings) -> DataFrame:
+    """Treated users of the mailed version who still subscribe to recommendations."""
+    return (experiment.ab_recipients(t.ab_assignments, t.accounts, settings.report_model_version)
+            .filter(F.col("recommendation_subscribed").eqNullSafe(True)))
+
+
+def _blend(t: Tables, settings: RunSettings) -> tuple[DataFrame, DataFrame, list[int]]:
+    recipients = _mail_recipients(t, settings)
+    todays = digest.todays_recommendations(t.recommendations, t.catalog, settings.as_of,
+                                           settings.report_model_version, settings.max_recs)
+    popular_ids = digest.popular_id_list(
+        activity.popular_events(t.selections, t.catalog, settings.as_of, settings.n_popular))
+    return digest.blend_popular(recipients, todays, popular_ids), recipients, popular_ids
+
+
+def blend_popular(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Each recipient's recommended events followed by popular ones not recommended."""
+    return _blend(Tables(spark, tables_dir), settings)[0]
+
+
+def recommendation_outbox(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Personal recommendation messages, written to the outbox table."""
+    t = Tables(spark, tables_dir)
+    blend, recipients, popular_ids = _blend(t, settings)
+    msgs = digest.recommendation_outbox(blend, recipients, catalog.digest_items(t.catalog), settings.as_of,
+                                        settings.brand, settings.base_url, bool(popular_ids))
+    return _write_outbox(spark, msgs, "recommendation_outbox", settings)
+
+
+def daily_digest_outbox(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The day's digest messages, written to the outbox table."""
+    t = Tables(spark, tables_dir)
+    msgs = digest.daily_digest_outbox(
+        catalog.week_ahead_events(t.catalog, settings.as_of),
+        catalog.newly_added_events(t.catalog, settings.as_of),
+        catalog.digest_items(t.catalog), digest.subscriber_lists(t.accounts),
+        settings.as_of, settings.brand, settings.base_url)
+    return _write_outbox(spark, msgs, "daily_digest_outbox", settings)
+
+
+def _write_outbox(spark: SparkSession, msgs: DataFrame, name: str, settings: RunSettings) -> DataFrame:
+    """Append a run's messages to the outbox table, partitioned by mailing and day."""
+    path = table_dir(spark, f"outbox/{name}")
+    day = settings.as_of.date().isoformat()
+    rows = msgs.withColumn("send_date", F.lit(day).cast("date"))
+    run = materialise(spark, rows, name)
+    append_table(run, path, ["send_date"])
+    return run.drop("send_date")
+
+
+# ---- change requests --------------------------------------------------------------------
+
+def submit_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """New-event forms turned into catalog rows; invalid forms are quarantined.
+
+    The accepted rows get fresh ids and are published with the catalog as a
+    new snapshot; the returned rows are the accepted forms.
+    """
+    t = Tables(spark, tables_dir)
+    accepted, rejects = changes.submit_events(t.event_forms)
+    accepted = materialise(spark, accepted, "submit_events", "accepted")
+    append_table(rejects, table_dir(spark, "quarantine/event_forms"))
+    new_rows = changes.with_new_ids(accepted, t.catalog, "seq")
+    write_snapshot(spark, changes.append_to_catalog(t.catalog, new_rows), "catalog_events")
+    return accepted.select("seq", "title", "start_time", "end_time", "location", "description", "rsvp_date",
+                           "rsvp_required", "ticketed_event", "source", "source_id", "date_added")
+
+
+def edit_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Owners' edit forms applied to their events; one outcome per form."""
+    t = Tables(spark, tables_dir)
+    outcomes = materialise(spark, changes.edit_outcomes(t.event_forms, t.catalog), "edit_events", "outcomes")
+    write_snapshot(spark, changes.apply_edits(t.catalog, outcomes), "catalog_events")
+    return outcomes.select("seq", "edit_id", "outcome", "winner")
+
+
+def delete_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Deletion requests processed in order; deleted events lose their selections too.
+
+    The selections snapshot is published before the catalog snapshot, so a
+    reader never sees a catalog without an event whose clicks still exist.
+    """
+    t = Tables(spark, tables_dir)
+    outcomes = materialise(spark, changes.deletion_outcomes(t.deletion_requests, t.catalog),
+                           "delete_events", "outcomes")
+    gone = outcomes.filter(F.col("outcome") == "deleted").select("event_id")
+    write_snapshot(spark, t.selections.join(gone, "event_id", "left_anti").select(*t.selections.columns),
+                   "selections")
+    write_snapshot(spark, t.catalog.join(gone.withColumnRenamed("event_id", "id"), "id", "left_anti")
+                   .select(*t.catalog.columns), "catalog_events")
+    return outcomes.select("seq", "event_id", "outcome")
+
+
+def register_users(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Accounts for first-time users; created ones are appended to the accounts table."""
+    t = Tables(spark, tables_dir)
+    new = materialise(spark, changes.register_users(t.sign_ins, t.accounts), "register_users")
+    append_table(new.filter(F.col("outcome") == "created").drop("outcome"), table_dir(spark, "accounts_appended"))
+    return new
+
+
+def apply_preference_changes(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Accounts after the settings requests, published as a new snapshot."""
+    t = Tables(spark, tables_dir)
+    updated = changes.apply_preference_changes(changes.preference_changes(t.preference_requests, t.accounts),
+                                               t.accounts)
+    path = write_snapshot(spark, updated, "accounts")
+    return spark.read.schema(updated.schema).parquet(path).select(
+        "id", "email", "daily_subscribed", "recommendation_subscribed", "newevents_subscribed")
+
+
+def export_tables_csv(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """CSV exports of the catalog, the selection log and the accounts; rows written per table."""
+    t = Tables(spark, tables_dir)
+    root = run_folder(spark, "export_tables_csv")
+    counts = []
+    for name, df in exports.export_frames(t.catalog, t.selections, t.accounts).items():
+        df = materialise(spark, df, "export_tables_csv", name)
+        write_csv(df, f"{root}/{name}")
+        counts.append(df.agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("rows")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def scan_tables(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Every raw table read with its declared schema: rows, keys, repeats and null keys."""
+    parts = [table_profile(validate_schema(spark, tables_dir, name), name) for name in schemas.TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
