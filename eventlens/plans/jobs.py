@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import schemas
-from eventlens.functions.timefmt import floor_second
-from eventlens.operators import activity, catalog, changes, digest, experiment, exports, recommend, search
+from eventlens.functions.timefmt import floor_second, ts_lit
+from eventlens.operators import (activity, catalog, changes, digest, experiment, exports, ingest, recommend,
+                                 search)
 from eventlens.plans.settings import DEFAULT, RunSettings
 from eventlens.session import run_folder
 from eventlens.sources.sinks import (append_table, materialise, table_dir, write_csv, write_json_report,
@@ -514,3 +515,75 @@ def scan_tables(spark: SparkSession, tables_dir: str, settings: RunSettings = DE
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---- page ingestion ---------------------------------------------------------------------
+
+def extract_listing_links(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Event links of every listing page, in page order."""
+    return ingest.extract_listing_links(Tables(spark, tables_dir).event_pages)
+
+
+def key_event_links(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """One URL per page key among the listing links."""
+    pages = Tables(spark, tables_dir).event_pages
+    return ingest.key_event_links(ingest.extract_listing_links(pages), pages)
+
+
+def extract_event_fields(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Label/value pairs of every detail page."""
+    return ingest.extract_event_fields(Tables(spark, tables_dir).event_pages)
+
+
+def _records(spark: SparkSession, pages: DataFrame, job: str) -> DataFrame:
+    """Typed records of detail pages, stored once in the run folder (they feed several steps)."""
+    records = ingest.type_event_records(ingest.extract_event_fields(pages), pages)
+    return materialise(spark, records, job, "records")
+
+
+def type_event_records(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Typed catalog record or reject reason of every detail page; rejects are quarantined."""
+    records = _records(spark, Tables(spark, tables_dir).event_pages, "type_event_records")
+    append_table(records.filter(F.col("reject_reason").isNotNull()).select("page_id", "url", "reject_reason"),
+                 table_dir(spark, "quarantine/event_pages"))
+    return records.drop("url", "fetched_at")
+
+
+def _upsert(spark: SparkSession, t: Tables, records: DataFrame, settings: RunSettings, job: str) -> DataFrame:
+    merged = ingest.upsert_scraped_events(t.catalog, records, settings.as_of)
+    path = write_snapshot(spark, merged, "catalog_events")
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def upsert_scraped_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Catalog after merging every accepted detail page, published as a new snapshot."""
+    t = Tables(spark, tables_dir)
+    merged = _upsert(spark, t, _records(spark, t.event_pages, "upsert_scraped_events"), settings,
+                     "upsert_scraped_events")
+    return merged.select("id", "source_id", "title", "start_time", "location", "source", "date_added", "action")
+
+
+def ingest_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Inserted and updated rows of a page ingest, and rejected pages."""
+    t = Tables(spark, tables_dir)
+    records = _records(spark, t.event_pages, "ingest_counts")
+    return ingest.ingest_counts(_upsert(spark, t, records, settings, "ingest_counts"), records)
+
+
+def ingest_event_pages(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The scheduled ingest: linked detail pages typed, keyed and merged into a new catalog snapshot.
+
+    Rejected pages are quarantined with their reason, and the run's counts are
+    appended to the ingest log. New ids derive from the input snapshot and
+    page ids, so a restarted run publishes the same catalog.
+    """
+    t = Tables(spark, tables_dir)
+    links = ingest.extract_listing_links(t.event_pages)
+    linked = ingest.linked_detail_pages(ingest.detail_pages(t.event_pages), links)
+    records = _records(spark, linked, "ingest_event_pages")
+    append_table(records.filter(F.col("reject_reason").isNotNull()).select("page_id", "url", "reject_reason"),
+                 table_dir(spark, "quarantine/event_pages"))
+    merged = _upsert(spark, t, records, settings, "ingest_event_pages")
+    append_table(ingest.ingest_counts(merged, records).withColumn("as_of", ts_lit(settings.as_of)),
+                 table_dir(spark, "ingest_log"))
+    return merged.select("id", "source_id", "title", "start_time", "location", "source", "date_added", "action")
