@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas
 from eventlens.functions.timefmt import floor_second, ts_lit
-from eventlens.operators import (activity, catalog, changes, digest, experiment, exports, ingest, recommend,
+from eventlens.operators import (activity, backtest, catalog, changes, digest, experiment, exports, ingest, recommend,
                                  search)
 from eventlens.plans.settings import DEFAULT, RunSettings
 from eventlens.session import run_folder
 from eventlens.sources.sinks import (append_table, materialise, table_dir, write_csv, write_json_report,
                                      write_snapshot)
-from eventlens.sources.tables import Tables, table_profile, validate_schema
+from eventlens.sources.tables import Tables, table_path, table_profile, validate_schema
+from eventlens.streaming import logs
 
 
 def popular_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
@@ -587,3 +588,128 @@ def ingest_event_pages(spark: SparkSession, tables_dir: str, settings: RunSettin
     append_table(ingest.ingest_counts(merged, records).withColumn("as_of", ts_lit(settings.as_of)),
                  table_dir(spark, "ingest_log"))
     return merged.select("id", "source_id", "title", "start_time", "location", "source", "date_added", "action")
+
+
+# ---- backtest ---------------------------------------------------------------------------
+
+def _svd_model(spark: SparkSession, t: Tables, settings: RunSettings):
+    """The production recommender as a backtest model: picks and modelled users at a cutoff."""
+    m = settings.model
+
+    def model(cutoff):
+        run = recommend.run_recommender(spark, t.selections, t.catalog, cutoff, m.min_actions, m.recency_days,
+                                        m.k, m.threshold)
+        return run.recommendations, run.cells.select("user_id").distinct()
+    return model
+
+
+def _backtest(spark: SparkSession, t: Tables, settings: RunSettings, job: str):
+    cutoffs = backtest.weekly_cutoffs(settings.backtest_start, settings.backtest_end)
+    run = backtest.run_backtest(_svd_model(spark, t, settings), cutoffs)
+    stored = backtest.BacktestRun(materialise(spark, run.recommendations, job, "recommendations"),
+                                  materialise(spark, run.users, job, "users"))
+    return stored, cutoffs
+
+
+def backtest_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The weekly backtest: per-cutoff counts; totals, per-user outcomes and the report are written.
+
+    The report (settings, totals, per-cutoff counts) is one JSON document
+    named by version and run stamp; per-user outcomes go beside it.
+    """
+    t = Tables(spark, tables_dir)
+    run, cutoffs = _backtest(spark, t, settings, "backtest_recommendations")
+    summary = backtest.cutoff_summary(run, cutoffs, spark)
+    outcomes = backtest.classify_outcomes(backtest.actual_add_sets(run, t.selections, settings.backtest_end),
+                                          backtest.union_recommendations(run))
+    outcomes = materialise(spark, outcomes, "backtest_recommendations", "outcomes")
+    totals = backtest.backtest_totals(outcomes)
+    m = settings.model
+    report = backtest.backtest_report(
+        totals, summary, settings.new_model_version, "truncated_svd",
+        {"min_actions": m.min_actions, "recency_days": m.recency_days, "k": m.k, "threshold": m.threshold},
+        settings.backtest_start, settings.backtest_end)
+    folder = f"{table_dir(spark, 'reports')}/{backtest.report_name(settings.new_model_version, settings.as_of)}"
+    write_json_report(report, f"{folder}/summary")
+    outcomes.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{folder}/users")
+    return summary
+
+
+def union_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Each backtested user's recommendations across all cutoffs."""
+    run, _ = _backtest(spark, Tables(spark, tables_dir), settings, "union_recommendations")
+    return backtest.union_recommendations(run)
+
+
+def actual_add_sets(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Each backtested user's actual adds up to the end date."""
+    t = Tables(spark, tables_dir)
+    run, _ = _backtest(spark, t, settings, "actual_add_sets")
+    return backtest.actual_add_sets(run, t.selections, settings.backtest_end)
+
+
+def _outcomes(spark: SparkSession, t: Tables, settings: RunSettings, job: str) -> DataFrame:
+    run, _ = _backtest(spark, t, settings, job)
+    return backtest.classify_outcomes(backtest.actual_add_sets(run, t.selections, settings.backtest_end),
+                                      backtest.union_recommendations(run))
+
+
+def classify_outcomes(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Correct, missed and unchosen events of each backtested user."""
+    return _outcomes(spark, Tables(spark, tables_dir), settings, "classify_outcomes")
+
+
+def backtest_totals(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Backtest outcomes totalled and expressed as percentages of recommendations."""
+    return backtest.backtest_totals(_outcomes(spark, Tables(spark, tables_dir), settings, "backtest_totals"))
+
+
+# ---- streams ----------------------------------------------------------------------------
+
+def _log_glob(tables_dir: str, name: str) -> str:
+    """Stream source of a log: its folder or file, matched by a glob so either works."""
+    path = table_path(tables_dir, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def _stream_paths(spark: SparkSession, job: str, quarantine: bool = False) -> logs.StreamPaths:
+    root = run_folder(spark, job)
+    return logs.StreamPaths(f"{root}/output", f"{root}/checkpoint", f"{root}/quarantine" if quarantine else None)
+
+
+def _await(*queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def ingest_selection_stream(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The selection log streamed into a day-partitioned table, each valid id once."""
+    paths = _stream_paths(spark, "ingest_selection_stream", quarantine=True)
+    _await(logs.land_selections(logs.log_stream(spark, _log_glob(tables_dir, "selections"), schemas.SELECTIONS),
+                                paths))
+    return spark.read.parquet(paths.output).select(*schemas.SELECTIONS.fieldNames(), "day")
+
+
+def ingest_search_stream(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The search log streamed into a day-partitioned table, each id once."""
+    paths = _stream_paths(spark, "ingest_search_stream")
+    _await(logs.land_searches(logs.log_stream(spark, _log_glob(tables_dir, "search_log"), schemas.SEARCH_LOG),
+                              paths))
+    return spark.read.parquet(paths.output).select(*schemas.SEARCH_LOG.fieldNames(), "day")
+
+
+def stream_event_popularity(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Running add, view and adder counts per event over the selection stream."""
+    counts = _stream_paths(spark, "stream_event_popularity/counts")
+    adders = _stream_paths(spark, "stream_event_popularity/adders")
+    stream = logs.log_stream(spark, _log_glob(tables_dir, "selections"), schemas.SELECTIONS)
+    _await(*logs.event_popularity_stream(stream, counts, adders))
+    return logs.event_popularity(spark, counts.output, adders.output)
+
+
+def stream_channel_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Running selections per event-time hour, channel and type over the stream."""
+    paths = _stream_paths(spark, "stream_channel_counts")
+    stream = logs.log_stream(spark, _log_glob(tables_dir, "selections"), schemas.SELECTIONS)
+    _await(logs.channel_counts_stream(stream, paths))
+    return logs.channel_counts(spark, paths.output)
