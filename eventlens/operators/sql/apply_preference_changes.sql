@@ -1,0 +1,25 @@
+WITH r AS (SELECT p.*, CASE WHEN trim(p.email) <> '' THEN p.email END AS new_email
+           FROM preference_requests p WHERE p.user_id IN (SELECT id FROM accounts)),
+ch AS (SELECT seq, user_id,
+         CASE WHEN new_email IS NOT NULL THEN 'email'
+              WHEN daily_subscription IS NOT NULL THEN 'daily'
+              WHEN newevents_subscription IS NOT NULL THEN 'newevents'
+              WHEN recommendation_subscription IS NOT NULL THEN 'recommendation' END AS field,
+         CASE WHEN new_email IS NOT NULL THEN new_email
+              WHEN daily_subscription IS NOT NULL THEN CASE WHEN daily_subscription = 'true' THEN 'false' ELSE 'true' END
+              WHEN newevents_subscription IS NOT NULL THEN CASE WHEN newevents_subscription = 'true' THEN 'false' ELSE 'true' END
+              WHEN recommendation_subscription IS NOT NULL
+                   THEN CASE WHEN recommendation_subscription = 'true' THEN 'false' ELSE 'true' END END AS value
+       FROM r),
+ok AS (SELECT * FROM ch WHERE field IS NOT NULL AND NOT (field = 'email' AND EXISTS (
+         SELECT 1 FROM accounts a WHERE lower(a.email) = lower(ch.value) AND a.id <> ch.user_id))),
+last AS (SELECT user_id, field, arg_max(value, seq) AS value FROM ok GROUP BY user_id, field)
+SELECT a.id,
+       coalesce((SELECT value FROM last WHERE last.user_id = a.id AND field = 'email'), a.email) AS email,
+       coalesce((SELECT CAST(value AS BOOLEAN) FROM last WHERE last.user_id = a.id AND field = 'daily'), a.daily_subscribed)
+         AS daily_subscribed,
+       coalesce((SELECT CAST(value AS BOOLEAN) FROM last WHERE last.user_id = a.id AND field = 'recommendation'),
+                a.recommendation_subscribed) AS recommendation_subscribed,
+       coalesce((SELECT CAST(value AS BOOLEAN) FROM last WHERE last.user_id = a.id AND field = 'newevents'),
+                a.newevents_subscribed) AS newevents_subscribed
+FROM accounts a
