@@ -170,18 +170,29 @@ def signed_in_user() -> F.Column:
     return F.when(F.col("user_id") != ANONYMOUS, F.col("user_id"))
 
 
-def approx_event_reach(selections: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct signed-in users per event.
+# Size of the distinct-count sketches: 2^12 registers, about 1.6% standard error
+# once a sketch leaves its exact small-count (coupon list) mode.
+SKETCH_LG_K = 12
 
-    Each task keeps one fixed-size sketch per event, so only sketches shuffle
-    and a hot event costs no more than any other.
+
+def distinct_users_sketch(lg_k: int = SKETCH_LG_K) -> F.Column:
+    """A mergeable HyperLogLog sketch (Apache DataSketches) of signed-in user ids.
+
+    Small groups are kept as exact coupon lists, so counts up to a few
+    hundred are (near) exact; a large group costs at most 2^lg_k bytes,
+    whatever its size, and only sketches shuffle.
     """
+    return F.hll_sketch_agg(signed_in_user(), lg_k)
+
+
+def approx_event_reach(selections: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct signed-in users per event (redelivered copies change nothing)."""
     return selections.groupBy("event_id").agg(
-        F.approx_count_distinct(signed_in_user(), rsd).alias("reach"))
+        F.hll_sketch_estimate(distinct_users_sketch(lg_k)).alias("reach"))
 
 
-def approx_daily_active_users(selections: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct signed-in users per calendar day."""
+def approx_daily_active_users(selections: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct signed-in users per calendar day of the selection time."""
     return (selections.filter(F.col("date_selected").isNotNull())
             .groupBy(F.to_date("date_selected").alias("day"))
-            .agg(F.approx_count_distinct(signed_in_user(), rsd).alias("active_users")))
+            .agg(F.hll_sketch_estimate(distinct_users_sketch(lg_k)).alias("active_users")))

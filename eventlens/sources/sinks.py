@@ -55,6 +55,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("errorifexists")
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
      .option("dateFormat", "yyyy-MM-dd")
@@ -64,6 +65,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
             .option("nullValue", "").option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
             .option("multiLine", "true").csv(path))

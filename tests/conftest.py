@@ -4,7 +4,9 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from eventlens.session import build_session
 
@@ -15,14 +17,13 @@ def spark():
     s = build_session("local[8]", app_name="eventlens-tests", shuffle_partitions=8,
                       extra={"spark.checkpoint.dir": scratch + "/ckpt",
                              "spark.eventlens.warehouse": scratch + "/warehouse"})
-    s.sparkContext.setLogLevel("ERROR")
+    s.sparkContext.setLogLevel("OFF")
     yield s
 
 
 @pytest.fixture(scope="session")
 def data_root():
-    root = os.environ["TEST_DATA_DIR"]
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,8 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture()
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="eventlens-case-")
