@@ -4,11 +4,13 @@ Plan, for a matrix A of U users and E events with nnz cells:
 
 1. The cells (canonical first adds) are checkpointed to the session's shared
    checkpoint folder, cutting the lineage back to the full log.
-2. Events get contiguous column indices from a bucketed rank; each user's
-   row becomes one sparse vector, and MLlib's ``RowMatrix.computeSVD``
-   finds the top-k right singular vectors V (E × k) and singular values.
-   For wide matrices it runs ARPACK with distributed matrix-vector passes, so
-   only V -- which the SVD returns to the driver anyway -- is ever local.
+2. Each row of the matrix becomes one sparse vector in the JVM
+   (``CountVectorizer`` indexes the columns), oriented so that the columns
+   are the smaller dimension; MLlib's ``RowMatrix`` gives the top-k
+   singular values and right singular vectors, from a one-pass Gramian for
+   narrow matrices or from ARPACK's distributed matrix-vector passes
+   otherwise. Only the k factor vectors -- which the SVD returns to the
+   driver anyway -- are ever local.
 3. The rank-k reconstruction is U_k Σ_k V_kᵀ = A V Vᵀ, so a user's factor is
    the sum of the V rows of the events they added: a join and a grouped sum,
    unrolled over k so it stays in generated code.
@@ -94,53 +96,82 @@ def _top_eigen(gram: np.ndarray, k: int) -> tuple[list[float], np.ndarray]:
     return sigma, vecs[:, order]
 
 
+def _sparse_rows(cells: DataFrame, row_key: str, col_key: str, n_cols: int) -> tuple[DataFrame, list[str]]:
+    """One sparse 0/1 vector per row key, built in the JVM, and the column ids in vector order.
+
+    ``CountVectorizer`` indexes the column ids (a distributed count; the
+    vocabulary is the matrix's smaller dimension) and writes each row's
+    vector; MLlib's RowMatrix then reads the vector column directly, so no
+    matrix row passes through Python.
+    """
+    from pyspark.ml.feature import CountVectorizer
+    from pyspark.mllib.util import MLUtils
+
+    lists = cells.groupBy(row_key).agg(F.collect_list(F.col(col_key).cast("string")).alias("_cols"))
+    cv = CountVectorizer(inputCol="_cols", outputCol="_vec", binary=True, minDF=1.0,
+                         vocabSize=max(1, n_cols)).fit(lists)
+    vectors = MLUtils.convertVectorColumnsFromML(cv.transform(lists).select("_vec"), "_vec")
+    return vectors, list(cv.vocabulary)
+
+
 def fit_svd(spark: SparkSession, cells: DataFrame, k: int,
             shape: tuple[int, int] | None = None) -> SvdModel | None:
     """Truncated SVD of the binary matrix given by its cells; None when k < 1.
 
-    Narrow matrices (at most ``GRAMIAN_MAX_COLUMNS`` events) take one pass:
-    each task adds its rows' outer products into a packed n × n Gramian,
-    combined by a tree aggregation, whose eigen-decomposition gives V and
-    σ² exactly. Wider ones use ``computeSVD`` (ARPACK over distributed
-    matrix-vector products), whose driver state is O(n · k).
+    The matrix is oriented so that its columns are the smaller dimension n.
+    When n is at most ``GRAMIAN_MAX_COLUMNS``, one pass sums each row's
+    outer product into a packed n × n Gramian (combined by a tree
+    aggregation) whose eigen-decomposition gives the singular values and
+    the right singular vectors exactly; wider matrices use ``computeSVD``
+    (ARPACK over distributed matrix-vector products, driver state O(n · k)).
+    If the columns are users, the event factors follow as V = Aᵀ U Σ⁻¹,
+    one join and grouped sum over the cells.
     """
-    from pyspark.mllib.linalg import Vectors
     from pyspark.mllib.linalg.distributed import RowMatrix
 
     n_users, n_events = shape or matrix_shape(cells)
     k = effective_rank(k, n_users, n_events)
     if k < 1:
         return None
-    index = rank_by_hash(cells.select("event_id").distinct(), 0, ["event_id"], "_rank") \
-        .select("event_id", (F.col("_rank") - 1).cast("int").alias("col"))
-    index = index.checkpoint(eager=True)
-    rows = (cells.join(index, "event_id")
-            .groupBy("user_id").agg(F.array_sort(F.collect_list("col")).alias("cols")))
-    width = n_events
-    vectors = rows.select("cols").rdd.map(
-        lambda r: Vectors.sparse(width, r[0], [1.0] * len(r[0])))
-    vectors.persist()
+    events_are_columns = n_events <= n_users
+    row_key, col_key = ("user_id", "event_id") if events_are_columns else ("event_id", "user_id")
+    n_rows, n_cols = (n_users, n_events) if events_are_columns else (n_events, n_users)
+    vectors, vocabulary = _sparse_rows(cells, row_key, col_key, n_cols)
+    vectors = vectors.persist()
     try:
-        matrix = RowMatrix(vectors, numRows=n_users, numCols=n_events)
-        if n_events <= GRAMIAN_MAX_COLUMNS:
-            sigma, v = _top_eigen(matrix.computeGramianMatrix().toArray(), k)
+        matrix = RowMatrix(vectors, numRows=n_rows, numCols=n_cols)
+        if n_cols <= GRAMIAN_MAX_COLUMNS:
+            sigma, w = _top_eigen(matrix.computeGramianMatrix().toArray(), k)
         else:
             svd = matrix.computeSVD(k, computeU=False)
             sigma = [float(x) for x in svd.s.toArray()]
-            v = svd.V.toArray()
+            w = svd.V.toArray()
     finally:
         vectors.unpersist()
     # Rank-deficient matrices return fewer components; the rest are zero.
-    if v.shape[1] < k:
-        v = np.hstack([v, np.zeros((v.shape[0], k - v.shape[1]))])
+    if w.shape[1] < k:
+        w = np.hstack([w, np.zeros((w.shape[0], k - w.shape[1]))])
         sigma = sigma + [0.0] * (k - len(sigma))
-    order = index.orderBy("col").select("event_id").toPandas()["event_id"].to_numpy()
-    pdf = pd.DataFrame(v, columns=_component_cols(k))
-    pdf.insert(0, "event_id", order.astype("int64"))
-    schema = T.StructType([T.StructField("event_id", T.LongType())] +
-                          [T.StructField(c, T.DoubleType()) for c in _component_cols(k)])
-    factors = spark.createDataFrame(pdf, schema=schema)
-    return SvdModel(k, sigma, factors, v, order, n_users, n_events)
+    cols = _component_cols(k)
+    schema = T.StructType([T.StructField(col_key, T.StringType())] +
+                          [T.StructField(c, T.DoubleType()) for c in cols])
+    pdf = pd.DataFrame(w, columns=cols)
+    pdf.insert(0, col_key, vocabulary)
+    side = spark.createDataFrame(pdf, schema=schema)
+    if events_are_columns:
+        factors = side.select(F.col("event_id").cast("long").alias("event_id"), *cols)
+    else:
+        # V = Aᵀ U Σ⁻¹: each event's factor is the sum of its users' U rows, scaled.
+        top = max(sigma) if sigma else 0.0
+        inv = [1.0 / x if x > 1e-12 * max(top, 1e-300) else 0.0 for x in sigma]
+        factors = (cells.join(side, "user_id").groupBy("event_id")
+                   .agg(*[(F.sum(c) * F.lit(inv[j])).alias(c) for j, c in enumerate(cols)]))
+    local = factors.toPandas()
+    v = local[cols].to_numpy(dtype="float64")
+    event_ids = local["event_id"].to_numpy().astype("int64")
+    factors = spark.createDataFrame(local, schema=T.StructType(
+        [T.StructField("event_id", T.LongType())] + [T.StructField(c, T.DoubleType()) for c in cols]))
+    return SvdModel(k, sigma, factors, v, event_ids, n_users, n_events)
 
 
 def user_factors(cells: DataFrame, model: SvdModel) -> DataFrame:

@@ -35,9 +35,10 @@ def test_worked_example(spark):
     assert got == [("u2", 3, 0.198062), ("u3", 2, 0.198062)]
 
 
-def test_matches_numpy_reconstruction(spark):
+@pytest.mark.parametrize("n_users,n_events", [(40, 25), (15, 30)])
+def test_matches_numpy_reconstruction(spark, n_users, n_events):
     rng = np.random.default_rng(7)
-    a = (rng.random((40, 25)) < 0.25).astype(float)
+    a = (rng.random((n_users, n_events)) < 0.25).astype(float)
     a[a.sum(axis=1) == 0, 0] = 1.0
     a[0, a.sum(axis=0) == 0] = 1.0
     adds = {f"u{i:02d}": [j + 1 for j in range(a.shape[1]) if a[i, j]] for i in range(a.shape[0])}
