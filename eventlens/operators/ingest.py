@@ -58,9 +58,24 @@ def detail_pages(pages: DataFrame) -> DataFrame:
     return pages.filter(F.col("page_kind") == "detail")
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give the page parser at least one task per core.
+
+    Large inputs already arrive in many splits (files and row groups) and are
+    left alone; an input read as fewer splits than the cluster has cores is
+    spread by a round-robin repartition, since parsing costs far more than
+    moving the pages once.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def extract_listing_links(pages: DataFrame) -> DataFrame:
     """(page_id, pos, url) of every anchor in the link container of each listing page."""
-    return listing_pages(pages).select("page_id", "html").mapInPandas(links_of_batches, LINK_SCHEMA)
+    return spread_for_parsing(listing_pages(pages).select("page_id", "html")).mapInPandas(
+        links_of_batches, LINK_SCHEMA)
 
 
 def key_event_links(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -83,7 +98,8 @@ def extract_event_fields(pages: DataFrame) -> DataFrame:
     Labels and values pair by position, up to the shorter list. Labels are
     normalised and values cleaned with Spark expressions; an empty value is NULL.
     """
-    raw = detail_pages(pages).select("page_id", "html").mapInPandas(fields_of_batches, FIELD_SCHEMA)
+    raw = spread_for_parsing(detail_pages(pages).select("page_id", "html")).mapInPandas(
+        fields_of_batches, FIELD_SCHEMA)
     n = F.least(F.size("labels"), F.size("values"))
     pairs = raw.select("page_id", F.posexplode(F.arrays_zip(F.slice("labels", 1, n).alias("label"),
                                                              F.slice("values", 1, n).alias("value")))

@@ -413,14 +413,22 @@ def recommendation_outbox(spark: SparkSession, tables_dir: str, settings: RunSet
 
 
 def daily_digest_outbox(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """The day's digest messages, written to the outbox table."""
+    """The day's digest messages, written to the outbox.
+
+    A digest's body is the same for every recipient, so the outbox stores
+    each body once and the recipients separately; the messages are their
+    join, read back from the stored tables.
+    """
     t = Tables(spark, tables_dir)
-    msgs = digest.daily_digest_outbox(
+    bodies = digest.daily_digest_bodies(
         catalog.week_ahead_events(t.catalog, settings.as_of),
         catalog.newly_added_events(t.catalog, settings.as_of),
-        catalog.digest_items(t.catalog), digest.subscriber_lists(t.accounts),
-        settings.as_of, settings.brand, settings.base_url)
-    return _write_outbox(spark, msgs, "daily_digest_outbox", settings)
+        catalog.digest_items(t.catalog), settings.as_of, settings.brand, settings.base_url)
+    bodies = _write_outbox(spark, bodies, "daily_digest/bodies", settings)
+    recipients = _write_outbox(spark, digest.digest_recipients(digest.subscriber_lists(t.accounts))
+                               .join(bodies.select("digest"), "digest", "left_semi"),
+                               "daily_digest/recipients", settings)
+    return digest.address_digests(recipients, bodies)
 
 
 def _write_outbox(spark: SparkSession, msgs: DataFrame, name: str, settings: RunSettings) -> DataFrame:
@@ -428,7 +436,7 @@ def _write_outbox(spark: SparkSession, msgs: DataFrame, name: str, settings: Run
     path = table_dir(spark, f"outbox/{name}")
     day = settings.as_of.date().isoformat()
     rows = msgs.withColumn("send_date", F.lit(day).cast("date"))
-    run = materialise(spark, rows, name)
+    run = materialise(spark, rows, name.replace("/", "_"))
     append_table(run, path, ["send_date"])
     return run.drop("send_date")
 
