@@ -721,3 +721,8 @@ def stream_channel_counts(spark: SparkSession, tables_dir: str, settings: RunSet
     stream = logs.log_stream(spark, _log_glob(tables_dir, "selections"), schemas.SELECTIONS)
     _await(logs.channel_counts_stream(stream, paths))
     return logs.channel_counts(spark, paths.output)
+
+
+def calendar_payload_json(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The calendar-entry payload of every timed event as the JSON document a calendar API takes."""
+    return catalog.calendar_payload_json(catalog.calendar_payloads(Tables(spark, tables_dir).catalog))

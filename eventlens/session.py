@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -83,7 +83,7 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the warehouse."""
-    stamp = datetime.utcnow().strftime("%Y%m%dT%H%M%S")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{warehouse_dir(spark)}/runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 

@@ -9,7 +9,7 @@ from the warehouse folder of the session, never from the input data.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +28,7 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def new_snapshot_path(spark: SparkSession, name: str, stamp: datetime | None = None) -> str:
-    stamp = stamp or datetime.utcnow()
+    stamp = stamp or datetime.now(timezone.utc)
     return f"{table_dir(spark, name)}/snapshot={stamp.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
