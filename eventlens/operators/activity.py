@@ -39,19 +39,29 @@ def calendar_adds(selections: DataFrame) -> DataFrame:
             .select("id", "user_id", "event_id", "date_selected", "selection_source"))
 
 
-def first_adds(selections: DataFrame, as_of: datetime) -> DataFrame:
-    """The lowest-id add of each (user, event), kept only if made by ``as_of``.
+def pair_first_adds(selections: DataFrame) -> DataFrame:
+    """The lowest-id add of each (user, event), whenever it was made.
 
-    The minimum is taken first and the time test applied after, so a later
-    repeat of an add never stands in for an add made after the run time.
-    Copies of one id are harmless to a minimum, so no de-duplication pass is
-    needed; the minimum is combined map-side.
+    This does not depend on the run time, so a job that models several run
+    times (the backtest) computes it once. Copies of one id are harmless to
+    a minimum, so no de-duplication pass is needed; the minimum is combined
+    map-side.
     """
     first = (selections.filter(is_add())
              .groupBy("user_id", "event_id")
              .agg(F.min(F.struct("id", "date_selected", "selection_source")).alias("f")))
-    return (first.select("user_id", "event_id", "f.id", "f.date_selected", "f.selection_source")
-            .filter(F.col("date_selected") <= ts_lit(as_of)))
+    return first.select("user_id", "event_id", "f.id", "f.date_selected", "f.selection_source")
+
+
+def added_by(pair_firsts: DataFrame, as_of: datetime) -> DataFrame:
+    """First adds made by ``as_of``: the minimum is taken first and the time test applied
+    after, so a later repeat of an add never stands in for an add made after the run time."""
+    return pair_firsts.filter(F.col("date_selected") <= ts_lit(as_of))
+
+
+def first_adds(selections: DataFrame, as_of: datetime) -> DataFrame:
+    """The lowest-id add of each (user, event), kept only if made by ``as_of``."""
+    return added_by(pair_first_adds(selections), as_of)
 
 
 def user_activity(first: DataFrame) -> DataFrame:
@@ -70,7 +80,12 @@ def active_users(first: DataFrame, as_of: datetime, min_actions: int, recency_da
 def canonical_adds(selections: DataFrame, as_of: datetime, min_actions: int,
                    recency_days: float) -> DataFrame:
     """First adds of users active and recent enough to be modelled (old adds included)."""
-    first = first_adds(selections, as_of)
+    return canonical_from(pair_first_adds(selections), as_of, min_actions, recency_days)
+
+
+def canonical_from(pair_firsts: DataFrame, as_of: datetime, min_actions: int, recency_days: float) -> DataFrame:
+    """:func:`canonical_adds` from precomputed per-pair first adds."""
+    first = added_by(pair_firsts, as_of)
     active = active_users(first, as_of, min_actions, recency_days)
     return first.join(active, "user_id", "left_semi").select("user_id", "event_id", "date_selected")
 

@@ -278,11 +278,22 @@ def candidate_events(selections: DataFrame, catalog: DataFrame, as_of: datetime,
 
 
 def run_recommender(spark: SparkSession, selections: DataFrame, catalog: DataFrame, as_of: datetime,
-                    min_actions: int, recency_days: float, k: int, threshold: float) -> RecommenderRun:
-    """Model the active users' adds and pick unadded upcoming events above the threshold."""
+                    min_actions: int, recency_days: float, k: int, threshold: float,
+                    pair_firsts: DataFrame | None = None, first_copies: DataFrame | None = None
+                    ) -> RecommenderRun:
+    """Model the active users' adds and pick unadded upcoming events above the threshold.
+
+    ``pair_firsts`` (per-pair first adds) and ``first_copies`` (the catalog
+    with copies collapsed) do not depend on ``as_of``; a caller fitting many
+    run times passes them precomputed so the log is aggregated once.
+    """
     checkpoint_dir(spark)
     empty = spark.createDataFrame([], "user_id string, event_id long, score double")
-    canonical = activity.canonical_adds(selections, as_of, min_actions, recency_days)
+    if pair_firsts is None:
+        pair_firsts = activity.pair_first_adds(selections)
+    if first_copies is None:
+        first_copies = catalog_ops.dedupe_catalog_copies(catalog)
+    canonical = activity.canonical_from(pair_firsts, as_of, min_actions, recency_days)
     cells = interaction_cells(canonical).checkpoint(eager=True)
     n_users, n_events = matrix_shape(cells)
     if n_users < 2 or n_events < 2:
@@ -294,7 +305,7 @@ def run_recommender(spark: SparkSession, selections: DataFrame, catalog: DataFra
     lo, hi = score_extremes(spark, users, model)
     if not (hi - lo >= MIN_SCORE_RANGE):
         return RecommenderRun(cells, model, lo, hi, empty)
-    upcoming = catalog_ops.upcoming_events(catalog, as_of).select(F.col("id").alias("event_id"))
+    upcoming = first_copies.filter(F.col("start_time") > ts_lit(as_of)).select(F.col("id").alias("event_id"))
     # Candidate ids: upcoming events present in the matrix (bounded by its width).
     cand = (cells.select("event_id").distinct().join(upcoming, "event_id", "left_semi")
             .toPandas()["event_id"].to_numpy())

@@ -600,23 +600,29 @@ def ingest_event_pages(spark: SparkSession, tables_dir: str, settings: RunSettin
 
 # ---- backtest ---------------------------------------------------------------------------
 
-def _svd_model(spark: SparkSession, t: Tables, settings: RunSettings):
+def _svd_model(spark: SparkSession, t: Tables, settings: RunSettings, pair_firsts: DataFrame,
+               first_copies: DataFrame):
     """The production recommender as a backtest model: picks and modelled users at a cutoff."""
     m = settings.model
 
     def model(cutoff):
         run = recommend.run_recommender(spark, t.selections, t.catalog, cutoff, m.min_actions, m.recency_days,
-                                        m.k, m.threshold)
+                                        m.k, m.threshold, pair_firsts=pair_firsts, first_copies=first_copies)
         return run.recommendations, run.cells.select("user_id").distinct()
     return model
 
 
 def _backtest(spark: SparkSession, t: Tables, settings: RunSettings, job: str):
+    """Fit every cutoff; the log's per-pair first adds and the collapsed catalog are
+    computed once and stored in the run folder, since no cutoff changes them."""
     cutoffs = backtest.weekly_cutoffs(settings.backtest_start, settings.backtest_end)
-    run = backtest.run_backtest(_svd_model(spark, t, settings), cutoffs)
+    pair_firsts = materialise(spark, activity.pair_first_adds(t.selections), job, "pair_first_adds")
+    first_copies = materialise(spark, catalog.dedupe_catalog_copies(t.catalog).select("id", "start_time"),
+                               job, "first_copies")
+    run = backtest.run_backtest(_svd_model(spark, t, settings, pair_firsts, first_copies), cutoffs)
     stored = backtest.BacktestRun(materialise(spark, run.recommendations, job, "recommendations"),
                                   materialise(spark, run.users, job, "users"))
-    return stored, cutoffs
+    return stored, cutoffs, pair_firsts
 
 
 def backtest_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
@@ -626,9 +632,9 @@ def backtest_recommendations(spark: SparkSession, tables_dir: str, settings: Run
     named by version and run stamp; per-user outcomes go beside it.
     """
     t = Tables(spark, tables_dir)
-    run, cutoffs = _backtest(spark, t, settings, "backtest_recommendations")
+    run, cutoffs, pair_firsts = _backtest(spark, t, settings, "backtest_recommendations")
     summary = backtest.cutoff_summary(run, cutoffs, spark)
-    outcomes = backtest.classify_outcomes(backtest.actual_add_sets(run, t.selections, settings.backtest_end),
+    outcomes = backtest.classify_outcomes(backtest.actual_add_sets(run, pair_firsts, settings.backtest_end),
                                           backtest.union_recommendations(run))
     outcomes = materialise(spark, outcomes, "backtest_recommendations", "outcomes")
     totals = backtest.backtest_totals(outcomes)
@@ -645,20 +651,20 @@ def backtest_recommendations(spark: SparkSession, tables_dir: str, settings: Run
 
 def union_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Each backtested user's recommendations across all cutoffs."""
-    run, _ = _backtest(spark, Tables(spark, tables_dir), settings, "union_recommendations")
+    run, _, _ = _backtest(spark, Tables(spark, tables_dir), settings, "union_recommendations")
     return backtest.union_recommendations(run)
 
 
 def actual_add_sets(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Each backtested user's actual adds up to the end date."""
     t = Tables(spark, tables_dir)
-    run, _ = _backtest(spark, t, settings, "actual_add_sets")
-    return backtest.actual_add_sets(run, t.selections, settings.backtest_end)
+    run, _, pair_firsts = _backtest(spark, t, settings, "actual_add_sets")
+    return backtest.actual_add_sets(run, pair_firsts, settings.backtest_end)
 
 
 def _outcomes(spark: SparkSession, t: Tables, settings: RunSettings, job: str) -> DataFrame:
-    run, _ = _backtest(spark, t, settings, job)
-    return backtest.classify_outcomes(backtest.actual_add_sets(run, t.selections, settings.backtest_end),
+    run, _, pair_firsts = _backtest(spark, t, settings, job)
+    return backtest.classify_outcomes(backtest.actual_add_sets(run, pair_firsts, settings.backtest_end),
                                       backtest.union_recommendations(run))
 
 
