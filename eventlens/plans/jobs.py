@@ -65,9 +65,12 @@ def event_detail_lookup(spark: SparkSession, tables_dir: str, settings: RunSetti
 
 
 def validate_selections(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """Selection ids that break a log rule, with the rules they break."""
+    """Selection ids that break a log rule, with the rules they break; the rows are quarantined."""
     t = Tables(spark, tables_dir)
-    return activity.validate_selections(t.selections, t.catalog)
+    broken = materialise(spark, activity.validate_selections(t.selections, t.catalog), "validate_selections")
+    quarantined = activity.distinct_selections(t.selections).join(broken, "id")
+    append_table(quarantined, table_dir(spark, "quarantine/selections"))
+    return broken
 
 
 def daily_engagement_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
@@ -485,10 +488,11 @@ def delete_events(spark: SparkSession, tables_dir: str, settings: RunSettings =
 
 
 def register_users(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """Accounts for first-time users; created ones are appended to the accounts table."""
+    """Accounts for first-time users; the created ones join the accounts table in a new snapshot."""
     t = Tables(spark, tables_dir)
     new = materialise(spark, changes.register_users(t.sign_ins, t.accounts), "register_users")
-    append_table(new.filter(F.col("outcome") == "created").drop("outcome"), table_dir(spark, "accounts_appended"))
+    created = new.filter(F.col("outcome") == "created").select(*t.accounts.columns)
+    write_snapshot(spark, t.accounts.unionByName(created), "accounts")
     return new
 
 
