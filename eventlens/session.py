@@ -40,8 +40,13 @@ def build_session(master: str | None = None, app_name: str = "eventlens",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state lives in RocksDB (off-heap, spills to local disk) and is
+        # committed as change logs rather than full snapshots per micro-batch.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # No extra micro-batch only to move a watermark; state is evicted with the next data.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
