@@ -68,7 +68,7 @@ def test_skipped_below_two_users(spark):
 
 def test_assign_ab_treats_exactly_half_of_subscribed(spark):
     users = spark.createDataFrame([(f"u{i}",) for i in range(101)], "user_id string")
-    # Made-up accounts: every fifth of the first 90 users unsubscribed, the last ones unknown.
+    # Made-up accounts: every third of the first 90 users unsubscribed, 90-94 without a flag, 95+ unknown.
     acc_rows = [(f"u{i}", f"u{i}@x.org", True, i % 3 != 0 if i < 90 else None, True, None, "user") for i in range(95)]
     accounts = spark.createDataFrame(acc_rows, schemas.ACCOUNTS)
     split = recommend.assign_ab(users, accounts, 42, "9.9.9")
