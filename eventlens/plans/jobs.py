@@ -555,11 +555,17 @@ def _records(spark: SparkSession, pages: DataFrame, job: str) -> DataFrame:
 
 
 def type_event_records(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """Typed catalog record or reject reason of every detail page; rejects are quarantined."""
+    """Typed catalog record or reject reason of every detail page; rejects are quarantined.
+
+    The full records (all 31 content columns) stay in the run folder; the
+    result shows the key, the typed times, dates and flags, and the reason.
+    """
     records = _records(spark, Tables(spark, tables_dir).event_pages, "type_event_records")
     append_table(records.filter(F.col("reject_reason").isNotNull()).select("page_id", "url", "reject_reason"),
                  table_dir(spark, "quarantine/event_pages"))
-    return records.drop("url", "fetched_at")
+    return records.select("page_id", "source_id", "title", "start_time", "end_time", "rsvp_date", "ad_day_one",
+                          "ad_day_two", "intranet_homepage", "public_site", "in_daily_email", "ticketed_event",
+                          "rsvp_required", "location", "description", "reject_reason")
 
 
 def _upsert(spark: SparkSession, t: Tables, records: DataFrame, settings: RunSettings, job: str) -> DataFrame:
