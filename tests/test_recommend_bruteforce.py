@@ -42,7 +42,10 @@ def _brute(tables_dir: str, as_of: datetime, min_actions=5, recency_days=5, k=5,
         a[ui[u], ei[e]] = 1.0
     kk = min(k, min(a.shape) - 1)
     u_, s, vt = np.linalg.svd(a, full_matrices=False)
+    _brute.sigma = list(s[:kk])
+    _brute.extremes = None
     rec = (u_[:, :kk] * s[:kk]) @ vt[:kk]
+    _brute.extremes = (rec.min(), rec.max())
     scaled = (rec - rec.min()) / (rec.max() - rec.min())
     group = ", ".join(f'"{c}"' for c in con.sql("SELECT * FROM catalog_events LIMIT 0").columns
                       if c not in ("id", "date_added"))
@@ -86,3 +89,12 @@ def test_backtest_union_matches_bruteforce(spark, sf001):
     for uid in users:
         diff = got[uid] ^ recs.get(uid, set())
         assert all((uid, e) in near for e in diff), (uid, diff)
+
+
+def test_singular_values_and_extremes_match_numpy(spark, sf001):
+    _brute(sf001, DEFAULT.as_of)
+    sigma = [r.sigma for r in jobs.svd_scores(spark, sf001).orderBy("i").collect()]
+    assert sigma == pytest.approx(_brute.sigma, rel=1e-6)
+    r = jobs.rescale_scores(spark, sf001).first()
+    assert (r.min_score, r.max_score) == pytest.approx(_brute.extremes, rel=1e-6, abs=1e-9)
+    assert r.range_ok
