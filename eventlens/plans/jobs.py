@@ -568,7 +568,8 @@ def type_event_records(spark: SparkSession, tables_dir: str, settings: RunSettin
                           "rsvp_required", "location", "description", "reject_reason")
 
 
-def _upsert(spark: SparkSession, t: Tables, records: DataFrame, settings: RunSettings, job: str) -> DataFrame:
+def _upsert(spark: SparkSession, t: Tables, records: DataFrame, settings: RunSettings) -> DataFrame:
+    """Merge typed records into the catalog and publish the result as a new snapshot."""
     merged = ingest.upsert_scraped_events(t.catalog, records, settings.as_of)
     path = write_snapshot(spark, merged, "catalog_events")
     return spark.read.schema(merged.schema).parquet(path)
@@ -577,8 +578,7 @@ def _upsert(spark: SparkSession, t: Tables, records: DataFrame, settings: RunSet
 def upsert_scraped_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Catalog after merging every accepted detail page, published as a new snapshot."""
     t = Tables(spark, tables_dir)
-    merged = _upsert(spark, t, _records(spark, t.event_pages, "upsert_scraped_events"), settings,
-                     "upsert_scraped_events")
+    merged = _upsert(spark, t, _records(spark, t.event_pages, "upsert_scraped_events"), settings)
     return merged.select("id", "source_id", "title", "start_time", "location", "source", "date_added", "action")
 
 
@@ -586,7 +586,7 @@ def ingest_counts(spark: SparkSession, tables_dir: str, settings: RunSettings =
     """Inserted and updated rows of a page ingest, and rejected pages."""
     t = Tables(spark, tables_dir)
     records = _records(spark, t.event_pages, "ingest_counts")
-    return ingest.ingest_counts(_upsert(spark, t, records, settings, "ingest_counts"), records)
+    return ingest.ingest_counts(_upsert(spark, t, records, settings), records)
 
 
 def ingest_event_pages(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
@@ -602,7 +602,7 @@ def ingest_event_pages(spark: SparkSession, tables_dir: str, settings: RunSettin
     records = _records(spark, linked, "ingest_event_pages")
     append_table(records.filter(F.col("reject_reason").isNotNull()).select("page_id", "url", "reject_reason"),
                  table_dir(spark, "quarantine/event_pages"))
-    merged = _upsert(spark, t, records, settings, "ingest_event_pages")
+    merged = _upsert(spark, t, records, settings)
     append_table(ingest.ingest_counts(merged, records).withColumn("as_of", ts_lit(settings.as_of)),
                  table_dir(spark, "ingest_log"))
     return merged.select("id", "source_id", "title", "start_time", "location", "source", "date_added", "action")

@@ -1,6 +1,5 @@
 """Every job that SQL can state gives exactly the rows of its reference SQL (run by DuckDB)."""
 
-import os
 
 import pytest
 

@@ -3,7 +3,6 @@
 import os
 from datetime import datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from eventlens import schemas
