@@ -1,11 +1,10 @@
 """Exact global ranks without a single-partition window.
 
 A global ``row_number`` over an unpartitioned window moves every row into one
-task. Instead, rows are split into buckets that are ordered consistently with
-the global order; rows are numbered inside each bucket (one window partition
-per bucket) and shifted by the sizes of all earlier buckets. Only the bucket
-sizes -- one row per bucket, bounded by the bucket count -- are gathered and
-broadcast.
+task. Instead, rows are split into ordered parts -- the partitions of a
+range-partitioned sort, or buckets that follow the order -- numbered inside
+each part and shifted by the sizes of all earlier parts. Only the part sizes
+(one row per part) are gathered and broadcast.
 """
 
 from __future__ import annotations
@@ -34,10 +33,36 @@ def rank_in_buckets(df: DataFrame, bucket: Column, order: list[Column], name: st
             .drop("_bucket", "_ob", "_offset"))
 
 
+def global_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: the exact 1-based rank of each row under a total ``order``.
+
+    The rows are sorted once with Spark's range partitioning, whose sampled
+    boundaries split the order into balanced partitions even when many rows
+    share a leading value (the order is total, so ties always split). Each
+    row's position inside its partition is read off as it is written to the
+    session's checkpoint folder; the partition sizes (one row per partition)
+    give the offsets, which are broadcast.
+    """
+    from eventlens.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    tagged = (df.orderBy(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_seq", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # Inside a partition, monotonically_increasing_id is (partition << 33) + row number.
+    within = F.col("_seq") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + within + 1).cast("bigint"))
+            .drop("_part", "_seq", "_offset"))
+
+
 def rank_by_time(df: DataFrame, time_col: str, key_col: str, name: str = "pos") -> DataFrame:
-    """Rank by ``time_col`` ascending (NULLs last), then ``key_col``; days are the buckets."""
-    return rank_in_buckets(df, F.to_date(F.col(time_col)),
-                           [F.asc_nulls_last(time_col), F.asc(key_col)], name)
+    """Rank by ``time_col`` ascending (NULLs last), then ``key_col``."""
+    return global_rank(df, [F.asc_nulls_last(time_col), F.asc(key_col)], name)
 
 
 def seeded_hash(seed: int | str, *cols: Column | str) -> Column:

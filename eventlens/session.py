@@ -35,6 +35,10 @@ def build_session(master: str | None = None, app_name: str = "eventlens",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Let AQE size post-shuffle partitions by bytes, not by core count: on a
+        # large cluster the configured shuffle partition count is an upper bound.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # Pages can be tens of kilobytes each; keep Arrow batches to Python small.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",

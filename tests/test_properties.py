@@ -75,3 +75,26 @@ def test_log_scans_are_pruned_and_filtered(spark, sf001):
     plan = jobs.popular_events(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(selection_type), EqualTo(selection_type,calendar)" in plan
     assert "ReadSchema: struct<id:bigint,event_id:bigint,selection_type:string>" in plan
+
+
+def test_global_rank_is_exact_across_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from eventlens.operators.keys import global_rank
+
+    # A third of the rows share one leading value, the rest spread out; ids break ties.
+    df = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 1000).alias("t"),
+        (F.col("id") * 7919 % 60000).alias("k")).repartition(11)
+    # Keep the sort's eight range partitions apart, as on data too large to coalesce.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = global_rank(df, [F.asc("t"), F.asc("k")], "pos")
+        assert ranked.rdd.getNumPartitions() > 1
+        want = df.withColumn("want", F.row_number().over(Window.orderBy("t", "k")))
+        bad = ranked.join(want, ["t", "k"]).filter(F.col("pos") != F.col("want")).count()
+        assert ranked.count() == 60000 and bad == 0
+        assert ranked.select("pos").distinct().count() == 60000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
