@@ -60,6 +60,22 @@ def build_session(master: str | None = None, app_name: str = "eventlens",
     return b.getOrCreate()
 
 
+SESSION_DEFAULTS = {
+    # Catalog times are naive wall-clock values; formatting and parsing them
+    # in UTC never moves them across a daylight-saving gap.
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+def ensure_session_defaults(spark: SparkSession) -> None:
+    """Apply the runtime settings the jobs rely on to a session built elsewhere."""
+    for k, v in SESSION_DEFAULTS.items():
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import schemas
+from eventlens.session import ensure_session_defaults
 
 
 class SchemaMismatch(ValueError):
@@ -80,6 +81,7 @@ class Tables:
     """Lazily loaded raw tables of one data folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        ensure_session_defaults(spark)
         self.spark = spark
         self.base_dir = base_dir
 
