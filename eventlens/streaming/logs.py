@@ -112,8 +112,10 @@ def land_selections(stream: DataFrame, paths: StreamPaths, trigger: dict | None
                 .withColumn("day", F.to_date("date_selected"))
             append_new_ids(valid, paths.output)
             if paths.quarantine:
-                bad = rows.filter(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
-                append_new_ids(bad, paths.quarantine, partition_col=None)
+                # Partitioned by day too, so each batch reads only the quarantine days it touches.
+                bad = (rows.filter(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
+                       .withColumn("day", F.to_date("date_selected")))
+                append_new_ids(bad, paths.quarantine)
         finally:
             rows.unpersist()
 

@@ -83,3 +83,23 @@ def test_reach_estimates_close(spark, sf001):
     close = [abs(r.reach - r.exact) <= max(1, 0.05 * r.exact) for r in rows]
     assert sum(close) >= 0.95 * len(rows)
     assert all(abs(r.reach - r.exact) <= 1 for r in rows if r.exact <= 100)
+
+
+def test_channel_counts_resume_and_count_late_rows(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "log")
+    paths = logs.StreamPaths(os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt"))
+    rows = _selection_rows(1, 50, redeliver={2, 9})
+    # A made-up late row: selected long before it arrived, after later hours were already counted.
+    late = (500, "u1", 101, datetime(2026, 1, 5, 9, 30), "link", "site;", datetime(2026, 1, 9, 9))
+    spark.createDataFrame(rows[:40], schemas.SELECTIONS).write.parquet(os.path.join(src, "p1"))
+    logs.channel_counts_stream(logs.log_stream(spark, src + "/*", schemas.SELECTIONS), paths).awaitTermination()
+    spark.createDataFrame(rows[40:] + [late], schemas.SELECTIONS).write.parquet(os.path.join(src, "p2"))
+    logs.channel_counts_stream(logs.log_stream(spark, src + "/*", schemas.SELECTIONS), paths).awaitTermination()
+    got = {(r.window_start, r.selection_source, r.selection_type): r.n
+           for r in logs.channel_counts(spark, paths.output).collect()}
+    all_rows = spark.createDataFrame(rows + [late], schemas.SELECTIONS).dropDuplicates(["id"])
+    want = {(r.h, r.selection_source, r.selection_type): r.n for r in all_rows.groupBy(
+        F.date_trunc("hour", "date_selected").cast("timestamp_ntz").alias("h"), "selection_source",
+        "selection_type").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == want
+    assert got[(datetime(2026, 1, 5, 9), "site;", "link")] == 1
