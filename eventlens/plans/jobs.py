@@ -367,7 +367,8 @@ def production_report(spark: SparkSession, tables_dir: str, settings: RunSetting
         experiment.recs_subscribed_pct(members),
         experiment.recs_selected_pct(experiment.model_recommendations(t.recommendations, version), adds),
         version, settings.report_max_date)
-    path = f"{table_dir(spark, 'reports')}/{experiment.report_name(version, settings.report_max_date)}"
+    # Each run writes its own copy, so a rerun never meets (or removes) an earlier report.
+    path = f"{run_folder(spark, 'reports/production')}/{experiment.report_name(version, settings.report_max_date)}"
     write_json_report(report, path)
     return spark.read.schema(report.schema).json(path)
 
@@ -653,7 +654,7 @@ def backtest_recommendations(spark: SparkSession, tables_dir: str, settings: Run
         totals, summary, settings.new_model_version, "truncated_svd",
         {"min_actions": m.min_actions, "recency_days": m.recency_days, "k": m.k, "threshold": m.threshold},
         settings.backtest_start, settings.backtest_end)
-    folder = f"{table_dir(spark, 'reports')}/{backtest.report_name(settings.new_model_version, settings.as_of)}"
+    folder = f"{run_folder(spark, 'reports/backtest')}/{backtest.report_name(settings.new_model_version, settings.as_of)}"
     write_json_report(report, f"{folder}/summary")
     outcomes.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{folder}/users")
     return summary
