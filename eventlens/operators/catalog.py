@@ -67,8 +67,15 @@ def upcoming_events(catalog: DataFrame, as_of: datetime) -> DataFrame:
             .select("id", "start_time"))
 
 
-def recent_source_keys(catalog: DataFrame, as_of: datetime, lookback_hours: float = 24) -> DataFrame:
-    """Distinct page keys of events that started no earlier than the look-back."""
+def recent_source_keys(catalog: DataFrame, as_of: datetime, lookback_hours: float | None = 24) -> DataFrame:
+    """Distinct page keys of events that started no earlier than the look-back.
+
+    A key whose events all started earlier (or have no start) is not recent,
+    so an ingest inserts it again. ``lookback_hours=None`` makes every key in
+    the catalog recent, which turns the ingest into a plain idempotent upsert.
+    """
+    if lookback_hours is None:
+        return catalog.select("source_id").distinct()
     since = as_of - timedelta(hours=lookback_hours)
     return catalog.filter(F.col("start_time") >= ts_lit(since)).select("source_id").distinct()
 

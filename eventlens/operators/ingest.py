@@ -154,7 +154,7 @@ def page_winners(records: DataFrame) -> DataFrame:
 
 
 def upsert_scraped_events(catalog: DataFrame, records: DataFrame, as_of: datetime,
-                          lookback_hours: float = 24) -> DataFrame:
+                          lookback_hours: float | None = 24) -> DataFrame:
     """The catalog after merging page records, with each row's action.
 
     Keys among the catalog's recent keys overwrite all 31 content columns of

@@ -51,3 +51,18 @@ def test_page_ingest_rerun_gives_the_same_catalog(spark, sf001):
     assert first.count() == second.count() > 0
     assert first.exceptAll(second).count() == 0
     assert first.select("id").distinct().count() == first.count()
+
+
+def test_upsert_without_lookback_updates_every_known_key(spark, sf001):
+    from eventlens.operators import ingest
+    from eventlens.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    records = ingest.type_event_records(ingest.extract_event_fields(t.event_pages), t.event_pages)
+    known = {r.source_id for r in t.catalog.select("source_id").distinct().collect()}
+    winners = {r.source_id for r in ingest.page_winners(records).collect()}
+    merged = ingest.upsert_scraped_events(t.catalog, records, datetime(2026, 3, 1), lookback_hours=None)
+    acts = {(r.source_id, r.action) for r in merged.filter("action != 'kept'").select("source_id", "action")
+            .distinct().collect()}
+    assert {k for k, a in acts if a == "inserted"} == winners - known
+    assert {k for k, a in acts if a == "updated"} == winners & known
