@@ -85,3 +85,19 @@ def test_rank_by_hash_is_a_permutation(spark):
     df = spark.createDataFrame([(i,) for i in range(500)], "k long")
     ranks = sorted(r["r"] for r in rank_by_hash(df, 3, ["k"], "r", buckets=16).collect())
     assert ranks == list(range(1, 501))
+
+
+def test_wide_matrix_path_matches_numpy(spark, monkeypatch):
+    # Force the distributed SVD path that wide matrices take.
+    monkeypatch.setattr(recommend, "GRAMIAN_MAX_COLUMNS", 4)
+    rng = np.random.default_rng(11)
+    a = (rng.random((30, 22)) < 0.3).astype(float)
+    a[a.sum(axis=1) == 0, 0] = 1.0
+    a[0, a.sum(axis=0) == 0] = 1.0
+    adds = {f"u{i:02d}": [j + 1 for j in range(a.shape[1]) if a[i, j]] for i in range(a.shape[0])}
+    sel, cat = _tables(spark, adds, list(range(1, a.shape[1] + 1)))
+    run = recommend.run_recommender(spark, sel, cat, AS_OF, min_actions=1, recency_days=5, k=3, threshold=0.5)
+    u, s, vt = np.linalg.svd(a)
+    rec = (u[:, :3] * s[:3]) @ vt[:3]
+    assert run.model.sigma == pytest.approx(list(s[:3]), rel=1e-6)
+    assert (run.min_score, run.max_score) == pytest.approx((rec.min(), rec.max()), abs=1e-7)
