@@ -436,13 +436,18 @@ def daily_digest_outbox(spark: SparkSession, tables_dir: str, settings: RunSetti
 
 
 def _write_outbox(spark: SparkSession, msgs: DataFrame, name: str, settings: RunSettings) -> DataFrame:
-    """Append a run's messages to the outbox table, partitioned by mailing and day."""
-    path = table_dir(spark, f"outbox/{name}")
+    """Add a run's messages to the outbox table and return them as stored.
+
+    Each run writes once, into its own partition folder
+    (``send_date=<day>/run_id=<id>``) of the table, so the outbox is one
+    partitioned table across runs, a rerun never touches earlier rows, and
+    the messages returned are read back from exactly this run's folder.
+    """
     day = settings.as_of.date().isoformat()
-    rows = msgs.withColumn("send_date", F.lit(day).cast("date"))
-    run = materialise(spark, rows, name.replace("/", "_"))
-    append_table(run, path, ["send_date"])
-    return run.drop("send_date")
+    run_id = run_folder(spark, name).rsplit("/", 1)[-1]
+    path = f"{table_dir(spark, f'outbox/{name}')}/send_date={day}/run_id={run_id}"
+    msgs.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(msgs.schema).parquet(path)
 
 
 # ---- change requests --------------------------------------------------------------------
