@@ -1,0 +1 @@
+"""Column expressions and per-row helpers used inside Spark tasks."""

@@ -1,0 +1 @@
+"""DataFrame operators, one module per area of the calendar's data."""

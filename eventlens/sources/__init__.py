@@ -1,0 +1 @@
+"""Reading the raw tables and writing what the jobs publish."""

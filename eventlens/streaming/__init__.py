@@ -1,0 +1 @@
+"""Structured Streaming jobs over the click and search logs."""
