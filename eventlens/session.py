@@ -35,9 +35,6 @@ def build_session(master: str | None = None, app_name: str = "eventlens",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        # Let AQE size post-shuffle partitions by bytes, not by core count: on a
-        # large cluster the configured shuffle partition count is an upper bound.
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # Pages can be tens of kilobytes each; keep Arrow batches to Python small.
@@ -66,7 +63,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -74,9 +70,18 @@ SESSION_DEFAULTS = {
 }
 
 
+# On a cluster, AQE sizes post-shuffle partitions by bytes (the configured
+# shuffle partition count is then only an upper bound); in local mode it keeps
+# at least one partition per core, since the data of a local run is small.
+CLUSTER_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+
+
 def ensure_session_defaults(spark: SparkSession) -> None:
     """Apply the runtime settings the jobs rely on to a session built elsewhere."""
-    for k, v in SESSION_DEFAULTS.items():
+    wanted = dict(SESSION_DEFAULTS)
+    if not _is_local(spark):
+        wanted.update(CLUSTER_DEFAULTS)
+    for k, v in wanted.items():
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
 
