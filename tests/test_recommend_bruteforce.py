@@ -67,9 +67,11 @@ def _brute(tables_dir: str, as_of: datetime, min_actions=5, recency_days=5, k=5,
     return set(users), picks, near
 
 
-def test_select_recommendations_matches_bruteforce(spark, sf001):
-    _, want, near = _brute(sf001, DEFAULT.as_of)
-    got = {(r.user_id, r.event_id): r.score for r in jobs.select_recommendations(spark, sf001).collect()}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_select_recommendations_matches_bruteforce(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
+    _, want, near = _brute(tables_dir, DEFAULT.as_of)
+    got = {(r.user_id, r.event_id): r.score for r in jobs.select_recommendations(spark, tables_dir).collect()}
     assert set(got) - near == set(want)
     for key, v in want.items():
         assert got[key] == pytest.approx(v, abs=1e-9)
