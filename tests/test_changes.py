@@ -66,3 +66,24 @@ def test_upsert_without_lookback_updates_every_known_key(spark, sf001):
             .distinct().collect()}
     assert {k for k, a in acts if a == "inserted"} == winners - known
     assert {k for k, a in acts if a == "updated"} == winners & known
+
+
+def test_upsert_updates_recent_keys_and_reinserts_old_ones(spark):
+    from eventlens.operators import ingest
+
+    as_of = datetime(2024, 1, 21, 12, 0, 30)
+    cat = _catalog(spark, [(1, "a", datetime(2024, 1, 22)), (2, "b", datetime(2024, 1, 10))])
+    content = [n for n, _ in schemas.CATALOG_CONTENT_FIELDS]
+
+    def record(page_id, key, title):
+        r = {c: None for c in content}
+        r.update(title=title, start_time=datetime(2024, 2, 1))
+        return tuple([page_id, key, f"https://x/{key}", as_of] + [r[c] for c in content] + [None])
+    records = spark.createDataFrame(
+        [record(10, "a", "A2"), record(11, "b", "B2"), record(12, "c", "C1")],
+        "page_id long, source_id string, url string, fetched_at timestamp_ntz, " +
+        ", ".join(f"{n} {t.simpleString()}" for n, t in schemas.CATALOG_CONTENT_FIELDS) + ", reject_reason string")
+    merged = {(r.source_id, r.action, r.title) for r in ingest.upsert_scraped_events(cat, records, as_of).collect()}
+    assert merged == {("a", "updated", "A2"), ("b", "kept", "t2"), ("b", "inserted", "B2"), ("c", "inserted", "C1")}
+    counts = ingest.ingest_counts(ingest.upsert_scraped_events(cat, records, as_of), records).first()
+    assert (counts.inserted, counts.updated_rows, counts.updated_keys, counts.rejected) == (2, 1, 1, 0)

@@ -101,3 +101,12 @@ def test_wide_matrix_path_matches_numpy(spark, monkeypatch):
     rec = (u[:, :3] * s[:3]) @ vt[:3]
     assert run.model.sigma == pytest.approx(list(s[:3]), rel=1e-6)
     assert (run.min_score, run.max_score) == pytest.approx((rec.min(), rec.max()), abs=1e-7)
+
+
+def test_two_by_two_reconstruction_and_scaling(spark):
+    sel, cat = _tables(spark, {"u1": [1, 2], "u2": [1]}, [1, 2])
+    run = recommend.run_recommender(spark, sel, cat, AS_OF, min_actions=1, recency_days=5, k=2, threshold=0.1)
+    assert run.model.k == 1
+    assert (run.min_score, run.max_score) == pytest.approx((0.447214, 1.170820), abs=1e-6)
+    # The only unadded cell, (u2, 2), is the global minimum: scaled 0, so nothing is recommended.
+    assert run.recommendations.count() == 0
