@@ -87,3 +87,17 @@ def test_upsert_updates_recent_keys_and_reinserts_old_ones(spark):
     assert merged == {("a", "updated", "A2"), ("b", "kept", "t2"), ("b", "inserted", "B2"), ("c", "inserted", "C1")}
     counts = ingest.ingest_counts(ingest.upsert_scraped_events(cat, records, as_of), records).first()
     assert (counts.inserted, counts.updated_rows, counts.updated_keys, counts.rejected) == (2, 1, 1, 0)
+
+
+def test_settings_request_changes_one_field(spark):
+    acc = spark.createDataFrame([("u1", "old@x.org", True, True, True, None, "user"),
+                                 ("u2", "taken@x.org", True, True, True, None, "user")], schemas.ACCOUNTS)
+    t = datetime(2026, 1, 1)
+    # Made-up requests: u1 sends an email and a flag together, then turns its daily digest off.
+    reqs = spark.createDataFrame([(1, t, "u1", "new@x.org", "true", None, None),
+                                  (2, t, "u1", None, "true", None, None),
+                                  (3, t, "u2", "  ", None, None, "on"),
+                                  (4, t, "u1", "TAKEN@x.org", None, None, None)], schemas.PREFERENCE_REQUESTS)
+    out = {r.id: r for r in changes.apply_preference_changes(changes.preference_changes(reqs, acc), acc).collect()}
+    assert (out["u1"].email, out["u1"].daily_subscribed) == ("new@x.org", False)
+    assert (out["u2"].email, out["u2"].recommendation_subscribed) == ("taken@x.org", True)

@@ -110,3 +110,25 @@ def test_two_by_two_reconstruction_and_scaling(spark):
     assert (run.min_score, run.max_score) == pytest.approx((0.447214, 1.170820), abs=1e-6)
     # The only unadded cell, (u2, 2), is the global minimum: scaled 0, so nothing is recommended.
     assert run.recommendations.count() == 0
+
+
+def test_first_add_keeps_its_date_and_activity_needs_recency(spark):
+    from eventlens.operators import activity
+
+    t1, t2 = datetime(2024, 1, 1), datetime(2024, 1, 20)
+    sel = spark.createDataFrame([(1, "u1", 5, t1, "calendar", "site", t1), (2, "u1", 5, t2, "calendar", "site", t2)],
+                                schemas.SELECTIONS)
+    as_of = datetime(2024, 1, 21, 12, 0, 30)
+    first = activity.first_adds(sel, as_of).collect()
+    assert [(r.id, r.date_selected) for r in first] == [(1, t1)]
+    assert activity.canonical_adds(sel, as_of, min_actions=1, recency_days=5).count() == 0
+
+
+def test_split_of_seven_users_five_subscribed(spark):
+    users = spark.createDataFrame([(f"u{i}",) for i in range(7)], "user_id string")
+    # Made-up accounts: five of the seven modelled users subscribe.
+    accounts = spark.createDataFrame([(f"u{i}", f"u{i}@x.org", True, i < 5, True, None, "user") for i in range(7)],
+                                     schemas.ACCOUNTS)
+    rows = {r.user_id: r.test_flag for r in recommend.assign_ab(users, accounts, 1, "1.0.0").collect()}
+    treated = [u for u, f in rows.items() if f]
+    assert len(treated) == 2 and all(int(u[1:]) < 5 for u in treated) and len(rows) == 7
