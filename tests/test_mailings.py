@@ -50,3 +50,14 @@ def test_recommendation_outbox_needs_popular_events(spark):
                                        "E", "https://e", has_popular=True).first()
     assert msg.recommended == [] and msg.popular == [1]
     assert "No recommended events" in msg.html and "selection_source=popular" in msg.html
+
+
+def test_listing_windows_are_half_open(spark):
+    as_of = datetime(2024, 1, 21, 12, 0, 30)
+    cat = _catalog(spark, [
+        (1, "a", datetime(2024, 1, 21, 0, 0), datetime(2024, 1, 21, 12, 0, 0), "R", datetime(2024, 1, 20, 0, 0)),
+        (2, "b", datetime(2024, 1, 26, 23, 59), datetime(2024, 1, 21, 11, 59, 59), "R", datetime(2024, 1, 19, 23, 59)),
+        (3, "c", datetime(2024, 1, 27, 0, 0), None, "R", datetime(2024, 1, 21))])
+    assert {r.id for r in catalog.week_ahead_events(cat, as_of).collect()} == {1, 2}
+    assert {r.id for r in catalog.newly_added_events(cat, as_of).collect()} == {1, 3}
+    assert {r.id for r in catalog.live_events(cat, as_of).collect()} == {1}
