@@ -8,7 +8,6 @@ without touching any id.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -37,66 +36,102 @@ class _Words(dict):
         return n
 
 
+class _Spelling(dict):
+    """How the tokenizer's model spells each character, by code point, asked for once."""
+
+    def __init__(self, pre_tokenizer):
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = spelled = "".join(part for part, _ in self.pre_tokenizer.pre_tokenize_str(chr(code)))
+        return spelled
+
+
 class TextEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct space-led word once.
+    """Encodes texts with a byte-level tokenizer, each distinct word once.
 
-    Byte-level pre-tokens never reach over a space that follows a non-space or
-    precedes one, so the ids of a text are those of its space-led words in a
-    row. Texts with other spaces are encoded as a whole.
+    Such a tokenizer first cuts a text into pre-tokens and encodes each on its
+    own. A text is cut here before every blank, line feed, point and comma;
+    nearly always a pre-token begins there, so the ids of the parts in a row
+    are those of the text. A text where that is in doubt, such as one with
+    runs of blanks or points, is encoded as a whole.
     """
 
     MOST_WORDS = 600_000
-    _space_run = re.compile(r" \s")
-    _inner_space = re.compile(r"\s \s")
+    CUTS = " \n.,"
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.spelling = self.tokenizer.model, _Spelling(self.tokenizer.pre_tokenizer)
         self._forget()
 
     def _forget(self) -> None:
         self.words, self.ids = _Words(), np.empty(0, np.int32)
         self.begins, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
+        # Of each word: begins with a point or comma, is a blank or begins with two, ends with a letter or
+        # digit, ends with a blank.
+        self.kinds = np.empty((0, 4), bool)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of short parts. Plain words go to the model without the tokenizer's other steps.
+
+        A blank belongs to the letters after it, a line feed is a pre-token of its own.
+        """
+        model, spelling = self.model.tokenize, self.spelling
+        feed = [t.id for t in model("\n".translate(spelling))]
+        found = [[t.id for t in model(w.translate(spelling))] if w[w[:1] == " ":].isalpha()
+                 else feed + [t.id for t in model(w[1:].translate(spelling))] if w[:1] == "\n" and w[1:].isalpha()
+                 else None for w in words]
+        others = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(others, self._encode([words[k] for k in others])):
+            found[k] = ids
+        return found
+
     def _learn(self) -> None:
-        new = self._encode(self.words.new)
+        new = self._encode_words(self.words.new)
         lengths = np.fromiter(map(len, new), np.int64, len(new))
         self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.int32, int(lengths.sum()))])
+        kinds = [(w[:1] in (".", ","), w[:2].isspace(), w[-1:].isalnum(), w[-1:].isspace()) for w in self.words.new]
+        self.kinds = np.concatenate([self.kinds, np.array(kinds, bool)])
         self.words.new.clear()
 
+    def _cut(self, text: str) -> list[str]:
+        for c in self.CUTS:
+            text = text.replace(c, "\0" + c)
+        return text.split("\0")
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
         if len(self.words) > self.MOST_WORDS:
             self._forget()
         number = self.words.__getitem__
-        found, whole = [], {}
-        for k, text in enumerate(texts):
-            if self._space_run.search(text) and self._inner_space.search(text):
-                whole[k] = text
-                found.append([])
-            elif text:
-                first, *rest = text.split(" ")
-                words = list(map(number, [" " + w for w in rest]))
-                found.append([number(first), *words] if first else words)
-            else:
-                found.append([])
+        found = [list(map(number, self._cut(text))) for text in texts]
         if self.words.new:
             self._learn()
-        words = np.fromiter(chain.from_iterable(found), np.int64, sum(map(len, found)))
+        held = np.fromiter(map(len, found), np.int64, len(found))
+        words = np.fromiter(chain.from_iterable(found), np.int64, int(held.sum()))
         lengths = self.lengths[words]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.begins[words] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        counts = np.diff(np.append(0, ends)[np.cumsum([0] + [len(f) for f in found])])
+        last = np.cumsum(held)
+        counts = np.diff(np.append(0, ends)[np.append(0, last)])
+
+        point, blank, after_word, after_blank = self.kinds[words].T
+        doubt = np.flatnonzero((point[1:] & ~after_word[:-1]) | (blank[1:] & after_blank[:-1])) + 1
+        # The first part of a text has no part before it, unless the text itself held the mark of the cuts.
+        whole = set(np.searchsorted(last, doubt[~np.isin(doubt, last)], side="right").tolist())
+        whole |= {k for k, text in enumerate(texts) if "\0" in text}
         if whole:
-            parts = np.split(ids, np.cumsum(counts)[:-1])
-            for k, own in zip(whole, self._encode(list(whole.values()))):
+            parts, whole = np.split(ids, np.cumsum(counts)[:-1]), sorted(whole)
+            for k, own in zip(whole, self._encode([texts[k] for k in whole])):
                 parts[k] = np.array(own, np.int32)
                 counts[k] = len(own)
             ids = np.concatenate(parts)
