@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, as learned from the labelled documents."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    machine = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    machine = toxicity.learn_toxicity(docs, labels)
     return docs.where(toxicity.toxicity_score(docs, machine) < 0.5)
 
 

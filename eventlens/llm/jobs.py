@@ -64,7 +64,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled documents not held out."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    machine = toxicity.learn_toxicity(docs.where(~held_out()).join(labels, "doc_id"))
+    machine = toxicity.learn_toxicity(docs, labels.where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_score(docs, machine).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -110,20 +110,21 @@ def _terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["terms", "label"])
 
 
-def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                   docs_per_label: int = 8000) -> FactorizationMachine:
-    """Learn from rows with a text and a label of 0 or 1; other rows are ignored.
-
-    At most about ``docs_per_label`` documents of each label are used, drawn
-    by a hash of the text. Without any labelled row every score is 0; with one
-    label only, scores stay near that label's share.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "toxic", docs_per_label: int = 8000) -> FactorizationMachine:
+    """Learn from documents with a text and a label of 0 or 1; other rows of both tables are ignored.
+
+    At most about ``docs_per_label`` labels of each kind are used, drawn by a
+    hash of the id, so only a bounded table meets the documents. Without any
+    label every score is 0; with one kind only, or no labelled text, scores
+    are that kind's share.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(
-        "text is not null and label in (0, 1)")
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
+        "id is not null and label in (0, 1)")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not counts:
         return FactorizationMachine(-30.0, np.empty(0, np.int32), np.empty(0), np.empty((0, 1)))
-    draw = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    draw = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     quota = F.when(F.col("label") == 1, docs_per_label / max(1, counts.get(1, 0))).otherwise(
         docs_per_label / max(1, counts.get(0, 0)))
     share = counts.get(1, 0) / sum(counts.values())
@@ -135,7 +136,8 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
         return pa.table({"bias": [m.bias], "terms": [m.terms.tobytes()], "weights": [m.weights.tobytes()],
                          "factors": [m.factors.tobytes()]})
 
-    fitted = (rows.where(draw < quota).select("text", "label").mapInArrow(_terms_of, "terms array<int>, label int")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    fitted = (texts.join(F.broadcast(rows.where(draw < quota)), "id").select("text", "label").mapInArrow(_terms_of, "terms array<int>, label int")
               .withColumn("drawn", F.xxhash64("terms")).withColumn("all", F.lit(True)).groupBy("all")
               .applyInArrow(fit, "bias double, terms binary, weights binary, factors binary")).first()
     if fitted is None:
