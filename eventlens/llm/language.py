@@ -106,9 +106,12 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """
     rows = labelled.select(F.col(lang_col).alias("language"), F.col(text_col).alias("text")).where(
         "language is not null and text is not null")
-    share = rows.groupBy("language").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
+    held = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}  # a row a language
+    if not held:
+        return Profiles({})
+    share = F.create_map(*[F.lit(x) for k, n in held.items() for x in (k, docs_per_language / n)])
     draw = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 30)) / F.lit(1 << 30)
-    counts = (rows.join(share, "language").where(draw < F.col("share")).select("language", "text")
+    counts = (rows.where(draw < share[F.col("language")])
               .mapInArrow(_count_by_language, "language string, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     by_count = Window.partitionBy("language").orderBy(F.desc("n"), "gram")
