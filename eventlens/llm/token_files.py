@@ -57,7 +57,7 @@ class TextEncoder:
     runs of blanks or points, is encoded as a whole.
     """
 
-    MOST_WORDS = 600_000
+    MOST_WORDS = 450_000
     CUTS = " \n.,"
 
     def __init__(self, tokenizer_json: str):
@@ -143,7 +143,7 @@ def _encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json)
 
 
-def _token_rows(tokenizer, end_id: int, batch_chars: int = 2_000_000):
+def _token_rows(tokenizer, end_id: int, batch_chars: int = 1_000_000):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from eventlens.llm.words import text_batches
 
