@@ -9,10 +9,9 @@ state: it grows with the data, not with a state store, and a replayed batch
 after a failure lands nothing twice.
 
 Running counts (``event_popularity_stream``, ``channel_counts_stream``) are
-stateful streaming aggregations. Redelivered copies of an id are identical
-rows (same arrival time), so they are dropped by a de-duplication bounded by
-a watermark on ``received_at``; the aggregation state itself has one row per
-event or per hour and channel. Each micro-batch's changed rows are appended,
+stateful streaming aggregations. Redelivered copies of an id are dropped
+against all ids seen, without a watermark, so no row is too late to count; the
+aggregation state itself has one row per event or per hour and channel. Each micro-batch's changed rows are appended,
 stamped with the batch id, to a results table; the current answer is the
 latest row per key.
 
@@ -34,8 +33,6 @@ from eventlens.schemas import ANONYMOUS
 
 # Rules a selection must pass to be landed, in the order a quarantine reports them.
 LANDING_RULES = ["bad_type", "bad_source", "no_time", "anonymous_add"]
-# How far behind the newest arrival a redelivered copy may still arrive.
-DEFAULT_REDELIVERY_DELAY = "30 days"
 
 
 @dataclass(frozen=True)
@@ -136,12 +133,10 @@ def _start(writer, paths: StreamPaths, trigger: dict | None):
     return writer.option("checkpointLocation", paths.checkpoint).trigger(**trigger).start()
 
 
-def _dedupe_redeliveries(stream: DataFrame, delay: str) -> DataFrame:
-    """Drop redelivered copies of an id; copies share ``received_at``, so state is kept
-    only ``delay`` behind the newest arrival. Watermarks need a zoned timestamp,
-    so the naive arrival time is read in the session zone (UTC)."""
-    arrived = stream.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-    return arrived.withWatermark("_arrived", delay).dropDuplicatesWithinWatermark(["id"]).drop("_arrived")
+def _dedupe_redeliveries(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies of an id. Every id seen stays in the state store (on disk), so that a
+    row counts once however late it or its copy arrives; a watermark would drop late rows."""
+    return stream.dropDuplicates(["id"])
 
 
 def _upsert_log(output: str):
@@ -159,18 +154,18 @@ def latest_results(spark: SparkSession, output: str, keys: list[str], values: li
 
 
 def event_popularity_stream(stream: DataFrame, counts: StreamPaths, adders: StreamPaths,
-                            delay: str = DEFAULT_REDELIVERY_DELAY, trigger: dict | None = None):
+                            trigger: dict | None = None):
     """Two running aggregations per event: add and view counts, and distinct adders.
 
     Distinct adders need each (event, user) pair once over all time, so the
     second query keeps one state row per pair; the first keeps one per event.
     """
-    rows = _dedupe_redeliveries(stream, delay)
+    rows = _dedupe_redeliveries(stream)
     per_event = rows.groupBy("event_id").agg(F.count_if(is_add()).alias("adds"),
                                              F.count_if(is_view()).alias("views"))
     q1 = _start(per_event.writeStream.outputMode("update").foreachBatch(_upsert_log(counts.output)),
                 counts, trigger)
-    pairs = (rows.filter(is_add() & (F.col("user_id") != ANONYMOUS))
+    pairs = (stream.filter(is_add() & (F.col("user_id") != ANONYMOUS))
              .select("event_id", "user_id").dropDuplicates(["event_id", "user_id"]))
     per_event_adders = pairs.groupBy("event_id").agg(F.count(F.lit(1)).alias("adders"))
     q2 = _start(per_event_adders.writeStream.outputMode("update").foreachBatch(_upsert_log(adders.output)),
@@ -189,14 +184,13 @@ def event_popularity(spark: SparkSession, counts_output: str, adders_output: str
         "event_id", "adds", "views", F.coalesce("adders", F.lit(0)).cast("bigint").alias("adders"))
 
 
-def channel_counts_stream(stream: DataFrame, paths: StreamPaths, delay: str = DEFAULT_REDELIVERY_DELAY,
-                          trigger: dict | None = None):
+def channel_counts_stream(stream: DataFrame, paths: StreamPaths, trigger: dict | None = None):
     """Selections per hour of event time, channel and type, late rows counted in their own hour.
 
     No watermark is set on event time, so an hour's count stays open to late
     arrivals; its state is one row per hour, channel and type.
     """
-    rows = _dedupe_redeliveries(stream, delay).filter(F.col("date_selected").isNotNull())
+    rows = _dedupe_redeliveries(stream).filter(F.col("date_selected").isNotNull())
     hourly = rows.groupBy(F.window(F.col("date_selected"), "1 hour").alias("w"),
                           "selection_source", "selection_type").agg(F.count(F.lit(1)).alias("n"))
     out = hourly.select(F.col("w.start").alias("window_start"), "selection_source", "selection_type", "n")

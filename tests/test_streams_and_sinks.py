@@ -103,3 +103,19 @@ def test_channel_counts_resume_and_count_late_rows(spark, scratch_dir):
         "selection_type").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
     assert got[(datetime(2026, 1, 5, 9), "site;", "link")] == 1
+
+
+def test_a_row_two_months_late_still_counts(spark, scratch_dir):
+    # Made-up rows read in three runs; the last arrives long behind the newest arrival.
+    src = os.path.join(scratch_dir, "late")
+    at = [datetime(2026, 3, 1, 9), datetime(2026, 3, 2, 9), datetime(2026, 1, 2, 9)]
+    paths = [logs.StreamPaths(f"{scratch_dir}/{n}", f"{scratch_dir}/{n}-ckpt") for n in ("counts", "adders", "hours")]
+    for k, t in enumerate(at):
+        row = (k, f"u{k}", 101, t, "calendar", "site", t)
+        spark.createDataFrame([row], schemas.SELECTIONS).write.mode("append").parquet(src)
+        stream = lambda: spark.readStream.schema(schemas.SELECTIONS).parquet(src)
+        for q in (*logs.event_popularity_stream(stream(), *paths[:2]), logs.channel_counts_stream(stream(), paths[2])):
+            q.awaitTermination()
+    popular = logs.event_popularity(spark, paths[0].output, paths[1].output).collect()
+    assert [(r.event_id, r.adds, r.views, r.adders) for r in popular] == [(101, 3, 0, 3)]
+    assert sum(r.n for r in logs.channel_counts(spark, paths[2].output).collect()) == 3
