@@ -101,7 +101,7 @@ def _encode(text: Column, ranks) -> Column:
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
-                     step: int = 200_000, overlap: int = 2_000) -> DataFrame:
+                     step: int = 50_000, overlap: int = 1_000) -> DataFrame:
     """Token ids of every whole text: the id column and ``ids``, little-endian unsigned 32-bit integers.
 
     The ids are those of encoding the text at once, without special tokens.

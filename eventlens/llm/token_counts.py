@@ -75,12 +75,19 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, dtype: str = "<u4"
                     (F.col("end") - F.col("start")).alias("n_tokens")))
 
 
-def write_flat_tokens(encoded: DataFrame, path: str, end_id: int, ids_col: str = "ids") -> None:
-    """Write documents' ids (little-endian unsigned 32-bit) as flat token files, each closed by ``end_id``.
+def write_flat_tokens(encoded: DataFrame, path: str, end_id: int, ids_col: str = "ids", dtype: str = "<u4") -> None:
+    """Write documents' ids (little-endian unsigned 32-bit) as flat token files of ``dtype``, each closed by ``end_id``.
 
+    Two bytes an id (``<u2``) hold vocabularies of up to 65,536 tokens.
     Spark's text writer copies the bytes of a value as they are, so the end
-    id's four bytes serve as its line separator. Null ids make an empty document.
+    id's bytes serve as its line separator. Null ids make an empty document.
     """
-    separator = int(end_id).to_bytes(4, "little").decode("latin-1")
-    (encoded.select(F.coalesce(F.col(ids_col), F.lit(b"")).cast("string").alias("value"))
+    separator = np.array(end_id, dtype).tobytes().decode("latin-1")
+
+    @F.pandas_udf("binary")
+    def packed(ids):
+        import pandas as pd
+        return pd.Series([np.frombuffer(x or b"", "<u4").astype(dtype).tobytes() for x in ids], dtype=object)
+
+    (encoded.select(packed(ids_col).cast("string").alias("value"))
      .write.option("encoding", "ISO-8859-1").option("lineSep", separator).text(path))

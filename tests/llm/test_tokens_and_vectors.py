@@ -53,6 +53,15 @@ def test_token_counts_across_blocks(spark, scratch_dir):
         assert [r.start for r in found][:4] == [0, 1, 5, 6]
 
 
+def test_flat_files_hold_the_documents_ids(spark, scratch_dir):
+    lengths = [0, 5, 70]
+    docs = spark.createDataFrame([(np.arange(n, dtype="<u4") + 300).tobytes() for n in lengths], "binary").toDF("ids")
+    for dtype in ("<u2", "<u4"):
+        token_counts.write_flat_tokens(docs.coalesce(1), f"{scratch_dir}/{dtype[1:]}", 50256, dtype=dtype)
+        found = token_counts.count_tokens(spark, f"file://{scratch_dir}/{dtype[1:]}", 50256, dtype)
+        assert sorted(r.n_tokens for r in found.collect()) == lengths
+
+
 def test_captures_round_trip(spark, scratch_dir):
     html = {1: None, 2: "", 3: "é" * 80, 4: "é" * 80, 5: "short", 6: "short", 7: "a\r\n\r\nWARC/1.0\r\n" * 20}
     pages = spark.createDataFrame([(k, None if k == 5 else f"http://x/{k}\n", h) for k, h in html.items()],
