@@ -13,11 +13,12 @@ so a batch of any size is one distributed plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import empty_to_null
 from eventlens.schemas import CATALOG_COLUMNS
+from eventlens.session import checkpoint_dir
 
 FORM_DATE = "yyyy-MM-dd"
 FORM_TIME = "HH:mm"
@@ -196,13 +197,55 @@ PREFERENCE_FIELDS = [("email", "email"), ("daily_subscription", "daily_subscribe
                      ("recommendation_subscription", "recommendation_subscribed")]
 
 
+def _applied_emails(emails: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Which email requests apply when requests act one at a time: (seq, user_id, applied).
+
+    ``emails`` holds ``seq``, ``user_id`` and the lower-cased ``address``. A
+    request applies if no other account holds its address at that moment, so
+    its outcome depends on earlier outcomes. All requests are first taken to
+    apply; each pass then works out who held what from the last outcomes. The
+    first request is right after one pass, and every pass settles those whose
+    earlier requests are settled, so the passes end with the one consistent
+    answer; their number follows the longest chain of requests that hinge on
+    each other, not the number of requests.
+    """
+    checkpoint_dir(emails.sparkSession)
+    original = accounts.select(F.col("id").alias("user_id"), F.lower("email").alias("_original"))
+    wanted = emails.select("address").distinct()
+    start = (original.select(F.col("_original").alias("address")).join(wanted, "address", "left_semi")
+             .select("address", F.lit(None).cast("bigint").alias("seq"), F.lit(1).alias("_held")).checkpoint())
+    outcomes = (emails.distinct().join(original, "user_id").withColumn("applied", F.lit(True)).checkpoint())
+    of_user = Window.partitionBy("user_id").orderBy("seq", "address").rowsBetween(Window.unboundedPreceding, -1)
+    # At an equal seq, a request is judged before its own move counts.
+    of_address = (Window.partitionBy("address").orderBy(F.asc_nulls_first("seq"), F.col("user_id").isNull())
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    while True:
+        held = outcomes.withColumn("_own", F.coalesce(
+            F.last(F.when(F.col("applied"), F.col("address")), ignorenulls=True).over(of_user), "_original"))
+        moves = (held.filter(F.col("applied") & ~F.col("_own").eqNullSafe(F.col("address")))
+                 .select("seq", F.inline(F.array(
+                     F.struct(F.col("address"), F.lit(1).alias("_held")),
+                     F.struct(F.col("_own").alias("address"), F.lit(-1).alias("_held"))))))
+        timeline = (held.withColumn("_held", F.lit(0)).unionByName(moves, allowMissingColumns=True)
+                    .unionByName(start, allowMissingColumns=True))
+        own = F.col("_own").eqNullSafe(F.col("address")).cast("int")
+        judged = (timeline.withColumn("_free", F.sum("_held").over(of_address) == own)
+                  .filter(F.col("user_id").isNotNull())
+                  .select("seq", "user_id", "address", "_original", F.col("_free").alias("applied"),
+                          (F.col("_free") != F.col("applied")).alias("_changed")).checkpoint())
+        outcomes = judged.drop("_changed")
+        if judged.filter("_changed").isEmpty():
+            return outcomes.select("seq", "user_id", "applied")
+
+
 def preference_changes(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each request's single change: (seq, user_id, field, value, applied).
 
     The change is the first non-null field in priority order (an email of
     only spaces counts as null). A flag field carries the old value: exactly
     'true' turns the flag off, anything else on. An email change is refused
-    when another account holds the email, ignoring case.
+    when another account holds the email at that moment, ignoring case; an
+    address that its account gave up earlier is free.
     """
     known = requests.join(accounts.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     email = F.when(F.trim(F.col("email")) != "", F.col("email"))
@@ -215,12 +258,10 @@ def preference_changes(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         value = F.when(is_set, v).otherwise(value)
     changes = known.select("seq", "user_id", field.alias("field"), value.alias("value")) \
         .filter(F.col("field").isNotNull())
-    holders = accounts.select(F.lower("email").alias("_lc"), F.col("id").alias("_holder"))
-    with_holder = changes.join(holders, (F.col("field") == "email") & (F.lower("value") == F.col("_lc")), "left")
-    refused = (with_holder.filter(F.col("_holder").isNotNull() & (F.col("_holder") != F.col("user_id")))
-               .select("seq").distinct().withColumn("_refused", F.lit(True)))
-    return changes.join(refused, "seq", "left").select(
-        "seq", "user_id", "field", "value", F.coalesce(~F.col("_refused"), F.lit(True)).alias("applied"))
+    emails = changes.filter(F.col("field") == "email").select("seq", "user_id", F.lower("value").alias("address"))
+    outcomes = _applied_emails(emails, accounts)
+    return changes.join(outcomes, ["seq", "user_id"], "left").select(
+        "seq", "user_id", "field", "value", F.coalesce("applied", F.lit(True)).alias("applied"))
 
 
 def apply_preference_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Change requests on made-up catalog rows and requests, and rerun stability of the page ingest."""
 
+import random
 from datetime import datetime
 
 from eventlens import schemas
@@ -101,3 +102,28 @@ def test_settings_request_changes_one_field(spark):
     out = {r.id: r for r in changes.apply_preference_changes(changes.preference_changes(reqs, acc), acc).collect()}
     assert (out["u1"].email, out["u1"].daily_subscribed) == ("new@x.org", False)
     assert (out["u2"].email, out["u2"].recommendation_subscribed) == ("taken@x.org", True)
+
+
+def _replay_emails(accounts, requests):
+    """The rule as written: one request after the other."""
+    now = dict(accounts)
+    for _, user, email in sorted(requests):
+        if user in now and not any(u != user and e.lower() == email.lower() for u, e in now.items()):
+            now[user] = email
+    return now
+
+
+def test_email_requests_act_one_after_the_other(spark):
+    t = datetime(2026, 1, 1)
+    # Made-up accounts and requests: few addresses, so that many requests hinge on earlier ones.
+    for seed in range(3):
+        rng = random.Random(seed)
+        accounts = {f"u{i}": f"a{i}@x.org" for i in range(6)}
+        requests = [(seq, f"u{rng.randrange(7)}", rng.choice("aA") + f"{rng.randrange(9)}@x.org")
+                    for seq in range(60)]
+        acc = spark.createDataFrame([(u, e, True, True, True, None, "user") for u, e in accounts.items()],
+                                    schemas.ACCOUNTS)
+        reqs = spark.createDataFrame([(s, t, u, e, None, None, None) for s, u, e in requests],
+                                     schemas.PREFERENCE_REQUESTS)
+        out = changes.apply_preference_changes(changes.preference_changes(reqs, acc), acc)
+        assert {r.id: r.email for r in out.collect()} == _replay_emails(accounts, requests)
