@@ -7,7 +7,7 @@ JVM, where Spark does all cleaning, typing and joining.
 
 Entities are decoded by the parser, in text and in attribute values.
 Table cells follow HTML's implicit closing: a cell also ends where the next
-cell or row starts, or where its row or table ends.
+cell or row of its table starts, or where its row or table ends.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ LINK_CONTAINER_ID = "WebPartWPQ7"
 LABEL_CLASS = "ms-standardheader"
 VALUE_CLASS = "ms-formbody"
 
-_CELL_CLOSERS_START = {"td", "th", "tr", "tbody", "thead", "tfoot", "table"}
-_CELL_CLOSERS_END = {"tr", "tbody", "thead", "tfoot", "table"}
+# Tags that end the open cell of their table, whether they start or end an element.
+_CELL_ENDS = {"td", "th", "tr", "tbody", "thead", "tfoot"}
 
 
 def _attr(attrs: list[tuple[str, str | None]], name: str) -> str | None:
@@ -85,63 +85,59 @@ def listing_links(html: str | None, container_id: str = LINK_CONTAINER_ID) -> li
 
 
 class _FieldParser(HTMLParser):
+    """Collects the texts of label elements and value cells.
+
+    A cell knows how many tables were open where it began: tags of a table
+    nested inside it do not end it, and its text includes the nested one's.
+    """
+
     def __init__(self, label_class: str, value_class: str):
         super().__init__(convert_charrefs=True)
         self.label_class = label_class
         self.value_class = value_class
-        self.labels: list[str] = []
-        self.values: list[str] = []
-        self._label: list[str] | None = None
-        self._label_depth = 0
-        self._value: list[str] | None = None
-
-    def _close_value(self):
-        if self._value is not None:
-            self.values.append("".join(self._value))
-            self._value = None
-
-    def _close_label(self):
-        if self._label is not None:
-            self.labels.append("".join(self._label))
+        self.labels: list[list[str]] = []
+        self.values: list[list[str]] = []
+        self._tables = 0                                  # open tables
+        self._cells: list[tuple[int, list[str]]] = []     # open value cells: tables around them, text
+        self._label: tuple[int, list[str]] | None = None  # the open label: tables around it, text
+        self._headings = 0                                # open h3 elements of the label
+
+    def _end_cells(self):
+        """The current table's cell ends, and with it whatever it holds."""
+        self._cells = [c for c in self._cells if c[0] < self._tables]
+        if self._label and self._label[0] >= self._tables:
             self._label = None
-            self._label_depth = 0
 
     def handle_starttag(self, tag, attrs):
-        if tag in _CELL_CLOSERS_START:
-            self._close_value()
-        if tag == "h3":
-            if self._label is not None:
-                self._label_depth += 1
-            elif _has_class(attrs, self.label_class):
-                self._label = []
-                self._label_depth = 1
-        if tag == "td" and _has_class(attrs, self.value_class):
-            self._value = []
-
-    def handle_startendtag(self, tag, attrs):
-        if tag in _CELL_CLOSERS_START:
-            self._close_value()
+        if tag == "table":
+            self._tables += 1
+        elif tag in _CELL_ENDS:
+            self._end_cells()
         if tag == "td" and _has_class(attrs, self.value_class):
-            self.values.append("")
+            self.values.append([])
+            self._cells.append((self._tables, self.values[-1]))
+        elif tag == "h3" and self._label:
+            self._headings += 1
+        elif tag == "h3" and _has_class(attrs, self.label_class):
+            self.labels.append([])
+            self._label = (self._tables, self.labels[-1])
+            self._headings = 1
 
     def handle_endtag(self, tag):
-        if tag == "td" or tag in _CELL_CLOSERS_END:
-            self._close_value()
-        if tag == "h3" and self._label is not None:
-            self._label_depth -= 1
-            if self._label_depth == 0:
-                self._close_label()
+        if tag == "table" or tag in _CELL_ENDS:
+            self._end_cells()
+        if tag == "table":
+            self._tables = max(0, self._tables - 1)
+        elif tag == "h3" and self._label:
+            self._headings -= 1
+            if self._headings == 0:
+                self._label = None
 
     def handle_data(self, data):
-        if self._label is not None:
-            self._label.append(data)
-        if self._value is not None:
-            self._value.append(data)
-
-    def close(self):
-        super().close()
-        self._close_label()
-        self._close_value()
+        if self._label:
+            self._label[1].append(data)
+        for _, text in self._cells:
+            text.append(data)
 
 
 def detail_fields(html: str | None, label_class: str = LABEL_CLASS,
@@ -152,7 +148,7 @@ def detail_fields(html: str | None, label_class: str = LABEL_CLASS,
     p = _FieldParser(label_class, value_class)
     p.feed(html)
     p.close()
-    return p.labels, p.values
+    return ["".join(t) for t in p.labels], ["".join(t) for t in p.values]
 
 
 def links_of_batches(batches, container_id: str = LINK_CONTAINER_ID):

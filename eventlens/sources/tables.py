@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +40,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
 def validate_schema(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a table and fail if a stored column's type differs from the declared one.
 
-    Only file metadata is consulted (one footer), never the rows.
+    The footer of every file is read, by a Spark job, but never the rows;
+    files that disagree on a column's type fail too.
     """
     declared = schemas.TABLES[name]
-    stored = spark.read.parquet(table_path(base_dir, name)).schema
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name)).schema
+    except Py4JJavaError as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e.java_exception):
+            raise
+        raise SchemaMismatch(f"{name}: its files differ in their column types") from e
     stored_types = {f.name: f.dataType for f in stored.fields}
     problems = []
     for f in declared.fields:
@@ -59,21 +66,22 @@ def validate_schema(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def table_profile(df: DataFrame, name: str) -> DataFrame:
     """One row: row count, distinct keys, exact repeats and null keys of a table.
 
-    The key is the first column. Everything is one aggregation: partial
-    counts are combined map-side and only distinct keys and rows shuffle.
+    The key is the first column. Rows of a key are told apart by two 64-bit
+    hashes of all their columns, so that long texts never shuffle.
     """
-    key = df.columns[0]
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.col(key)).alias("n_keys_nonnull"),
-        F.count_if(F.col(key).isNull()).alias("n_null_keys"),
-        F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("n_distinct"),
-    ).select(
+    key = F.col(df.columns[0])
+    # A hash skips nulls, so each column also says whether it is null.
+    parts = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
+    rows = df.groupBy(key.alias("_key"), F.xxhash64(*parts).alias("_h1"), F.xxhash64(*reversed(parts)).alias("_h2")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    keys = rows.groupBy("_key").agg(F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_repeats"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return keys.agg(
         F.lit(name).alias("table"),
-        F.col("n_rows"),
-        (F.col("n_keys_nonnull") + (F.col("n_null_keys") > 0).cast("bigint")).alias("n_keys"),
-        (F.col("n_rows") - F.col("n_distinct")).alias("n_exact_repeats"),
-        F.col("n_null_keys").cast("bigint").alias("n_null_keys"),
+        total(F.col("_n")).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_keys"),
+        total(F.col("_repeats")).alias("n_exact_repeats"),
+        total(F.when(F.col("_key").isNull(), F.col("_n"))).alias("n_null_keys"),
     )
 
 

@@ -2,9 +2,12 @@
 
 from datetime import datetime
 
+import pytest
+
 from eventlens import schemas
 from eventlens.functions.html import detail_fields, listing_links
 from eventlens.operators import ingest
+from eventlens.sources.tables import SchemaMismatch, table_profile, validate_schema
 
 # Made-up listing page: links outside the container and in a second container with the same id are ignored.
 LISTING = (
@@ -63,3 +66,21 @@ def test_keys_and_typed_records(spark):
     assert recs[2].public_site is True and recs[2].in_daily_email is False
     assert recs[3].reject_reason == "bad_url"
     assert recs[4].reject_reason == "title"
+
+
+def test_nested_tables_stay_in_their_cell_and_labels_end_with_theirs():
+    # Made-up page: a table inside a value cell, and a label element that is never closed.
+    page = ('<table><tr><td><h3 class="ms-standardheader">One</td><td class="ms-formbody">a<table><tr><td>b</td></tr>'
+            '</table>c</td></tr><tr><td><h3 class="ms-standardheader">Two</h3></td><td class="ms-formbody">d</td></tr>'
+            '</table>')
+    assert detail_fields(page) == (["One", "Two"], ["abc", "d"])
+
+
+def test_a_file_with_another_column_type_fails_the_load(spark, scratch_dir):
+    path = f"{scratch_dir}/sign_ins.parquet"
+    good = spark.createDataFrame([(1, datetime(2026, 1, 1), "u1", "a@x.org")], schemas.SIGN_INS)
+    good.write.parquet(path)
+    assert table_profile(validate_schema(spark, scratch_dir, "sign_ins"), "sign_ins").first().n_rows == 1
+    good.withColumn("seq", good.seq.cast("int")).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        validate_schema(spark, scratch_dir, "sign_ins")
