@@ -9,17 +9,20 @@ read back, so that the result is not computed twice.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from eventlens import schemas
-from eventlens.functions.timefmt import floor_second, ts_lit
+from eventlens.functions.timefmt import date_lit, floor_second, ts_lit
 from eventlens.operators import (activity, backtest, catalog, changes, digest, experiment, exports, ingest, recommend,
                                  search)
 from eventlens.plans.settings import DEFAULT, RunSettings
-from eventlens.session import checkpoint_dir, run_folder
-from eventlens.sources.sinks import (append_table, materialise, table_dir, write_csv, write_json_report,
-                                     write_snapshot)
+from eventlens.session import checkpoint_dir, ensure_session_defaults, run_folder
+from eventlens.sources.sinks import (add_run, append_table, materialise, read_if_stored, stored_dir, table_dir,
+                                     write_csv, write_json_report, write_snapshot)
 from eventlens.sources.tables import Tables, table_path, table_profile, validate_schema
 from eventlens.streaming import logs
 
@@ -232,19 +235,38 @@ def generate_recommendations(spark: SparkSession, tables_dir: str, settings: Run
     if run.model is not None:
         stamp = floor_second(settings.as_of)
         version = settings.new_model_version
-        _append_recommendations(spark, recommend.recommendation_rows(recs, stamp, version))
+        _store_recommendations(t, recommend.recommendation_rows(recs, stamp, version), stamp, version)
         split = recommend.assign_ab(run.cells.select("user_id").distinct(), t.accounts, settings.ab_seed, version)
-        _append_ab(spark, recommend.ab_rows(split, stamp, version))
+        _store_ab(t, recommend.ab_rows(split, stamp, version), version)
     return recs
 
 
-def _append_recommendations(spark: SparkSession, rows: DataFrame) -> None:
-    append_table(rows.withColumn("run_date", F.to_date("date_added")),
-                 table_dir(spark, "recommendations"), ["model_version", "run_date"])
+def _store_recommendations(t: Tables, rows: DataFrame, stamp: datetime, version: str) -> None:
+    """Add a run's pairs to the stored recommendations, which begin with those of the data folder."""
+    dated = lambda df: df.withColumn("run_date", F.to_date("date_added"))
+    add_run(dated(rows), stored_dir(t.spark, t.base_dir, "recommendations"), dated(t.recommendations),
+            ["model_version", "run_date"],
+            (F.col("model_version") == version) & (F.col("run_date") == date_lit(stamp)))
+
+
+def _store_ab(t: Tables, rows: DataFrame, version: str) -> None:
+    """Add a version's arms to the stored assignments, which begin with those of the data folder."""
+    add_run(rows, stored_dir(t.spark, t.base_dir, "ab_assignments"), t.ab_assignments, ["model_version"],
+            F.col("model_version") == version)
 
 
-def _append_ab(spark: SparkSession, rows: DataFrame) -> None:
-    append_table(rows, table_dir(spark, "ab_assignments"), ["model_version"])
+def stored_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommendations as the recommender runs left them; the given ones if none ran yet."""
+    given = Tables(spark, tables_dir).recommendations
+    stored = read_if_stored(spark, stored_dir(spark, tables_dir, "recommendations"), given.schema)
+    return given if stored is None else stored
+
+
+def stored_ab_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The A/B assignments as the recommender runs left them; the given ones if none ran yet."""
+    given = Tables(spark, tables_dir).ab_assignments
+    stored = read_if_stored(spark, stored_dir(spark, tables_dir, "ab_assignments"), given.schema)
+    return given if stored is None else stored
 
 
 def recommendation_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
@@ -255,10 +277,11 @@ def recommendation_counts(spark: SparkSession, tables_dir: str, settings: RunSet
 def write_recommendation_run(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Append a recommender run's pairs with one run stamp and version; returns the appended rows."""
     run = _recommender(spark, tables_dir, settings)
+    stamp = floor_second(settings.as_of)
     rows = materialise(spark, recommend.recommendation_rows(
-        run.recommendations, floor_second(settings.as_of), settings.new_model_version), "write_recommendation_run")
+        run.recommendations, stamp, settings.new_model_version), "write_recommendation_run")
     if run.model is not None:
-        _append_recommendations(spark, rows)
+        _store_recommendations(Tables(spark, tables_dir), rows, stamp, settings.new_model_version)
     return rows
 
 
@@ -274,7 +297,7 @@ def write_ab_assignments(spark: SparkSession, tables_dir: str, settings: RunSett
     split = assign_ab(spark, tables_dir, settings)
     rows = materialise(spark, recommend.ab_rows(split, floor_second(settings.as_of), settings.new_model_version),
                        "write_ab_assignments")
-    _append_ab(spark, rows)
+    _store_ab(Tables(spark, tables_dir), rows, settings.new_model_version)
     return rows
 
 
@@ -703,8 +726,9 @@ def _log_glob(tables_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def _stream_paths(spark: SparkSession, job: str, quarantine: bool = False) -> logs.StreamPaths:
-    root = run_folder(spark, job)
+def _stream_paths(spark: SparkSession, tables_dir: str, job: str, quarantine: bool = False) -> logs.StreamPaths:
+    """A stream's output and progress, kept per data folder: the next run goes on where the last one ended."""
+    root = stored_dir(spark, tables_dir, f"streams/{job}")
     return logs.StreamPaths(f"{root}/output", f"{root}/checkpoint", f"{root}/quarantine" if quarantine else None)
 
 
@@ -715,24 +739,43 @@ def _await(*queries) -> None:
 
 def ingest_selection_stream(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """The selection log streamed into a day-partitioned table, each valid id once."""
-    paths = _stream_paths(spark, "ingest_selection_stream", quarantine=True)
+    return _landed(spark, _land_selections(spark, tables_dir).output, schemas.SELECTIONS)
+
+
+def _land_selections(spark: SparkSession, tables_dir: str) -> logs.StreamPaths:
+    ensure_session_defaults(spark)
+    paths = _stream_paths(spark, tables_dir, "selections", quarantine=True)
     _await(logs.land_selections(logs.log_stream(spark, _log_glob(tables_dir, "selections"), schemas.SELECTIONS),
                                 paths))
-    return spark.read.parquet(paths.output).select(*schemas.SELECTIONS.fieldNames(), "day")
+    return paths
+
+
+def _landed(spark: SparkSession, path: str, schema: StructType, *more: str) -> DataFrame:
+    """A landed table with its day; empty where the stream had no such row yet."""
+    whole = StructType([*schema.fields, *[StructField(c, StringType()) for c in more], StructField("day", DateType())])
+    stored = read_if_stored(spark, path, whole)
+    return spark.createDataFrame([], whole) if stored is None else stored
+
+
+def quarantined_selections(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The selections that the landing stream refused, with the first rule they break."""
+    return _landed(spark, _land_selections(spark, tables_dir).quarantine, schemas.SELECTIONS, "reason")
 
 
 def ingest_search_stream(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """The search log streamed into a day-partitioned table, each id once."""
-    paths = _stream_paths(spark, "ingest_search_stream")
+    ensure_session_defaults(spark)
+    paths = _stream_paths(spark, tables_dir, "searches")
     _await(logs.land_searches(logs.log_stream(spark, _log_glob(tables_dir, "search_log"), schemas.SEARCH_LOG),
                               paths))
-    return spark.read.parquet(paths.output).select(*schemas.SEARCH_LOG.fieldNames(), "day")
+    return _landed(spark, paths.output, schemas.SEARCH_LOG)
 
 
 def stream_event_popularity(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Running add, view and adder counts per event over the selection stream."""
-    counts = _stream_paths(spark, "stream_event_popularity/counts")
-    adders = _stream_paths(spark, "stream_event_popularity/adders")
+    ensure_session_defaults(spark)
+    counts = _stream_paths(spark, tables_dir, "event_popularity/counts")
+    adders = _stream_paths(spark, tables_dir, "event_popularity/adders")
     stream = logs.log_stream(spark, _log_glob(tables_dir, "selections"), schemas.SELECTIONS)
     _await(*logs.event_popularity_stream(stream, counts, adders))
     return logs.event_popularity(spark, counts.output, adders.output)
@@ -740,7 +783,8 @@ def stream_event_popularity(spark: SparkSession, tables_dir: str, settings: RunS
 
 def stream_channel_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Running selections per event-time hour, channel and type over the stream."""
-    paths = _stream_paths(spark, "stream_channel_counts")
+    ensure_session_defaults(spark)
+    paths = _stream_paths(spark, tables_dir, "channel_counts")
     stream = logs.log_stream(spark, _log_glob(tables_dir, "selections"), schemas.SELECTIONS)
     _await(logs.channel_counts_stream(stream, paths))
     return logs.channel_counts(spark, paths.output)

@@ -9,9 +9,12 @@ from the warehouse folder of the session, never from the input data.
 from __future__ import annotations
 
 import uuid
+import zlib
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventlens.session import run_folder, warehouse_dir
 
@@ -20,6 +23,37 @@ def table_dir(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}"
 
 
+def stored_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Folder of a table that grows over the runs on one data folder; other data folders have their own."""
+    source = tables_dir.rstrip("/")
+    return table_dir(spark, f"stored/{source.rsplit('/', 1)[-1]}-{zlib.crc32(source.encode()):08x}/{name}")
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table at a path, or None where nothing was written yet."""
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def add_run(rows: DataFrame, path: str, earlier: DataFrame, partition_by: list[str], same_run: Column) -> None:
+    """Add a run's rows to a stored table that begins with the ``earlier`` rows.
+
+    Rows that are stored already are left out, so a repeated run adds nothing
+    twice; ``same_run`` selects the partitions to compare with.
+    """
+    stored = read_if_stored(rows.sparkSession, path, earlier.schema)
+    if stored is None:
+        fresh = earlier.unionByName(rows.join(earlier.filter(same_run), rows.columns, "left_anti"))
+    else:
+        fresh = rows.join(stored.filter(same_run), rows.columns, "left_anti")
+    append_table(fresh.hint("rebalance", *partition_by), path, partition_by)
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     w = df.write.mode("append")
     if partition_by:

@@ -25,11 +25,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from eventlens import schemas
 from eventlens.operators.activity import is_add, is_view
 from eventlens.schemas import ANONYMOUS
+from eventlens.sources.sinks import read_if_stored
 
 # Rules a selection must pass to be landed, in the order a quarantine reports them.
 LANDING_RULES = ["bad_type", "bad_source", "no_time", "anonymous_add"]
@@ -65,13 +65,6 @@ def landing_problem() -> Column:
     return out
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _days_filter(days: list) -> Column:
     have_null = any(d is None for d in days)
     known = [d for d in days if d is not None]
@@ -86,7 +79,7 @@ def append_new_ids(batch: DataFrame, path: str, partition_col: str | None = "day
     must already hold one row per id.
     """
     spark = batch.sparkSession
-    existing = _read_if_exists(spark, path)
+    existing = read_if_stored(spark, path)
     fresh = batch
     if existing is not None:
         if partition_col:
@@ -94,8 +87,8 @@ def append_new_ids(batch: DataFrame, path: str, partition_col: str | None = "day
             existing = existing.filter(_days_filter(days))
         fresh = batch.join(existing.select("id"), "id", "left_anti")
     if partition_col:
-        # One writer per partition value keeps the batch to one file per day.
-        fresh.repartition(F.col(partition_col)).write.mode("append").partitionBy(partition_col).parquet(path)
+        # Few files a day, while a day with many rows is split over several writers.
+        fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     else:
         fresh.write.mode("append").parquet(path)
 
@@ -176,7 +169,7 @@ def event_popularity_stream(stream: DataFrame, counts: StreamPaths, adders: Stre
 def event_popularity(spark: SparkSession, counts_output: str, adders_output: str) -> DataFrame:
     """Current popularity per event from the two result logs."""
     counts = latest_results(spark, counts_output, ["event_id"], ["adds", "views"])
-    adders = _read_if_exists(spark, adders_output)
+    adders = read_if_stored(spark, adders_output)
     if adders is None:
         return counts.select("event_id", "adds", "views", F.lit(0).cast("bigint").alias("adders"))
     adders = latest_results(spark, adders_output, ["event_id"], ["adders"])
