@@ -66,14 +66,26 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.model, self.spelling = self.tokenizer.model, _Spelling(self.tokenizer.pre_tokenizer)
-        self._forget()
-
-    def _forget(self) -> None:
         self.words, self.ids = _Words(), np.empty(0, np.int32)
-        self.begins, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
-        # Of each word: begins with a point or comma, is a blank or begins with two, ends with a letter or
-        # digit, ends with a blank.
-        self.kinds = np.empty((0, 4), bool)
+        self.begins, self.lengths = np.empty(0, np.int32), np.empty(0, np.int32)
+        # Of each word, as bits: begins with a point or comma (1), is a blank or begins with two (2), does not end
+        # with a letter or digit (4), ends with a blank (8). A cut is in doubt where 1 follows 4, or 2 follows 8.
+        self.kinds = np.empty(0, np.uint8)
+        self.uses = np.empty(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Remember only the half of the words that was used most."""
+        kept = np.sort(np.argpartition(-self.uses, len(self.uses) // 2)[:len(self.uses) // 2])
+        words, self.words = list(self.words), _Words()
+        self.words.update((words[k], n) for n, k in enumerate(kept.tolist()))
+        self.ids, self.lengths = self._ids_of(kept), self.lengths[kept]
+        self.begins = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
+        self.kinds, self.uses = self.kinds[kept], self.uses[kept] // 2
+
+    def _ids_of(self, words: np.ndarray) -> np.ndarray:
+        lengths = self.lengths[words]
+        shifts = self.begins[words] - (np.cumsum(lengths) - lengths)
+        return self.ids[np.repeat(shifts, lengths) + np.arange(lengths.sum())]
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -95,12 +107,14 @@ class TextEncoder:
 
     def _learn(self) -> None:
         new = self._encode_words(self.words.new)
-        lengths = np.fromiter(map(len, new), np.int64, len(new))
-        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
+        lengths = np.fromiter(map(len, new), np.int32, len(new))
+        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths, dtype=np.int32) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.int32, int(lengths.sum()))])
-        kinds = [(w[:1] in (".", ","), w[:2].isspace(), w[-1:].isalnum(), w[-1:].isspace()) for w in self.words.new]
-        self.kinds = np.concatenate([self.kinds, np.array(kinds, bool)])
+        kinds = [(w[:1] in (".", ",")) + 2 * w[:2].isspace() + 4 * (not w[-1:].isalnum()) + 8 * w[-1:].isspace()
+                 for w in self.words.new]
+        self.kinds = np.concatenate([self.kinds, np.array(kinds, np.uint8)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
         self.words.new.clear()
 
     def _cut(self, text: str) -> list[str]:
@@ -111,21 +125,20 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
         if len(self.words) > self.MOST_WORDS:
-            self._forget()
+            self._forget_rare()
         number = self.words.__getitem__
         found = [list(map(number, self._cut(text))) for text in texts]
         if self.words.new:
             self._learn()
         held = np.fromiter(map(len, found), np.int64, len(found))
         words = np.fromiter(chain.from_iterable(found), np.int64, int(held.sum()))
-        lengths = self.lengths[words]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.begins[words] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        self.uses += np.bincount(words, minlength=len(self.uses))
+        ids, ends = self._ids_of(words), np.cumsum(self.lengths[words])
         last = np.cumsum(held)
         counts = np.diff(np.append(0, ends)[np.append(0, last)])
 
-        point, blank, after_word, after_blank = self.kinds[words].T
-        doubt = np.flatnonzero((point[1:] & ~after_word[:-1]) | (blank[1:] & after_blank[:-1])) + 1
+        kinds = self.kinds[words]
+        doubt = np.flatnonzero(kinds[1:] & (kinds[:-1] >> 2) & 3) + 1
         # The first part of a text has no part before it, unless the text itself held the mark of the cuts.
         whole = set(np.searchsorted(last, doubt[~np.isin(doubt, last)], side="right").tolist())
         whole |= {k for k, text in enumerate(texts) if "\0" in text}
