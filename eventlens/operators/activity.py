@@ -211,3 +211,24 @@ def approx_daily_active_users(selections: DataFrame, lg_k: int = SKETCH_LG_K) ->
     return (selections.filter(F.col("date_selected").isNotNull())
             .groupBy(F.to_date("date_selected").alias("day"))
             .agg(F.hll_sketch_estimate(distinct_users_sketch(lg_k)).alias("active_users")))
+
+
+def visits_by_entry_channel(selections: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Per day and entry channel: visits, users, visits with an add, and selections.
+
+    A visit is a run of a signed-in user's selections with no pause longer
+    than ``pause_minutes``; it belongs to the day and the channel of its first
+    selection, and may cross midnight.
+    """
+    rows = (distinct_selections(selections.filter(F.col("date_selected").isNotNull() & (F.col("user_id") != ANONYMOUS)))
+            .select("id", "user_id", "date_selected", "selection_source", is_add().alias("_add")))
+    in_order = Window.partitionBy("user_id").orderBy("date_selected", "id")
+    pause = F.make_dt_interval(mins=F.lit(pause_minutes))
+    begins = F.coalesce(F.col("date_selected") > F.lag("date_selected").over(in_order) + pause, F.lit(True))
+    visits = (rows.withColumn("_begins", begins.cast("int")).withColumn("_visit", F.sum("_begins").over(in_order))
+              .groupBy("user_id", "_visit").agg(
+                  F.min(F.struct("date_selected", "id", "selection_source")).alias("_first"),
+                  F.bool_or(F.coalesce("_add", F.lit(False))).alias("_adds"), F.count(F.lit(1)).alias("_n")))
+    return visits.groupBy(F.to_date("_first.date_selected").alias("day"), F.col("_first.selection_source")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_distinct("user_id").alias("users"),
+        F.count_if("_adds").alias("adding_visits"), F.sum("_n").alias("selections"))

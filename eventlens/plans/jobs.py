@@ -91,6 +91,17 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str, settings: Ru
     return activity.approx_daily_active_users(Tables(spark, tables_dir).selections)
 
 
+def visits_by_entry_channel(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Visits per day and channel they began through, with those that led to an add."""
+    return activity.visits_by_entry_channel(Tables(spark, tables_dir).selections)
+
+
+def recommendation_run_outcomes(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """What users did with each stored recommendation run in the week after it."""
+    t = Tables(spark, tables_dir)
+    return experiment.recommendation_run_outcomes(t.recommendations, t.selections)
+
+
 # ---- catalog listings and formats -------------------------------------------------------
 
 def live_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
@@ -666,10 +677,15 @@ def _backtest(spark: SparkSession, t: Tables, settings: RunSettings, job: str):
 
 
 def backtest_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """The weekly backtest: per-cutoff counts; totals, per-user outcomes and the report are written.
+    """The weekly backtest: per-cutoff counts; totals, per-user outcomes and the report are written."""
+    return backtest_report(spark, tables_dir, settings).select(F.inline("cutoffs"))
+
+
+def backtest_report(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The weekly backtest's summary document (settings, totals, per-cutoff counts) as one nested row.
 
-    The report (settings, totals, per-cutoff counts) is one JSON document
-    named by version and run stamp; per-user outcomes go beside it.
+    It is written as one JSON document in a folder named by version and run
+    stamp, with the per-user outcomes beside it, and read back.
     """
     t = Tables(spark, tables_dir)
     run, cutoffs, pair_firsts = _backtest(spark, t, settings, "backtest_recommendations")
@@ -680,13 +696,14 @@ def backtest_recommendations(spark: SparkSession, tables_dir: str, settings: Run
     totals = backtest.backtest_totals(outcomes)
     m = settings.model
     report = backtest.backtest_report(
-        totals, summary, settings.new_model_version, "truncated_svd",
-        {"min_actions": m.min_actions, "recency_days": m.recency_days, "k": m.k, "threshold": m.threshold},
+        totals, summary, settings.new_model_version,
+        {"min_user_actions": m.min_actions, "max_recent_action_days": int(m.recency_days), "vector_size": m.k,
+         "threshold": m.threshold},
         settings.backtest_start, settings.backtest_end)
     folder = f"{run_folder(spark, 'reports/backtest')}/{backtest.report_name(settings.new_model_version, settings.as_of)}"
     write_json_report(report, f"{folder}/summary")
     outcomes.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{folder}/users")
-    return summary
+    return spark.read.schema(report.schema).json(f"{folder}/summary")
 
 
 def union_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:

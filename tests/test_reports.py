@@ -34,6 +34,9 @@ def test_backtest_report_document(spark, sf001):
     doc = docs[-1]
     assert [(c["n_users"], c["n_pairs"]) for c in doc["cutoffs"]] == [summary[k] for k in sorted(summary)]
     totals = jobs.backtest_totals(spark, sf001).first()
-    assert doc["totals"]["total"] == totals.total and doc["totals"]["users"] == totals.users
+    assert doc["total"] == totals.total and doc["users"] == totals.users
+    assert doc["missed"] == {"count": totals.missed, "pct": totals.pct_missed}
+    assert doc["settings"] == {"start_date": "2026-01-04", "end_date": "2026-02-01", "min_user_actions": 5,
+                               "max_recent_action_days": 5, "vector_size": 5, "threshold": 0.3}
     users = _documents(spark, "runs/reports/backtest/*/*/users/part-*.json")
     assert len(users) >= totals.users
