@@ -186,6 +186,12 @@ def search_hit_counts(spark: SparkSession, tables_dir: str, settings: RunSetting
     return search.search_hit_counts(t.search_log, t.catalog)
 
 
+def search_outcomes(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """How often each term is searched, finds nothing, or leads the searcher to a found event."""
+    t = Tables(spark, tables_dir)
+    return search.search_outcomes(t.search_log, t.catalog, t.selections)
+
+
 # ---- recommender ------------------------------------------------------------------------
 
 def _recommender(spark: SparkSession, tables_dir: str, settings: RunSettings, as_of=None):
