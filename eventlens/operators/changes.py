@@ -5,7 +5,7 @@ snapshot of the table it changes, and returns a per-request outcome plus the
 new table. Parquet folders are immutable, so the caller publishes the new
 table as a fresh snapshot (see :mod:`eventlens.sources.sinks`).
 
-Sequential effects -- the latest request winning, an earlier deletion
+Most sequential effects -- the latest request winning, an earlier deletion
 making a later one miss -- are expressed as per-key aggregates (``max_by``,
 ``min`` of a qualifying ``seq``) rather than by replaying requests one by one,
 so a batch of any size is one distributed plan.
