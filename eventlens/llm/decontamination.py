@@ -78,17 +78,51 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
 
 
+def best_stretch(places: np.ndarray, shortest: int, min_equal: float) -> tuple[int, int, int] | None:
+    """The stretch with most equal words among all that are long and equal enough: first place, length, equal words.
+
+    ``places`` are the ascending places of equal words; a stretch begins and ends with one.
+    """
+    if not len(places):
+        return None
+    order = np.arange(len(places))
+    # Words i to j are equal enough if before[i] <= after[j]; the first such i gives the longest stretch that ends at j.
+    before = order - min_equal * places
+    after = order + 1 - min_equal * (places + 1)
+    first = np.searchsorted(-np.minimum.accumulate(before), -after - 1e-9)
+    n_words = places - places[first] + 1
+    n_equal = np.where(n_words >= shortest, order - first + 1, 0)
+    last = int(n_equal.argmax())
+    return (int(places[first[last]]), int(n_words[last]), int(n_equal[last])) if n_equal[last] else None
+
+
+def _passages(min_words: int, min_equal: float):
+    """Rows (id, item, n_equal, doc_word, item_word, n_words) of the alignments that hold a passage."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in zip(*(batch.column(c).to_pylist() for c in ("id", "item", "length", "shift", "at"))):
+                id_, item, length, shift, at = row
+                if stretch := best_stretch(np.array(at, np.int64), min(min_words, length), min_equal):
+                    first, n_words, n_equal = stretch
+                    found.append((id_, item, n_equal, first + shift, first, n_words))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 6)],
+                ["id", "item", "n_equal", "doc_word", "item_word", "n_words"])
+    return run
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             item_col: str = "item_id", item_text_col: str = "text", min_words: int = 12,
                             min_equal: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item that share a passage.
 
-    A pair is reported if, on one alignment, the words proven equal stretch
-    over ``min_words`` words (or the whole item, if it is shorter) and make up
-    ``min_equal`` of that stretch. Returns the two ids, ``doc_word`` and
-    ``item_word`` (where the stretch begins), ``n_words`` (its length) and
-    ``n_equal``; of several stretches the one with most equal words, then the
-    first. Case and punctuation are ignored, and whole texts are searched.
+    A pair is reported if one alignment has any stretch of at least
+    ``min_words`` words (or the whole item, if it is shorter) of which
+    ``min_equal`` are proven equal, whatever lies beside it. Returns the two
+    ids, ``doc_word`` and ``item_word`` (where the stretch begins), ``n_words``
+    (its length) and ``n_equal``; of several stretches the one with most equal
+    words, then the first. Case and punctuation are ignored, and whole texts are searched.
 
     Items of fewer than ten words are too short to tell from chance and are
     never reported. Null texts and null ids match nothing; rows that repeat an
@@ -114,26 +148,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
                      F.transform(F.get(offsets, F.col("seed")), lambda o: o + F.col("item_at")).alias("at"))
              .groupBy("id", "item", "length", "shift")
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("at")))).alias("at")))
-    # Places where a gap splits the equal words into stretches of their own.
-    start = F.lit(None).cast("struct<first:bigint,last:bigint,n:bigint>")
-    one = lambda x: F.struct(x.alias("first"), x.alias("last"), F.lit(1).cast("long").alias("n"))
-    better = lambda a, b: F.when(a["n"] >= b["n"], a).otherwise(b)
-    walk = F.aggregate(
-        "at", F.struct(start.alias("now"), start.alias("best")),
-        lambda s, x: F.struct(
-            F.when(s["now"].isNull() | (x - s["now"]["last"] > SPAN), one(x)).otherwise(
-                F.struct(s["now"]["first"].alias("first"), x.alias("last"), (s["now"]["n"] + 1).alias("n"))).alias("now"),
-            F.when(s["now"].isNotNull() & (x - s["now"]["last"] > SPAN),
-                   F.when(s["best"].isNull(), s["now"]).otherwise(better(s["best"], s["now"])))
-            .otherwise(s["best"]).alias("best")),
-        lambda s: F.when(s["best"].isNull(), s["now"]).otherwise(better(s["best"], s["now"])))
-    n_words = F.col("run.last") - F.col("run.first") + 1
-    passages = (equal.withColumn("run", walk)
-                .where((n_words >= F.least(F.lit(min_words), "length")) & (F.col("run.n") >= min_equal * n_words))
-                .select("id", "item", F.struct((-F.col("run.n")).alias("order"),
-                                               (F.col("run.first") + F.col("shift")).alias("doc_word"),
-                                               F.col("run.first").alias("item_word"), n_words.alias("n_words"),
-                                               F.col("run.n").alias("n_equal")).alias("passage")))
-    return (passages.groupBy("id", "item").agg(F.min("passage").alias("passage"))
+    passages = equal.mapInArrow(_passages(min_words, min_equal), "id long, item long, n_equal long, doc_word long, "
+                                                                 "item_word long, n_words long")
+    best = F.min(F.struct((-F.col("n_equal")).alias("order"), "doc_word", "item_word", "n_words", "n_equal"))
+    return (passages.groupBy("id", "item").agg(best.alias("passage"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "passage.doc_word",
                     "passage.item_word", "passage.n_words", "passage.n_equal"))

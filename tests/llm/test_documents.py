@@ -114,3 +114,15 @@ def test_replaced_words_do_not_hide_a_passage(spark):
     assert set(found) == {1, 2}
     assert (found[1].doc_word, found[1].item_word, found[1].n_words, found[1].n_equal) == (50, 0, 20, 20)
     assert found[2].n_equal == 18
+
+
+def test_rewritten_words_between_two_copied_parts_hide_neither(spark):
+    texts, items = [], []
+    for k, (before, changed, after) in enumerate([(14, 8, 14), (20, 9, 12)]):
+        item = [f"word{k}x{n}" for n in range(before + changed + after)]
+        items.append((k, " ".join(item)))
+        texts.append((k, " ".join(item[:before] + ["other"] * changed + item[before + changed:])))
+    found = decontamination.find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"),
+                                                    spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.item_word, r.n_words, r.n_equal) for r in found.collect()} == {
+        (0, 0, 0, 14, 14), (1, 1, 0, 20, 20)}
