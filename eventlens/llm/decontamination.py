@@ -2,8 +2,8 @@
 
 A seed hashes some words of a ten-word window and ignores the others, so a
 copied passage is still hit where single words were replaced. Hits are joined
-with the benchmark on the hash; the words that they prove equal, laid along
-one alignment of document and benchmark item, decide.
+with the benchmark on the hash and name the alignments of a document and an
+item that may hold a passage; there the words of both are compared.
 """
 
 from __future__ import annotations
@@ -18,21 +18,27 @@ from pyspark.sql import functions as F
 from eventlens.llm.words import mix, powers, text_batches, word_hashes
 from eventlens.sources.sinks import materialise
 
-# Word offsets that each seed hashes. Whatever two words of a 14-word passage are replaced, one seed still hits.
-SEEDS = ((0, 1, 2, 6, 7, 8, 9), (0, 2, 4, 5, 7, 8, 9), (0, 1, 2, 4, 5, 6, 9))
-SPAN = 10
+# Word offsets that each seed hashes. Whichever words differ, one seed hits every stretch of ten or more words that
+# begins and ends with equal words and has four equal words in five.
+SEEDS = ((0, 1, 4, 5, 6, 8), (0, 1, 2, 3, 4, 6), (0, 1, 3, 7, 8, 9), (0, 2, 5, 7, 8, 9), (0, 1, 2, 4, 7, 8),
+         (0, 2, 3, 4, 6, 8))
+# Fewest words of a block; documents are cut into blocks at least as long as the longest item.
+BLOCK = 64
+# Bytes of words handed over together.
+BATCH_BYTES = 1 << 23
 # Bits of the filter that keeps documents' windows unlike any benchmark window out of the shuffle.
 FILTER_BITS = 26
 
 
 def seed_hashes(words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each seed: its number, the word numbers where a window of one text begins, and the hashes there."""
-    n = len(words) - SPAN + 1
-    if n < 1:
-        return
     text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    begins = np.flatnonzero(text[:n] == text[SPAN - 1:])
     for k, offsets in enumerate(SEEDS):
+        span = offsets[-1] + 1
+        n = len(words) - span + 1
+        if n < 1:
+            continue
+        begins = np.flatnonzero(text[:n] == text[span - 1:])
         total = np.full(n, k, np.uint64)
         for offset, weight in zip(offsets, powers(0xE7037ED1A0B428DB, len(offsets) + 1)[1:]):
             total += words[offset:offset + n] * weight
@@ -45,24 +51,75 @@ def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes >> np.uint64(64 - FILTER_BITS), (hashes >> np.uint64(8)) & mask
 
 
-def _windows(kept=None):
-    """Rows (id, seed, position, hash) of every window, or of those that the filter in ``kept`` lets through."""
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (item, seed, item_at, hash) of every window of the items."""
+    for batch in batches:
+        ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
+        for begin, end in text_batches(texts):
+            words, at = word_hashes(texts[begin:end])
+            for seed, places, hashes in seed_hashes(words, at):
+                own = np.searchsorted(at, places, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[begin:end][own], pa.int64()), pa.array(np.full(len(own), seed, np.int32)),
+                     pa.array((places - at[own]).astype(np.int64)), pa.array(hashes.view(np.int64))],
+                    ["item", "seed", "item_at", "hash"])
+
+
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (item, length, item_words) of the items, the words as 64-bit hashes."""
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        for begin, end in text_batches(texts):
+            words, at = word_hashes(texts[begin:end])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[begin:end], pa.array(np.diff(at), pa.int64()),
+                 pa.array([words[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())],
+                ["item", "length", "item_words"])
+
+
+def _hit_blocks(kept, size: int):
+    """Rows (id, block, first, words, hits) of the blocks in which the filter in ``kept`` lets a window through.
+
+    ``words`` begins one block earlier, at word ``first``, and ends one later,
+    so it holds whatever an item of at most ``size`` words can lie beside.
+    """
+    hit = pa.struct([("seed", pa.int32()), ("doc_at", pa.int64()), ("hash", pa.int64())])
+    rows = max(1, BATCH_BYTES // (24 * size))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
             for begin, end in text_batches(texts):
                 words, at = word_hashes(texts[begin:end])
+                found = []
                 for seed, places, hashes in seed_hashes(words, at):
-                    if kept is not None:
-                        one, two = _slots(hashes)
-                        found = np.flatnonzero(kept.value[one])
-                        found = found[kept.value[two[found]]]
-                        places, hashes = places[found], hashes[found]
-                    own = np.searchsorted(at, places, side="right") - 1
+                    one, two = _slots(hashes)
+                    let = np.flatnonzero(kept.value[one])
+                    let = let[kept.value[two[let]]]
+                    found.append((np.full(len(let), seed, np.int32), places[let], hashes[let].view(np.int64)))
+                if not found:
+                    continue
+                seeds, places, hashes = (np.concatenate(x) for x in zip(*found))
+                own = np.searchsorted(at, places, side="right") - 1
+                places = places - at[own]
+                order = np.lexsort((places // size, own))
+                seeds, places, hashes, own = seeds[order], places[order], hashes[order], own[order]
+                block = places // size
+                new = np.flatnonzero(np.diff(own, prepend=-1) | np.diff(block, prepend=-1))
+                for k in range(0, len(new), rows):
+                    heads = new[k:k + rows]
+                    stop = new[k + rows] if k + rows < len(new) else len(own)
+                    text, number = own[heads], block[heads]
+                    first = np.maximum(number - 1, 0) * size
+                    last = np.minimum(at[text] + (number + 2) * size, at[text + 1])
+                    hits = pa.StructArray.from_arrays(
+                        [pa.array(x[heads[0]:stop]) for x in (seeds, places, hashes)], fields=list(hit))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[begin:end][own], pa.int64()), pa.array(np.full(len(own), seed, np.int32)),
-                         pa.array((places - at[own]).astype(np.int64)), pa.array(hashes.view(np.int64))],
-                        ["id", "seed", "position", "hash"])
+                        [pa.array(ids[begin:end][text], pa.int64()), pa.array(number, pa.int64()),
+                         pa.array(first, pa.int64()),
+                         pa.array([words[a:b].tobytes() for a, b in zip(at[text] + first, last)], pa.binary()),
+                         pa.ListArray.from_arrays(pa.array(np.append(heads, stop) - heads[0], pa.int32()), hits)],
+                        ["id", "block", "first", "words", "hits"])
     return run
 
 
@@ -98,14 +155,19 @@ def best_stretch(places: np.ndarray, shortest: int, min_equal: float) -> tuple[i
 
 def _passages(min_words: int, min_equal: float):
     """Rows (id, item, n_equal, doc_word, item_word, n_words) of the alignments that hold a passage."""
+    names = ("id", "item", "shift", "first", "words", "item_words")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("id", "item", "length", "shift", "at"))):
-                id_, item, length, shift, at = row
-                if stretch := best_stretch(np.array(at, np.int64), min(min_words, length), min_equal):
-                    first, n_words, n_equal = stretch
-                    found.append((id_, item, n_equal, first + shift, first, n_words))
+            for id_, item, shift, first, words, own in zip(*(batch.column(c).to_pylist() for c in names)):
+                words, own = np.frombuffer(words, np.uint64), np.frombuffer(own, np.uint64)
+                # Item word k lies beside word k + shift of the document.
+                begin, end = max(0, first - shift), min(len(own), first + len(words) - shift)
+                places = begin + np.flatnonzero(own[begin:end] == words[begin + shift - first:end + shift - first])
+                if stretch := best_stretch(places, min(min_words, len(own)), min_equal):
+                    at, n_words, n_equal = stretch
+                    found.append((id_, item, n_equal, at + shift, at, n_words))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 6)],
                 ["id", "item", "n_equal", "doc_word", "item_word", "n_words"])
@@ -119,37 +181,37 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
     A pair is reported if one alignment has any stretch of at least
     ``min_words`` words (or the whole item, if it is shorter) of which
-    ``min_equal`` are proven equal, whatever lies beside it. Returns the two
-    ids, ``doc_word`` and ``item_word`` (where the stretch begins), ``n_words``
-    (its length) and ``n_equal``; of several stretches the one with most equal
-    words, then the first. Case and punctuation are ignored, and whole texts are searched.
-
-    Items of fewer than ten words are too short to tell from chance and are
+    ``min_equal`` are equal, whatever lies beside it; a stretch begins and ends
+    with equal words. With ``min_equal`` of 0.8 or more and ``min_words`` of
+    ten or more, no passage of an item of ten or more words is missed. Returns
+    the two ids, ``doc_word`` and ``item_word`` (where the stretch begins),
+    ``n_words`` (its length) and ``n_equal``; of several stretches the one with
+    most equal words, then the first. Case and punctuation are ignored, and
+    whole texts are searched.
+
+    Items of fewer than seven words are too short to tell from chance and are
     never reported. Null texts and null ids match nothing; rows that repeat an
     id are searched as texts of one document or item.
     """
     spark = docs.sparkSession
-    schema = "id long, seed int, position long, hash long"
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where(
         "id is not null and text is not null")
-    indexed = materialise(spark, items.mapInArrow(_windows(), schema), "benchmark-windows")
+    indexed = materialise(spark, items.mapInArrow(_item_windows, "item long, seed int, item_at long, hash long"),
+                          "benchmark-windows")
+    compared = materialise(spark, items.mapInArrow(_item_words, "item long, length long, item_words binary"),
+                           "benchmark-words")
+    size = max(BLOCK, compared.agg(F.max("length")).first()[0] or 0)
     kept = spark.sparkContext.broadcast(_filter(indexed))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
         "id is not null and text is not null")
-    hits = texts.mapInArrow(_windows(kept), schema)
-
-    # The item's length bounds the stretch that can be asked for.
-    lengths = indexed.groupBy("id").agg((F.max("position") + SPAN).alias("length"))
-    known = indexed.join(lengths, "id").select(F.col("id").alias("item"), "seed", "hash", "length",
-                                               F.col("position").alias("item_at"))
-    offsets = F.lit([list(s) for s in SEEDS])
-    equal = (hits.join(known, ["seed", "hash"])
-             .select("id", "item", "length", (F.col("position") - F.col("item_at")).alias("shift"),
-                     F.transform(F.get(offsets, F.col("seed")), lambda o: o + F.col("item_at")).alias("at"))
-             .groupBy("id", "item", "length", "shift")
-             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("at")))).alias("at")))
-    passages = equal.mapInArrow(_passages(min_words, min_equal), "id long, item long, n_equal long, doc_word long, "
-                                                                 "item_word long, n_words long")
+    blocks = materialise(spark, texts.mapInArrow(
+        _hit_blocks(kept, size), "id long, block long, first long, words binary, "
+                                 "hits array<struct<seed:int,doc_at:bigint,hash:bigint>>"), "benchmark-hits")
+    shifts = (blocks.select("id", "block", F.inline("hits")).join(indexed, ["seed", "hash"])
+              .select("id", "block", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())
+    passages = (shifts.join(blocks.drop("hits"), ["id", "block"]).join(compared.drop("length"), "item")
+                .mapInArrow(_passages(min_words, min_equal), "id long, item long, n_equal long, doc_word long, "
+                                                             "item_word long, n_words long"))
     best = F.min(F.struct((-F.col("n_equal")).alias("order"), "doc_word", "item_word", "n_words", "n_equal"))
     return (passages.groupBy("id", "item").agg(best.alias("passage"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "passage.doc_word",

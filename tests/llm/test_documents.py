@@ -1,4 +1,5 @@
 """Text operators against brute force, on small rows made up for the tests."""
+import itertools
 import random
 import re
 
@@ -126,3 +127,19 @@ def test_rewritten_words_between_two_copied_parts_hide_neither(spark):
                                                     spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id, r.item_word, r.n_words, r.n_equal) for r in found.collect()} == {
         (0, 0, 0, 14, 14), (1, 1, 0, 20, 20)}
+
+
+def test_a_passage_is_found_whichever_words_were_replaced(spark):
+    texts, items, equal = [], [], {}
+    for length, replaced in ((12, 2), (14, 2), (15, 3)):
+        item = [f"word{length}x{n}" for n in range(length)]
+        items.append((length, " ".join(item)))
+        # Twelve words must begin and end with equal ones to count as twelve.
+        inner = range(1, 11) if length == 12 else range(length)
+        for places in itertools.combinations(inner, replaced):
+            text = ["other" if n in places else word for n, word in enumerate(item)]
+            equal[len(texts), length] = length - replaced
+            texts.append((len(texts), "before it " * (len(texts) % 90) + " ".join(text) + " and after"))
+    found = decontamination.find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"),
+                                                    spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.n_equal for r in found.collect()} == equal
