@@ -22,6 +22,10 @@ from eventlens.sources.sinks import materialise
 # begins and ends with equal words and has four equal words in five.
 SEEDS = ((0, 1, 4, 5, 6, 8), (0, 1, 2, 3, 4, 6), (0, 1, 3, 7, 8, 9), (0, 2, 5, 7, 8, 9), (0, 1, 2, 4, 7, 8),
          (0, 2, 3, 4, 6, 8))
+# Items of fewer than ten words must be copied word for word; those of fewer than five are common phrases. The seeds
+# above fit no window into five or six words, so such items are hashed whole, by a seed of their own.
+FUZZY, SHORTEST = 10, 5
+WHOLE = {len(SEEDS) + k: tuple(range(n)) for k, n in enumerate(range(SHORTEST, 7))}
 # Fewest words of a block; documents are cut into blocks at least as long as the longest item.
 BLOCK = 64
 # Bytes of words handed over together.
@@ -30,10 +34,11 @@ BATCH_BYTES = 1 << 23
 FILTER_BITS = 26
 
 
-def seed_hashes(words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each seed: its number, the word numbers where a window of one text begins, and the hashes there."""
+def seed_hashes(words: np.ndarray, at: np.ndarray,
+                whole: dict[int, tuple[int, ...]]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each seed, with those in ``whole``: its number, the word numbers where a window of one text begins, and the hashes there."""
     text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    for k, offsets in enumerate(SEEDS):
+    for k, offsets in (dict(enumerate(SEEDS)) | whole).items():
         span = offsets[-1] + 1
         n = len(words) - span + 1
         if n < 1:
@@ -57,8 +62,11 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
         for begin, end in text_batches(texts):
             words, at = word_hashes(texts[begin:end])
-            for seed, places, hashes in seed_hashes(words, at):
+            for seed, places, hashes in seed_hashes(words, at, WHOLE):
                 own = np.searchsorted(at, places, side="right") - 1
+                if seed in WHOLE:
+                    alone = np.diff(at)[own] == len(WHOLE[seed])
+                    own, places, hashes = own[alone], places[alone], hashes[alone]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[begin:end][own], pa.int64()), pa.array(np.full(len(own), seed, np.int32)),
                      pa.array((places - at[own]).astype(np.int64)), pa.array(hashes.view(np.int64))],
@@ -77,7 +85,7 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["item", "length", "item_words"])
 
 
-def _hit_blocks(kept, size: int):
+def _hit_blocks(kept, size: int, whole: dict[int, tuple[int, ...]]):
     """Rows (id, block, first, words, hits) of the blocks in which the filter in ``kept`` lets a window through.
 
     ``words`` begins one block earlier, at word ``first``, and ends one later,
@@ -92,7 +100,7 @@ def _hit_blocks(kept, size: int):
             for begin, end in text_batches(texts):
                 words, at = word_hashes(texts[begin:end])
                 found = []
-                for seed, places, hashes in seed_hashes(words, at):
+                for seed, places, hashes in seed_hashes(words, at, whole):
                     one, two = _slots(hashes)
                     let = np.flatnonzero(kept.value[one])
                     let = let[kept.value[two[let]]]
@@ -165,7 +173,8 @@ def _passages(min_words: int, min_equal: float):
                 # Item word k lies beside word k + shift of the document.
                 begin, end = max(0, first - shift), min(len(own), first + len(words) - shift)
                 places = begin + np.flatnonzero(own[begin:end] == words[begin + shift - first:end + shift - first])
-                if stretch := best_stretch(places, min(min_words, len(own)), min_equal):
+                if stretch := best_stretch(places, min(min_words, len(own)),
+                                              min_equal if len(own) >= FUZZY else 1.0):
                     at, n_words, n_equal = stretch
                     found.append((id_, item, n_equal, at + shift, at, n_words))
             yield pa.RecordBatch.from_arrays(
@@ -189,8 +198,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     most equal words, then the first. Case and punctuation are ignored, and
     whole texts are searched.
 
-    Items of fewer than seven words are too short to tell from chance and are
-    never reported. Null texts and null ids match nothing; rows that repeat an
+    Items of five to nine words are reported where they are copied word for
+    word. Those of fewer than five words are too short to tell from chance and
+    are never reported. Null texts and null ids match nothing; rows that repeat an
     id are searched as texts of one document or item.
     """
     spark = docs.sparkSession
@@ -200,12 +210,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
                           "benchmark-windows")
     compared = materialise(spark, items.mapInArrow(_item_words, "item long, length long, item_words binary"),
                            "benchmark-words")
-    size = max(BLOCK, compared.agg(F.max("length")).first()[0] or 0)
+    lengths = {r["length"] for r in compared.select("length").distinct().collect()}
+    size = max({BLOCK} | lengths)
+    whole = {k: offsets for k, offsets in WHOLE.items() if len(offsets) in lengths}
     kept = spark.sparkContext.broadcast(_filter(indexed))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
         "id is not null and text is not null")
     blocks = materialise(spark, texts.mapInArrow(
-        _hit_blocks(kept, size), "id long, block long, first long, words binary, "
+        _hit_blocks(kept, size, whole), "id long, block long, first long, words binary, "
                                  "hits array<struct<seed:int,doc_at:bigint,hash:bigint>>"), "benchmark-hits")
     shifts = (blocks.select("id", "block", F.inline("hits")).join(indexed, ["seed", "hash"])
               .select("id", "block", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())

@@ -143,3 +143,13 @@ def test_a_passage_is_found_whichever_words_were_replaced(spark):
     found = decontamination.find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"),
                                                     spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id): r.n_equal for r in found.collect()} == equal
+
+
+def test_short_items_are_found_where_copied_whole(spark):
+    items = {n: [f"word{n}x{k}" for k in range(n)] for n in range(4, 10)}
+    texts = [(n, "Before, " + " ".join(item) + "?") for n, item in items.items()]
+    texts += [(10 * n, " ".join(item[:3] + ["other"] + item[4:])) for n, item in items.items()]
+    found = decontamination.find_benchmark_passages(
+        spark.createDataFrame(texts, "doc_id long, text string"),
+        spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.doc_word, r.n_equal) for r in found.collect()} == {(n, n, 1, n) for n in range(5, 10)}
