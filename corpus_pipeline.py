@@ -17,11 +17,25 @@ from eventlens.llm.jobs import held_out
 from eventlens.sources.sinks import materialise
 
 
+# Least closeness to a language. Held-out documents lie at 0.4 to 0.9, long runs of random letters near 0.2 and
+# scripts that no profile has at 0.
+LEAST_CLOSENESS = 0.25
+# Shorter texts have too few n-grams to be judged by their closeness.
+JUDGED_CHARS = 20
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a text or without a letter."""
+    """Drop documents without a letter and those whose text is far from every learned language.
+
+    Where no document names its language, all with a letter stay.
+    """
     profiles = language.learn_profiles(docs.where(~held_out()))
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(docs, profiles)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    far = (F.col("lang_pred").isin(profiles.complete()) & (F.col("lang_score") < LEAST_CLOSENESS)
+           & (F.length("text") >= JUDGED_CHARS))
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & ~far).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -72,6 +72,10 @@ class Profiles:
         for k, language in enumerate(self.languages):
             self.ranks[np.searchsorted(self.grams, ranked[language]), k] = np.arange(len(ranked[language]))
 
+    def complete(self) -> list[str]:
+        """Languages seen in enough text to rank RANKS n-grams; closeness to the others says little."""
+        return [name for name, n in zip(self.languages, (self.ranks >= 0).sum(axis=0)) if n == RANKS]
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The closest language and its closeness from 0 to 1; ties go to the first name."""
         own = most_frequent(*count_ngrams(text))

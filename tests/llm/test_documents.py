@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from eventlens.llm import decontamination, language, near_duplicates, sharding, toxicity
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ru") for b in ("ne", "so", "ta") for c in ("l", "m", "r", "x", "")]
@@ -153,3 +154,18 @@ def test_short_items_are_found_where_copied_whole(spark):
         spark.createDataFrame(texts, "doc_id long, text string"),
         spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string"))
     assert {(r.doc_id, r.item_id, r.doc_word, r.n_equal) for r in found.collect()} == {(n, n, 1, n) for n in range(5, 10)}
+
+
+def test_language_stage_keeps_what_is_close_to_a_language(spark):
+    english = ("the quick brown fox jumps over the lazy dog while seven wizards quietly mix strange potions for a king "
+               "who has never been seen outside of his dark castle because every visitor brings him news about war and "
+               "people from distant villages ask whether their harvest could be saved before winter comes again")
+    # Made up for the test: a script that was not learned, and letters in no order.
+    odd = {100: "καλημέρα σας τι κάνετε σήμερα το πρωί", 101: "zqxjkvzzqxwvkjqzxvqjkzxqvwzkqjxvzqkx", 102: "12 34 !", 103: None,
+           104: "ok", 105: "people ask about the castle and the king"}
+    def kept(lang):
+        rows = [(k, english, lang) for k in range(10)] + [(k, t, None) for k, t in odd.items()]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        return {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} - set(range(10))
+    assert kept("en") == {104, 105}
+    assert kept(None) == {100, 101, 104, 105}
