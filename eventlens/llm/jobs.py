@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import (byte_bpe, decontamination, embeddings, language, near_duplicates, sharding, token_files,
-                           toxicity, warc)
+from eventlens.llm import (byte_bpe, decontamination, divergence, embeddings, language, near_duplicates, resampling,
+                           sharding, token_files, toxicity, warc)
 from eventlens.session import checkpoint_dir, run_folder
 
 # Every fifth document, by a checksum of its id, is kept out of training.
@@ -107,3 +107,14 @@ def document_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(byte_bpe.decode_ids(encoded, ranks), 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for wording like that of the benchmark items; all documents with their scores."""
+    return resampling.resample_towards(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"),
+                                       percent=10, longest=1, seed=2024)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and the terms that set each one apart."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
