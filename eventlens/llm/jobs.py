@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import (byte_bpe, decontamination, divergence, embeddings, language, near_duplicates, resampling,
-                           sharding, token_files, toxicity, warc)
+from eventlens.llm import (byte_bpe, decontamination, divergence, embeddings, language, near_duplicates, repeated_passages,
+                           resampling, sharding, token_files, toxicity, warc)
 from eventlens.session import checkpoint_dir, run_folder
 
 # Every fifth document, by a checksum of its id, is kept out of training.
@@ -118,3 +118,9 @@ def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language differ in wording, and the terms that set each one apart."""
     return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that stand anywhere else too, kept words as a digest."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
