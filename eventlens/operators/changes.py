@@ -1,9 +1,9 @@
 """Change requests applied as batch jobs: event forms, deletions, sign-ins and settings.
 
-Each job takes a table of requests (ordered by ``seq``) and the current
-snapshot of the table it changes, and returns a per-request outcome plus the
-new table. Parquet folders are immutable, so the caller publishes the new
-table as a fresh snapshot (see :mod:`eventlens.sources.sinks`).
+Each operator takes a table of requests (ordered by ``seq``) and the table
+they change, and returns a per-request outcome or the new table. Parquet
+folders are immutable, so the caller publishes the new table as the next
+version (see :mod:`eventlens.sources.versions`).
 
 Most sequential effects -- the latest request winning, an earlier deletion
 making a later one miss -- are expressed as per-key aggregates (``max_by``,
@@ -91,17 +91,19 @@ def submit_events(forms: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejects
 
 
-def with_new_ids(rows: DataFrame, catalog: DataFrame, order_col: str) -> DataFrame:
-    """Give rows catalog ids above every id in use: max(id) plus the row's offset in ``order_col``.
+def id_span(rows: DataFrame, order_col: str) -> tuple[int, int]:
+    """Smallest value of a whole-number column, and how many ids ``with_new_ids`` takes."""
+    low, high = rows.agg(F.min(order_col), F.max(order_col)).first()
+    return (low, high - low + 1) if low is not None else (0, 0)
+
+
+def with_new_ids(rows: DataFrame, first_id: int, order_col: str, low: int) -> DataFrame:
+    """Give rows ids from ``first_id`` on, by their distance from ``low`` in ``order_col``.
 
     ``order_col`` must be unique among ``rows`` (a request ``seq`` or a page
-    id), so ids are unique and a rerun on the same inputs gives the same ids.
-    Only two scalars reach the driver: the catalog's largest id and the
-    smallest key, each from a one-row aggregate.
+    id), so ids are unique and need no sort.
     """
-    top = catalog.agg(F.max("id")).first()[0] or 0
-    low = rows.agg(F.min(order_col)).first()[0] or 0
-    return rows.withColumn("id", (F.lit(top) + F.col(order_col) - F.lit(low) + 1).cast("bigint"))
+    return rows.withColumn("id", (F.lit(first_id - low) + F.col(order_col)).cast("bigint"))
 
 
 def append_to_catalog(catalog: DataFrame, rows: DataFrame) -> DataFrame:
@@ -169,6 +171,70 @@ def deletion_outcomes(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return r.select("seq", "event_id", "user_id", "requested_at", outcome.alias("outcome"))
 
 
+def event_request_outcomes(forms: DataFrame, deletions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Outcome of every form and deletion request when they act one at a time.
+
+    Order: ``requested_at``, forms before deletions, then ``seq``. Columns:
+    ``kind`` ('form' or 'deletion'), ``seq``, ``event_id`` (null for a new
+    event), ``at`` (the place in that order) and ``outcome``: added, edited,
+    deleted, or why the request changed nothing (missing, not_owner, passed,
+    or the form's problem).
+
+    Only an event's owner changes it, and owners never change. So an event's
+    state before a deletion is its start time after the last edit before it,
+    and all later requests miss the event once the first deletion succeeds.
+    Those two facts are a window over the owner's narrow requests and a
+    minimum per event; the forms' texts are not moved.
+    """
+    at = lambda kind: F.struct("requested_at", F.lit(kind).alias("kind"), "seq").alias("at")
+    text = [c for c in forms.columns if c not in ("seq", "requested_at", "user_id", "edit_id")]
+    checked = forms.withColumn("problem", form_problem()).withColumn(
+        "new_start", F.when(F.col("problem").isNull(), _form_timestamp(F.col("date"), F.col("start_time")))).drop(*text)
+    requests = checked.select(F.lit("form").alias("kind"), "seq", F.col("edit_id").alias("event_id"), "user_id",
+                              "requested_at", at(0), "problem", "new_start").unionByName(
+        deletions.select(F.lit("deletion").alias("kind"), "seq", "event_id", "user_id", "requested_at", at(1)),
+        allowMissingColumns=True)
+    added = (F.col("kind") == "form") & F.col("event_id").isNull()
+    events = catalog.select(F.col("id").alias("event_id"), F.col("source_id").alias("owner"),
+                            F.col("start_time").alias("old_start"))
+    known = requests.filter(~added).join(events, "event_id", "left").withColumn(
+        "owned", F.coalesce(F.col("owner") == F.col("user_id"), F.lit(False)))
+
+    before = Window.partitionBy("event_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    own = known.filter("owned and problem is null").select("event_id", "kind", "at", "requested_at", "old_start",
+                                                           "new_start")
+    start = F.coalesce(F.last("new_start", ignorenulls=True).over(before), "old_start")
+    gone = (own.withColumn("start", start).filter((F.col("kind") == "deletion") & (F.col("start") >= F.col("requested_at")))
+            .groupBy("event_id").agg(F.min("at").alias("gone_at")))
+    outcome = (F.when(F.col("owner").isNull() | (F.col("at") > F.col("gone_at")), "missing")
+               .when(~F.col("owned"), "not_owner")
+               .when(F.col("problem").isNotNull(), F.col("problem"))
+               .when(F.col("kind") == "form", "edited")
+               .when(F.col("at") == F.col("gone_at"), "deleted")
+               .otherwise("passed"))
+    columns = ["kind", "seq", "event_id", "user_id", "at"]
+    return known.join(gone, "event_id", "left").select(*columns, outcome.alias("outcome")).unionByName(
+        requests.filter(added).select(*columns, F.coalesce("problem", F.lit("added")).alias("outcome")))
+
+
+def apply_event_requests(catalog: DataFrame, forms: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The catalog after requests of the given outcomes, one row per event.
+
+    Besides the catalog's columns (``id`` is null for added events) each row
+    has ``form_seq``, the form that added it, and ``edit_seq``, the last edit.
+    """
+    deleted = outcomes.filter("outcome = 'deleted'").select(F.col("event_id").alias("id"))
+    last = (outcomes.filter("outcome = 'edited'").groupBy("event_id").agg(F.max_by("seq", "at").alias("seq"))
+            .join(forms, "seq").select(F.col("event_id").alias("id"), F.col("seq").alias("edit_seq"), *form_columns()))
+    new = {c: f"_new_{c}" for c in FORM_COLUMNS}
+    edited = F.col("edit_seq").isNotNull()
+    kept = catalog.join(deleted, "id", "left_anti").join(last.withColumnsRenamed(new), "id", "left").select(
+        *[F.when(edited, F.col(new[c])).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in CATALOG_COLUMNS],
+        F.lit(None).cast("bigint").alias("form_seq"), "edit_seq")
+    added, _ = submit_events(forms.join(outcomes.filter("outcome = 'added'").select("seq"), "seq", "left_semi"))
+    return kept.unionByName(added.withColumnRenamed("seq", "form_seq"), allowMissingColumns=True)
+
+
 def register_users(sign_ins: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts for first-time users, with the outcome 'created' or 'email_taken'.
 

@@ -45,9 +45,9 @@ COLUMN_LABELS = {col: label for label, col in LABEL_RENAMES.items()}
 
 PAGE_DATE = "M/d/yyyy"
 PAGE_TIMESTAMP = "M/d/yyyy h:mm a"
-# Fields checked for a reject, in order: the page's own URL first, then a
-# missing title, then dates and times that do not parse.
-CHECKED_FIELDS = ["title", "ad_day_one", "ad_day_two", "rsvp_date", "start_time", "end_time"]
+# Fields whose text must parse, in the order in which a failure is named. The
+# page's own URL is checked before them, a missing title after them.
+CHECKED_FIELDS = ["ad_day_one", "ad_day_two", "rsvp_date", "start_time", "end_time"]
 
 
 def listing_pages(pages: DataFrame) -> DataFrame:
@@ -134,8 +134,9 @@ def type_event_records(fields: DataFrame, pages: DataFrame) -> DataFrame:
     raw = {name: F.try_element_at(F.col("_fields"), F.lit(COLUMN_LABELS.get(name, name)))
            for name, _ in CATALOG_CONTENT_FIELDS}
     typed = {name: _typed(raw[name], name, dtype) for name, dtype in CATALOG_CONTENT_FIELDS}
-    failures = [("bad_url", F.col("source_id").isNull()), ("title", raw["title"].isNull())]
-    failures += [(name, raw[name].isNotNull() & typed[name].isNull()) for name in CHECKED_FIELDS[1:]]
+    failures = [("bad_url", F.col("source_id").isNull())]
+    failures += [(name, raw[name].isNotNull() & typed[name].isNull()) for name in CHECKED_FIELDS]
+    failures.append(("title", raw["title"].isNull()))
     reason = F.lit(None).cast("string")
     for name, bad in reversed(failures):
         reason = F.when(bad, F.lit(name)).otherwise(reason)
@@ -153,19 +154,26 @@ def page_winners(records: DataFrame) -> DataFrame:
     return best.select("source_id", "w.*")
 
 
-def upsert_scraped_events(catalog: DataFrame, records: DataFrame, as_of: datetime,
-                          lookback_hours: float | None = 24) -> DataFrame:
+def upsert_scraped_events(catalog: DataFrame, records: DataFrame, as_of: datetime, first_id: int, low_page: int,
+                          lookback_hours: float | None = 24, resumed: bool = False) -> DataFrame:
     """The catalog after merging page records, with each row's action.
 
     Keys among the catalog's recent keys overwrite all 31 content columns of
     every row with that key (NULLs included), keeping id, source, source_id
     and date_added ('updated'); other keys become one new row each, tagged
     as scraped and added at ``as_of`` ('inserted'); untouched rows are
-    'kept'. The join is many catalog rows to one winner per key.
+    'kept'. The join is many catalog rows to one winner per key. New ids begin
+    at ``first_id`` for page ``low_page`` (see ``with_new_ids``).
+
+    ``resumed`` also updates the keys that were inserted at ``as_of`` already,
+    so that two ingests of one run time do not both insert an event.
     """
     content = [n for n, _ in CATALOG_CONTENT_FIELDS]
     winners = page_winners(records)
     recent = recent_source_keys(catalog, as_of, lookback_hours)
+    if resumed:
+        again = (F.col("date_added") == ts_lit(as_of)) & (F.col("source") == "scraped")
+        recent = recent.unionByName(catalog.filter(again).select("source_id"))
     updates = winners.join(recent, "source_id", "left_semi")
     inserts = winners.join(recent, "source_id", "left_anti")
 
@@ -176,7 +184,7 @@ def upsert_scraped_events(catalog: DataFrame, records: DataFrame, as_of: datetim
           .alias(c) for c in CATALOG_COLUMNS],
         F.when(F.col("_updated"), "updated").otherwise("kept").alias("action"))
 
-    new_rows = with_new_ids(inserts, catalog, "page_id").select(
+    new_rows = with_new_ids(inserts, first_id, "page_id", low_page).select(
         *[F.col(c) for c in ["id"] + content],
         F.lit("scraped").alias("source"), "source_id", ts_lit(as_of).alias("date_added"),
         F.lit("inserted").alias("action"))
@@ -203,3 +211,72 @@ def ingest_counts(upserted: DataFrame, records: DataFrame) -> DataFrame:
         F.count_if(updated).cast("bigint").alias("updated_rows"),
         F.count_distinct(F.when(updated, F.col("source_id"))).alias("updated_keys"),
         F.count_if(F.col("reject_reason").isNotNull()).cast("bigint").alias("rejected"))
+
+
+def ingest_log(catalog: DataFrame, records: DataFrame, lookback_hours: int = 24) -> DataFrame:
+    """What each day's ingest did when the days follow each other, as one row per day with pages.
+
+    A day's run merges the pages fetched on that date, as of its midnight,
+    into the catalog that the day before left. A key's rows never depend on
+    another key's, so each key is followed through its own days: how many rows
+    it has and when the latest of them starts decides whether the next page
+    overwrites them or adds one. All keys are followed at once, in one plan,
+    whatever the number of days.
+    """
+    dated = records.withColumn("run_date", F.to_date("fetched_at"))
+    accepted = dated.filter(F.col("reject_reason").isNull())
+    winners = accepted.groupBy("source_id", "run_date").agg(
+        F.max_by("start_time", F.struct("fetched_at", "page_id")).alias("start"))
+    runs = winners.groupBy("source_id").agg(F.array_sort(F.collect_list(F.struct("run_date", "start"))).alias("runs"))
+    held = catalog.groupBy("source_id").agg(F.count(F.lit(1)).alias("n"), F.max("start_time").alias("latest"))
+
+    def merge(state, run):
+        since = run["run_date"].cast("timestamp_ntz") - F.expr(f"interval {lookback_hours} hours")
+        updates = F.coalesce(state["latest"] >= since, F.lit(False))
+        step = F.struct(run["run_date"].alias("run_date"), F.when(updates, state["n"]).otherwise(0).alias("updated"),
+                        F.when(updates, 0).otherwise(1).cast("bigint").alias("inserted"))
+        return F.struct(F.when(updates, state["n"]).otherwise(state["n"] + 1).alias("n"),
+                        F.when(updates, run["start"]).otherwise(F.greatest(state["latest"], run["start"])).alias("latest"),
+                        F.concat(state["steps"], F.array(step)).alias("steps"))
+
+    begin = F.struct(F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.col("latest"),
+                     F.expr("cast(array() as array<struct<run_date:date,updated:bigint,inserted:bigint>>)").alias("steps"))
+    steps = runs.join(held, "source_id", "left").select(
+        F.inline(F.aggregate("runs", begin, merge, lambda s: s["steps"])))
+    merged = steps.groupBy("run_date").agg(F.sum("inserted").alias("inserted"), F.sum("updated").alias("updated"))
+
+    reasons = dated.groupBy("run_date", "reject_reason").agg(F.count(F.lit(1)).alias("n"))
+    pages = reasons.groupBy("run_date").agg(
+        F.sum("n").alias("pages"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.when(F.col("reject_reason").isNotNull(),
+                                                              F.struct("reject_reason", "n"))))).alias("rejected"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return pages.join(merged, "run_date", "left").select("run_date", "pages", zero("inserted"), zero("updated"), "rejected")
+
+
+def moved_events(before: DataFrame, after: DataFrame, as_of: datetime) -> DataFrame:
+    """Events whose time or place differs between two versions of the catalog, with the old and new values.
+
+    Two nulls are equal; places are compared without case and outer white
+    space. Events that neither started nor start after ``as_of`` are left out.
+    """
+    fields = ["start_time", "end_time", "location"]
+    old, new = ({c: f"{age}_{c.removesuffix('_time')}" for c in fields} for age in ("old", "new"))
+    space = " \t\n\r\f\v"
+    plain = lambda c: F.lower(F.trim(F.col(c), F.lit(space))) if c.endswith("location") else F.col(c)
+    both = (before.select("id", *fields).withColumnsRenamed(old)
+            .join(after.select("id", *fields).withColumnsRenamed(new), "id"))
+    changed = F.filter(F.array(*[F.when(~plain(old[c]).eqNullSafe(plain(new[c])), F.lit(c)) for c in fields]),
+                       lambda c: c.isNotNull())
+    ahead = (F.col("old_start") > ts_lit(as_of)) | (F.col("new_start") > ts_lit(as_of))
+    return (both.filter(ahead).select(F.col("id").alias("event_id"), changed.alias("changed"),
+                                      *[x[c] for c in fields for x in (old, new)])
+            .filter(F.size("changed") > 0))
+
+
+def change_notices(moved: DataFrame, selections: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
+    """One notice per moved event and account that had added it to its calendar by ``as_of``."""
+    added = selections.filter((F.col("selection_type") == "calendar") & (F.col("date_selected") <= ts_lit(as_of)))
+    holders = (added.join(moved.select("event_id"), "event_id", "left_semi").select("user_id", "event_id").distinct()
+               .join(accounts.select(F.col("id").alias("user_id"), "email"), "user_id"))
+    return holders.join(moved, "event_id").select("user_id", "email", "event_id", *moved.columns[1:])

@@ -22,8 +22,9 @@ from eventlens.operators import (activity, backtest, catalog, changes, digest, e
 from eventlens.plans.settings import DEFAULT, RunSettings
 from eventlens.session import checkpoint_dir, ensure_session_defaults, run_folder
 from eventlens.sources.sinks import (add_run, append_table, materialise, read_if_stored, stored_dir, table_dir,
-                                     write_csv, write_json_report, write_snapshot)
+                                     write_csv, write_json_report)
 from eventlens.sources.tables import Tables, table_path, table_profile, validate_schema
+from eventlens.sources.versions import CurrentTables, change_tables, reserve_event_ids
 from eventlens.streaming import logs
 
 
@@ -492,19 +493,38 @@ def _write_outbox(spark: SparkSession, msgs: DataFrame, name: str, settings: Run
 
 
 # ---- change requests --------------------------------------------------------------------
+#
+# A change job returns what the requests of the data folder do to its raw
+# tables, so its result does not depend on what ran before. The current tables
+# (:mod:`eventlens.sources.versions`) take the requests they have not seen yet,
+# judged by what earlier jobs left, and are published as the next version.
+
+def current_tables(spark: SparkSession, tables_dir: str) -> CurrentTables:
+    """The catalog, log and accounts of a data folder as the change jobs left them."""
+    return CurrentTables(spark, tables_dir)
+
+
+def _new_catalog_rows(spark: SparkSession, tables_dir: str, rows: DataFrame, order_col: str) -> DataFrame:
+    """Rows with event ids of their own."""
+    low, n = changes.id_span(rows, order_col)
+    return changes.with_new_ids(rows, reserve_event_ids(spark, tables_dir, n), order_col, low)
+
 
 def submit_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """New-event forms turned into catalog rows; invalid forms are quarantined.
+    """New-event forms turned into catalog rows with fresh ids; invalid forms are quarantined.
 
-    The accepted rows get fresh ids and are published with the catalog as a
-    new snapshot; the returned rows are the accepted forms.
+    The returned rows are the accepted forms.
     """
     t = Tables(spark, tables_dir)
     accepted, rejects = changes.submit_events(t.event_forms)
     accepted = materialise(spark, accepted, "submit_events", "accepted")
     append_table(rejects, table_dir(spark, "quarantine/event_forms"))
-    new_rows = changes.with_new_ids(accepted, t.catalog, "seq")
-    write_snapshot(spark, changes.append_to_catalog(t.catalog, new_rows), "catalog_events")
+    rows = _new_catalog_rows(spark, tables_dir, accepted, "seq")
+
+    def add(now: CurrentTables) -> bool:
+        new = now.unseen(rows, "submissions")
+        return now.publish({"catalog_events": now.write("catalog_events", changes.append_to_catalog(now.catalog, new))})
+    change_tables(spark, tables_dir, add)
     return accepted.select("seq", "title", "start_time", "end_time", "location", "description", "rsvp_date",
                            "rsvp_required", "ticketed_event", "source", "source_id", "date_added")
 
@@ -513,44 +533,100 @@ def edit_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DE
     """Owners' edit forms applied to their events; one outcome per form."""
     t = Tables(spark, tables_dir)
     outcomes = materialise(spark, changes.edit_outcomes(t.event_forms, t.catalog), "edit_events", "outcomes")
-    write_snapshot(spark, changes.apply_edits(t.catalog, outcomes), "catalog_events")
+
+    def edit(now: CurrentTables) -> bool:
+        forms = now.unseen(t.event_forms.filter(F.col("edit_id").isNotNull()), "edits")
+        edited = changes.apply_edits(now.catalog, changes.edit_outcomes(forms, now.catalog))
+        return now.publish({"catalog_events": now.write("catalog_events", edited)})
+    change_tables(spark, tables_dir, edit)
     return outcomes.select("seq", "edit_id", "outcome", "winner")
 
 
 def delete_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Deletion requests processed in order; deleted events lose their selections too.
 
-    The selections snapshot is published before the catalog snapshot, so a
-    reader never sees a catalog without an event whose clicks still exist.
+    The log is not rewritten: the ids of the deleted events are stored, and
+    whoever reads the current selections leaves them out. One version names
+    them and the new catalog, so no reader sees one without the other.
     """
     t = Tables(spark, tables_dir)
     outcomes = materialise(spark, changes.deletion_outcomes(t.deletion_requests, t.catalog),
                            "delete_events", "outcomes")
-    gone = outcomes.filter(F.col("outcome") == "deleted").select("event_id")
-    write_snapshot(spark, t.selections.join(gone, "event_id", "left_anti").select(*t.selections.columns),
-                   "selections")
-    write_snapshot(spark, t.catalog.join(gone.withColumnRenamed("event_id", "id"), "id", "left_anti")
-                   .select(*t.catalog.columns), "catalog_events")
+
+    def delete(now: CurrentTables) -> bool:
+        judged = changes.deletion_outcomes(now.unseen(t.deletion_requests, "deletions"), now.catalog)
+        return _publish_without(now, judged.filter(F.col("outcome") == "deleted").select("event_id"), now.catalog)
+    change_tables(spark, tables_dir, delete)
     return outcomes.select("seq", "event_id", "outcome")
 
 
+def _publish_without(now: CurrentTables, gone: DataFrame, catalog_rows: DataFrame) -> bool:
+    """Publish a catalog, and remove events from it and their selections from the log."""
+    removed = now.write("removed_events", gone)
+    gone = now.spark.read.schema("event_id long").parquet(removed)
+    kept = catalog_rows.join(gone.withColumnRenamed("event_id", "id"), "id", "left_anti").select(*schemas.CATALOG_COLUMNS)
+    return now.publish({"catalog_events": now.write("catalog_events", kept)}, removed)
+
+
+def apply_event_requests(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The catalog after all event forms and deletions, each acting on what the earlier ones left.
+
+    Requests that changed nothing are quarantined with the reason.
+    """
+    t = Tables(spark, tables_dir)
+    outcomes = materialise(spark, changes.event_request_outcomes(t.event_forms, t.deletion_requests, t.catalog),
+                           "apply_event_requests", "outcomes")
+    refused = ~F.col("outcome").isin("added", "edited", "deleted")
+    append_table(outcomes.filter(refused).select("kind", "seq", "event_id", "user_id", F.col("outcome").alias("reason")),
+                 table_dir(spark, "quarantine/event_requests"))
+    final = materialise(spark, changes.apply_event_requests(t.catalog, t.event_forms, outcomes),
+                        "apply_event_requests", "catalog")
+    low, n = changes.id_span(final, "form_seq")
+    first_id = reserve_event_ids(spark, tables_dir, n)
+
+    def apply(now: CurrentTables) -> bool:
+        new_forms = now.unseen(t.event_forms.filter(F.col("edit_id").isNull()), "submissions")
+        forms = new_forms.unionByName(now.unseen(t.event_forms.filter(F.col("edit_id").isNotNull()), "edits"))
+        deletions = now.unseen(t.deletion_requests, "deletions")
+        judged, after = outcomes, final
+        if not now.untouched():
+            judged = materialise(spark, changes.event_request_outcomes(forms, deletions, now.catalog),
+                                 "apply_event_requests", "new_outcomes")
+            after = changes.apply_event_requests(now.catalog, forms, judged)
+        added = changes.with_new_ids(after.filter("form_seq is not null"), first_id, "form_seq", low)
+        whole = after.filter("form_seq is null").unionByName(added)
+        return _publish_without(now, judged.filter("outcome = 'deleted'").select("event_id"), whole)
+    change_tables(spark, tables_dir, apply)
+    return final.select(F.col("id").alias("old_id"), "form_seq", "edit_seq", "title", "start_time", "end_time",
+                        "location", "source_id", "date_added")
+
+
 def register_users(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """Accounts for first-time users; the created ones join the accounts table in a new snapshot."""
+    """Accounts for first-time users; the created ones join the current accounts."""
     t = Tables(spark, tables_dir)
     new = materialise(spark, changes.register_users(t.sign_ins, t.accounts), "register_users")
-    created = new.filter(F.col("outcome") == "created").select(*t.accounts.columns)
-    write_snapshot(spark, t.accounts.unionByName(created), "accounts")
+
+    def register(now: CurrentTables) -> bool:
+        found = changes.register_users(now.unseen(t.sign_ins, "sign_ins"), now.accounts)
+        created = found.filter(F.col("outcome") == "created").select(*t.accounts.columns)
+        return now.publish({"accounts": now.write("accounts", now.accounts.unionByName(created))})
+    change_tables(spark, tables_dir, register)
     return new
 
 
 def apply_preference_changes(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """Accounts after the settings requests, published as a new snapshot."""
+    """Accounts after the settings requests."""
     t = Tables(spark, tables_dir)
-    updated = changes.apply_preference_changes(changes.preference_changes(t.preference_requests, t.accounts),
-                                               t.accounts)
-    path = write_snapshot(spark, updated, "accounts")
-    return spark.read.schema(updated.schema).parquet(path).select(
-        "id", "email", "daily_subscribed", "recommendation_subscribed", "newevents_subscribed")
+    after = lambda requests, accounts: changes.apply_preference_changes(
+        changes.preference_changes(requests, accounts), accounts)
+    updated = materialise(spark, after(t.preference_requests, t.accounts), "apply_preference_changes")
+
+    def apply(now: CurrentTables) -> bool:
+        requests = now.unseen(t.preference_requests, "settings")
+        accounts = updated if now.untouched() else after(requests, now.accounts)
+        return now.publish({"accounts": now.write("accounts", accounts)})
+    change_tables(spark, tables_dir, apply)
+    return updated.select("id", "email", "daily_subscribed", "recommendation_subscribed", "newevents_subscribed")
 
 
 def export_tables_csv(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
@@ -615,46 +691,87 @@ def type_event_records(spark: SparkSession, tables_dir: str, settings: RunSettin
                           "rsvp_required", "location", "description", "reject_reason")
 
 
-def _upsert(spark: SparkSession, t: Tables, records: DataFrame, settings: RunSettings) -> DataFrame:
-    """Merge typed records into the catalog and publish the result as a new snapshot."""
-    merged = ingest.upsert_scraped_events(t.catalog, records, settings.as_of)
-    path = write_snapshot(spark, merged, "catalog_events")
-    return spark.read.schema(merged.schema).parquet(path)
+def _upsert(spark: SparkSession, tables_dir: str, records: DataFrame, settings: RunSettings, job: str) -> DataFrame:
+    """The raw catalog after merging typed records; the current one takes them too.
+
+    New rows have the same ids in both. The current catalog takes each page
+    once per job and run time, so a repeated run changes nothing.
+    """
+    low, n = changes.id_span(records, "page_id")
+    first_id = reserve_event_ids(spark, tables_dir, n)
+    raw = Tables(spark, tables_dir).catalog
+    merged = materialise(spark, ingest.upsert_scraped_events(raw, records, settings.as_of, first_id, low), job, "merged")
+
+    def merge(now: CurrentTables) -> bool:
+        pages = now.unseen(records, f"{job} as of {settings.as_of}", "page_id")
+        rows = merged if now.untouched() else ingest.upsert_scraped_events(
+            now.catalog, pages, settings.as_of, first_id, low, resumed=True)
+        return now.publish({"catalog_events": now.write("catalog_events", rows.select(*schemas.CATALOG_COLUMNS))})
+    change_tables(spark, tables_dir, merge)
+    return merged
 
 
 def upsert_scraped_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """Catalog after merging every accepted detail page, published as a new snapshot."""
-    t = Tables(spark, tables_dir)
-    merged = _upsert(spark, t, _records(spark, t.event_pages, "upsert_scraped_events"), settings)
+    """Catalog after merging every accepted detail page."""
+    records = _records(spark, Tables(spark, tables_dir).event_pages, "upsert_scraped_events")
+    merged = _upsert(spark, tables_dir, records, settings, "upsert_scraped_events")
     return merged.select("id", "source_id", "title", "start_time", "location", "source", "date_added", "action")
 
 
 def ingest_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Inserted and updated rows of a page ingest, and rejected pages."""
-    t = Tables(spark, tables_dir)
-    records = _records(spark, t.event_pages, "ingest_counts")
-    return ingest.ingest_counts(_upsert(spark, t, records, settings), records)
+    records = _records(spark, Tables(spark, tables_dir).event_pages, "ingest_counts")
+    return ingest.ingest_counts(_upsert(spark, tables_dir, records, settings, "ingest_counts"), records)
+
+
+def _linked_records(spark: SparkSession, pages: DataFrame, job: str) -> DataFrame:
+    """Typed records of the detail pages that some listing page links."""
+    linked = ingest.linked_detail_pages(ingest.detail_pages(pages), ingest.extract_listing_links(pages))
+    return _records(spark, linked, job)
 
 
 def ingest_event_pages(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """The scheduled ingest: linked detail pages typed, keyed and merged into a new catalog snapshot.
+    """The scheduled ingest: linked detail pages typed, keyed and merged into the catalog.
 
     Rejected pages are quarantined with their reason, and the run's counts are
-    appended to the ingest log. New ids derive from the input snapshot and
-    page ids, so a restarted run publishes the same catalog.
+    appended to a table of ingests. A stopped run has published nothing, so it
+    can be started again.
     """
-    t = Tables(spark, tables_dir)
-    links = ingest.extract_listing_links(t.event_pages)
-    linked = ingest.linked_detail_pages(ingest.detail_pages(t.event_pages), links)
-    records = _records(spark, linked, "ingest_event_pages")
+    records = _linked_records(spark, Tables(spark, tables_dir).event_pages, "ingest_event_pages")
     append_table(records.filter(F.col("reject_reason").isNotNull()).select("page_id", "url", "reject_reason"),
                  table_dir(spark, "quarantine/event_pages"))
-    merged = _upsert(spark, t, records, settings)
+    merged = _upsert(spark, tables_dir, records, settings, "ingest_event_pages")
     append_table(ingest.ingest_counts(merged, records).withColumn("as_of", ts_lit(settings.as_of)),
-                 table_dir(spark, "ingest_log"))
+                 table_dir(spark, "ingests"))
     return merged.select("id", "source_id", "title", "start_time", "location", "source", "date_added", "action")
 
 
+def ingest_log(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Rows inserted and updated and pages rejected by each day's ingest, when the days follow each other.
+
+    The rows are kept in a stored log with one row per day; a repeated run
+    adds only days that the log does not have.
+    """
+    t = Tables(spark, tables_dir)
+    log = materialise(spark, ingest.ingest_log(t.catalog, _linked_records(spark, t.event_pages, "ingest_log")),
+                      "ingest_log")
+    path = stored_dir(spark, tables_dir, "ingest_log")
+    stored = read_if_stored(spark, path, log.schema)
+    append_table(log if stored is None else log.join(stored.select("run_date"), "run_date", "left_anti"), path)
+    return log
+
+
+def change_notices(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Notices for users whose added events the latest page ingest moved to another time or place."""
+    t = Tables(spark, tables_dir)
+    records = _records(spark, t.event_pages, "change_notices")
+    merged = ingest.upsert_scraped_events(t.catalog, records, settings.as_of, 0, 0)
+    moved = materialise(spark, ingest.moved_events(t.catalog, merged.filter("action = 'updated'"), settings.as_of),
+                        "change_notices", "moved")
+    return _write_outbox(spark, ingest.change_notices(moved, t.selections, t.accounts, settings.as_of),
+                         "change_notices", settings)
+
+
 # ---- backtest ---------------------------------------------------------------------------
 
 def _svd_model(spark: SparkSession, t: Tables, settings: RunSettings, pair_firsts: DataFrame,

@@ -1,8 +1,8 @@
-"""Writing tables: append-only tables, snapshots, run results, CSV and JSON.
+"""Writing tables: append-only tables, run results, CSV and JSON.
 
-Parquet folders cannot be updated in place, so a change to a dimension table
-publishes a new snapshot folder; append-only tables (recommendations, A/B
-assignments, landed logs) grow by partitioned appends. Every path is derived
+Append-only tables (recommendations, A/B assignments, landed logs) grow by
+partitioned appends; changed tables are published as versions (see
+:mod:`eventlens.sources.versions`). Every path is derived
 from the warehouse folder of the session, never from the input data.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,18 +60,6 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     w.parquet(path)
 
 
-def new_snapshot_path(spark: SparkSession, name: str, stamp: datetime | None = None) -> str:
-    stamp = stamp or datetime.now(timezone.utc)
-    return f"{table_dir(spark, name)}/snapshot={stamp.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-
-
-def write_snapshot(spark: SparkSession, df: DataFrame, name: str) -> str:
-    """Publish a complete new version of a table; returns its folder."""
-    path = new_snapshot_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def materialise(spark: SparkSession, df: DataFrame, job: str, part: str = "result") -> DataFrame:
     """Write a job's result once to its run folder and return it read back.
 

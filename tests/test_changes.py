@@ -48,9 +48,12 @@ def test_latest_owned_valid_edit_wins(spark):
 
 def test_page_ingest_rerun_gives_the_same_catalog(spark, sf001):
     first = jobs.ingest_event_pages(spark, sf001)
+    current = jobs.current_tables(spark, sf001).catalog
+    before = current.count()
     second = jobs.ingest_event_pages(spark, sf001)
     assert first.count() == second.count() > 0
-    assert first.exceptAll(second).count() == 0
+    assert first.drop("id").exceptAll(second.drop("id")).count() == 0
+    assert jobs.current_tables(spark, sf001).catalog.count() == before
     assert first.select("id").distinct().count() == first.count()
 
 
@@ -62,7 +65,8 @@ def test_upsert_without_lookback_updates_every_known_key(spark, sf001):
     records = ingest.type_event_records(ingest.extract_event_fields(t.event_pages), t.event_pages)
     known = {r.source_id for r in t.catalog.select("source_id").distinct().collect()}
     winners = {r.source_id for r in ingest.page_winners(records).collect()}
-    merged = ingest.upsert_scraped_events(t.catalog, records, datetime(2026, 3, 1), lookback_hours=None)
+    merged = ingest.upsert_scraped_events(t.catalog, records, datetime(2026, 3, 1), 10 ** 6, 0,
+                                          lookback_hours=None)
     acts = {(r.source_id, r.action) for r in merged.filter("action != 'kept'").select("source_id", "action")
             .distinct().collect()}
     assert {k for k, a in acts if a == "inserted"} == winners - known
@@ -84,9 +88,9 @@ def test_upsert_updates_recent_keys_and_reinserts_old_ones(spark):
         [record(10, "a", "A2"), record(11, "b", "B2"), record(12, "c", "C1")],
         "page_id long, source_id string, url string, fetched_at timestamp_ntz, " +
         ", ".join(f"{n} {t.simpleString()}" for n, t in schemas.CATALOG_CONTENT_FIELDS) + ", reject_reason string")
-    merged = {(r.source_id, r.action, r.title) for r in ingest.upsert_scraped_events(cat, records, as_of).collect()}
+    merged = {(r.source_id, r.action, r.title) for r in ingest.upsert_scraped_events(cat, records, as_of, 100, 10).collect()}
     assert merged == {("a", "updated", "A2"), ("b", "kept", "t2"), ("b", "inserted", "B2"), ("c", "inserted", "C1")}
-    counts = ingest.ingest_counts(ingest.upsert_scraped_events(cat, records, as_of), records).first()
+    counts = ingest.ingest_counts(ingest.upsert_scraped_events(cat, records, as_of, 100, 10), records).first()
     assert (counts.inserted, counts.updated_rows, counts.updated_keys, counts.rejected) == (2, 1, 1, 0)
 
 
