@@ -23,12 +23,12 @@ Plan, for a matrix A of U users and E events with nnz cells:
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -287,6 +287,17 @@ def run_recommender(spark: SparkSession, selections: DataFrame, catalog: DataFra
     with copies collapsed) do not depend on ``as_of``; a caller fitting many
     run times passes them precomputed so the log is aggregated once.
     """
+    return run_ranks(spark, selections, catalog, as_of, min_actions, recency_days, [k], threshold,
+                     pair_firsts, first_copies)[k]
+
+
+def run_ranks(spark: SparkSession, selections: DataFrame, catalog: DataFrame, as_of: datetime, min_actions: int,
+              recency_days: float, ranks: list[int], threshold: float, pair_firsts: DataFrame | None = None,
+              first_copies: DataFrame | None = None) -> dict[int, RecommenderRun]:
+    """:func:`run_recommender` for several ranks, from one factorisation at the largest.
+
+    The factors of a smaller rank are the leading ones of a larger.
+    """
     checkpoint_dir(spark)
     empty = spark.createDataFrame([], "user_id string, event_id long, score double")
     if pair_firsts is None:
@@ -296,22 +307,25 @@ def run_recommender(spark: SparkSession, selections: DataFrame, catalog: DataFra
     canonical = activity.canonical_from(pair_firsts, as_of, min_actions, recency_days)
     cells = interaction_cells(canonical).checkpoint(eager=True)
     n_users, n_events = matrix_shape(cells)
-    if n_users < 2 or n_events < 2:
-        return RecommenderRun(cells, None, None, None, empty)
-    model = fit_svd(spark, cells, k, (n_users, n_events))
-    if model is None:
-        return RecommenderRun(cells, None, None, None, empty)
-    users = user_factors(cells, model).checkpoint(eager=True)
-    lo, hi = score_extremes(spark, users, model)
-    if not (hi - lo >= MIN_SCORE_RANGE):
-        return RecommenderRun(cells, model, lo, hi, empty)
+    whole = fit_svd(spark, cells, max(ranks), (n_users, n_events)) if n_users >= 2 and n_events >= 2 else None
+    if whole is None:
+        return dict.fromkeys(ranks, RecommenderRun(cells, None, None, None, empty))
+    users = user_factors(cells, whole).checkpoint(eager=True)
     upcoming = first_copies.filter(F.col("start_time") > ts_lit(as_of)).select(F.col("id").alias("event_id"))
     # Candidate ids: upcoming events present in the matrix (bounded by its width).
     cand = (cells.select("event_id").distinct().join(upcoming, "event_id", "left_semi")
             .toPandas()["event_id"].to_numpy())
-    picked = scored_pairs_above(spark, users, model, cand, lo, hi, threshold)
-    recs = picked.join(cells, ["user_id", "event_id"], "left_anti")
-    return RecommenderRun(cells, model, lo, hi, recs)
+    runs = {}
+    for k in ranks:
+        rank = effective_rank(k, n_users, n_events)
+        model = replace(whole, k=rank, sigma=whole.sigma[:rank], factor_matrix=whole.factor_matrix[:, :rank])
+        lo, hi = score_extremes(spark, users, model)
+        recs = empty
+        if hi - lo >= MIN_SCORE_RANGE:
+            picked = scored_pairs_above(spark, users, model, cand, lo, hi, threshold)
+            recs = picked.join(cells, ["user_id", "event_id"], "left_anti")
+        runs[k] = RecommenderRun(cells, model, lo, hi, recs)
+    return runs
 
 
 def recommendation_counts(recs: DataFrame) -> DataFrame:
@@ -346,3 +360,51 @@ def ab_rows(split: DataFrame, stamp: datetime, model_version: str) -> DataFrame:
     """Stored form of an A/B split."""
     return split.select("user_id", "test_flag", ts_lit(stamp).alias("date_added"),
                         F.lit(model_version).alias("model_version"))
+
+
+# Topic lists of an event; their pieces are its tags.
+TAG_COLUMNS = ["policy_topics", "academic_areas", "geographic_regions", "degrees_programs", "centers_initiatives"]
+
+
+def event_tags(catalog: DataFrame) -> DataFrame:
+    """(event_id, tag): the distinct topics of each event, without case and outer white space."""
+    lists = F.concat_ws(",", *TAG_COLUMNS)
+    tags = F.array_distinct(F.transform(F.split(lists, "[,;]"), lambda x: F.lower(F.regexp_replace(x, r"^\s+|\s+$", ""))))
+    return catalog.select(F.col("id").alias("event_id"), F.explode(tags).alias("tag")).filter("tag <> ''")
+
+
+def recommend_unadded_events(first_adds: DataFrame, catalog: DataFrame, as_of: datetime, n: int) -> DataFrame:
+    """Up to ``n`` upcoming events nobody has added, for each user, by the topics of the events they added.
+
+    A candidate scores one for each of its tags on each of the user's events.
+    Candidates with the same tags score alike for everybody, so only the ``n``
+    earliest of them can be chosen: users meet sets of tags, not events, and
+    only through the tags they share. Counts per user and tag come first, so a
+    very common tag joins one row a user and set.
+    """
+    tags = event_tags(catalog)
+    likes = (first_adds.select("user_id", "event_id").join(tags, "event_id")
+             .groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("events")))
+    fresh = catalog_ops.upcoming_events(catalog, as_of).withColumnRenamed("id", "event_id").join(
+        first_adds.select("event_id").distinct(), "event_id", "left_anti")
+    first = F.array_sort(F.collect_list(F.struct("start_time", "event_id")))
+    earliest = Window.partitionBy("tags").orderBy("start_time", "event_id")
+    sets = (fresh.join(tags.groupBy("event_id").agg(F.array_sort(F.collect_list("tag")).alias("tags")), "event_id")
+            .withColumn("_place", F.row_number().over(earliest)).filter(F.col("_place") <= n)
+            .groupBy("tags").agg(first.alias("events")))
+    scores = (sets.select("tags", F.explode("tags").alias("tag")).join(likes, "tag")
+              .groupBy("user_id", "tags").agg(F.sum("events").alias("score")))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "start_time", "event_id")
+    return (scores.join(sets, "tags").select("user_id", "score", F.inline("events"))
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
+            .select("user_id", "rank", "event_id", "score"))
+
+
+def popular_picks(pair_firsts: DataFrame, first_copies: DataFrame, users: DataFrame, as_of: datetime, n: int) -> DataFrame:
+    """The ``n`` upcoming events with the most first adds for every user, without those they added."""
+    added = activity.added_by(pair_firsts, as_of).select("user_id", "event_id")
+    upcoming = first_copies.filter(F.col("start_time") > ts_lit(as_of)).select(F.col("id").alias("event_id"))
+    top = (added.join(upcoming, "event_id", "left_semi").groupBy("event_id").agg(F.count(F.lit(1)).alias("adds"))
+           .orderBy(F.desc("adds"), "event_id").limit(n).agg(F.collect_list("event_id").alias("ids")))
+    pairs = users.crossJoin(F.broadcast(top)).select("user_id", F.explode("ids").alias("event_id"))  # one row of n ids
+    return pairs.join(added, ["user_id", "event_id"], "left_anti")

@@ -9,6 +9,7 @@ read back, so that the result is not computed twice.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from eventlens.session import checkpoint_dir, ensure_session_defaults, run_folde
 from eventlens.sources.sinks import (add_run, append_table, materialise, read_if_stored, stored_dir, table_dir,
                                      write_csv, write_json_report)
 from eventlens.sources.tables import Tables, table_path, table_profile, validate_schema
-from eventlens.sources.versions import CurrentTables, change_tables, reserve_event_ids
+from eventlens.sources.versions import CurrentTables, change_tables, compute_once, reserve_event_ids
 from eventlens.streaming import logs
 
 
@@ -253,24 +254,76 @@ def generate_recommendations(spark: SparkSession, tables_dir: str, settings: Run
     if run.model is not None:
         stamp = floor_second(settings.as_of)
         version = settings.new_model_version
-        _store_recommendations(t, recommend.recommendation_rows(recs, stamp, version), stamp, version)
+        _store_recommendations(t, recommend.recommendation_rows(recs, stamp, version), settings)
         split = recommend.assign_ab(run.cells.select("user_id").distinct(), t.accounts, settings.ab_seed, version)
-        _store_ab(t, recommend.ab_rows(split, stamp, version), version)
+        _store_ab(t, recommend.ab_rows(split, stamp, version), settings, _run_id(settings))
     return recs
 
 
-def _store_recommendations(t: Tables, rows: DataFrame, stamp: datetime, version: str) -> None:
+def weekly_recommendation_cycle(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The weekly run from the model to the mail: pairs and arms are stored, and the mailing is built from them.
+
+    Each step stores its result once under the run's id. A run that stopped
+    anywhere is simply repeated: it goes on with what it had stored, and
+    neither stores nor mails anything twice. Rows are the subscribed modelled
+    users; those of the treated arm get a message in the outbox.
+    """
+    t = Tables(spark, tables_dir)
+    run_id, stamp, version = _run_id(settings), floor_second(settings.as_of), settings.new_model_version
+    once = lambda step, compute: compute_once(spark, tables_dir, f"{step} of {run_id}", compute)
+
+    def pick() -> DataFrame:
+        run = _recommender(spark, tables_dir, settings)
+        users = run.cells.select("user_id").distinct() if run.model else run.cells.select("user_id").limit(0)
+        pairs = run.recommendations.groupBy("user_id").agg(F.collect_list("event_id").alias("events"))
+        return users.join(pairs, "user_id", "left")
+    picked = once("picks", pick)
+    pairs = picked.select("user_id", F.explode("events").alias("event_id"))
+    arms = once("arms", lambda: recommend.assign_ab(picked.select("user_id"), t.accounts, settings.ab_seed, version))
+    if not picked.isEmpty():
+        _store_recommendations(t, recommend.recommendation_rows(pairs, stamp, version), settings)
+        _store_ab(t, recommend.ab_rows(arms, stamp, version), settings, run_id)
+
+    of_run = lambda name, given: _stored(spark, tables_dir, name, given).filter(
+        (F.col("run_id") == run_id) & (F.col("model_version") == version))
+    stored_pairs, stored_arms = of_run("recommendations", t.recommendations), of_run("ab_assignments", t.ab_assignments)
+    popular = digest.popular_id_list(
+        activity.popular_events(t.selections, t.catalog, settings.as_of, settings.n_popular))
+    subscribed = (stored_arms.join(t.accounts.filter("recommendation_subscribed").withColumnRenamed("id", "user_id"), "user_id")
+                  .select("user_id", "email", "test_flag"))
+    todays = digest.todays_recommendations(stored_pairs, t.catalog, settings.as_of, version, settings.max_recs)
+    blend = digest.blend_popular(subscribed, todays, popular)
+    mailing = once("mailing", lambda: digest.weekly_mailing(blend, subscribed))
+    once("outbox", lambda: digest.recommendation_outbox(
+        blend, mailing.filter("test_flag").select("user_id", "email"), catalog.digest_items(t.catalog), settings.as_of,
+        settings.brand, settings.base_url, bool(popular)))
+    return mailing
+
+
+def _stored(spark: SparkSession, tables_dir: str, name: str, given: DataFrame) -> DataFrame:
+    """A stored table with the id of each row's run; empty where no run stored any."""
+    schema = StructType([*given.schema.fields, StructField("run_id", StringType())])
+    stored = read_if_stored(spark, stored_dir(spark, tables_dir, name), schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
+def _run_id(settings: RunSettings) -> str:
+    """A recommender run is known by its version and time; repeating it stores nothing twice."""
+    return f"{settings.new_model_version} {floor_second(settings.as_of)}"
+
+
+def _store_recommendations(t: Tables, rows: DataFrame, settings: RunSettings) -> None:
     """Add a run's pairs to the stored recommendations, which begin with those of the data folder."""
     dated = lambda df: df.withColumn("run_date", F.to_date("date_added"))
+    where = (F.col("model_version") == settings.new_model_version) & (F.col("run_date") == date_lit(settings.as_of))
     add_run(dated(rows), stored_dir(t.spark, t.base_dir, "recommendations"), dated(t.recommendations),
-            ["model_version", "run_date"],
-            (F.col("model_version") == version) & (F.col("run_date") == date_lit(stamp)))
+            ["model_version", "run_date"], _run_id(settings), where)
 
 
-def _store_ab(t: Tables, rows: DataFrame, version: str) -> None:
+def _store_ab(t: Tables, rows: DataFrame, settings: RunSettings, run_id: str) -> None:
     """Add a version's arms to the stored assignments, which begin with those of the data folder."""
-    add_run(rows, stored_dir(t.spark, t.base_dir, "ab_assignments"), t.ab_assignments, ["model_version"],
-            F.col("model_version") == version)
+    add_run(rows, stored_dir(t.spark, t.base_dir, "ab_assignments"), t.ab_assignments, ["model_version"], run_id,
+            F.col("model_version") == settings.new_model_version)
 
 
 def stored_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,6 +340,13 @@ def stored_ab_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return given if stored is None else stored
 
 
+def recommend_unadded_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Upcoming events nobody has added yet, for each user, by the topics of the events they added."""
+    t = Tables(spark, tables_dir)
+    return recommend.recommend_unadded_events(activity.first_adds(t.selections, settings.as_of), t.catalog,
+                                              settings.as_of, settings.max_recs)
+
+
 def recommendation_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Users and pairs of a recommender run (both 0 when it is skipped)."""
     return recommend.recommendation_counts(_recommender(spark, tables_dir, settings).recommendations)
@@ -299,7 +359,7 @@ def write_recommendation_run(spark: SparkSession, tables_dir: str, settings: Run
     rows = materialise(spark, recommend.recommendation_rows(
         run.recommendations, stamp, settings.new_model_version), "write_recommendation_run")
     if run.model is not None:
-        _store_recommendations(Tables(spark, tables_dir), rows, stamp, settings.new_model_version)
+        _store_recommendations(Tables(spark, tables_dir), rows, settings)
     return rows
 
 
@@ -311,11 +371,11 @@ def assign_ab(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFA
 
 
 def write_ab_assignments(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """Append the version's split to the A/B table; returns the appended rows."""
+    """Append the version's split to the A/B table, once more on every call; returns the appended rows."""
     split = assign_ab(spark, tables_dir, settings)
     rows = materialise(spark, recommend.ab_rows(split, floor_second(settings.as_of), settings.new_model_version),
                        "write_ab_assignments")
-    _store_ab(Tables(spark, tables_dir), rows, settings.new_model_version)
+    _store_ab(Tables(spark, tables_dir), rows, settings, uuid.uuid4().hex)
     return rows
 
 
@@ -410,7 +470,8 @@ def production_report(spark: SparkSession, tables_dir: str, settings: RunSetting
         experiment.recs_selected_pct(experiment.model_recommendations(t.recommendations, version), adds),
         version, settings.report_max_date)
     # Each run writes its own copy, so a rerun never meets (or removes) an earlier report.
-    path = f"{run_folder(spark, 'reports/production')}/{experiment.report_name(version, settings.report_max_date)}"
+    name = experiment.report_name(version, settings.report_max_date)
+    path = f"{run_folder(spark, 'reports/production')}/{name}.json"
     write_json_report(report, path)
     return spark.read.schema(report.schema).json(path)
 
@@ -774,29 +835,53 @@ def change_notices(spark: SparkSession, tables_dir: str, settings: RunSettings =
 
 # ---- backtest ---------------------------------------------------------------------------
 
-def _svd_model(spark: SparkSession, t: Tables, settings: RunSettings, pair_firsts: DataFrame,
-               first_copies: DataFrame):
-    """The production recommender as a backtest model: picks and modelled users at a cutoff."""
-    m = settings.model
+def _pair_first_adds(spark: SparkSession, tables_dir: str, inputs: str) -> DataFrame:
+    """First adds of every pair, stored once per state of the log."""
+    return compute_once(spark, tables_dir, f"first adds of {inputs}",
+                        lambda: activity.pair_first_adds(Tables(spark, tables_dir).selections))
 
-    def model(cutoff):
-        run = recommend.run_recommender(spark, t.selections, t.catalog, cutoff, m.min_actions, m.recency_days,
-                                        m.k, m.threshold, pair_firsts=pair_firsts, first_copies=first_copies)
-        return run.recommendations, run.cells.select("user_id").distinct()
-    return model
 
+def _backtest_fits(spark: SparkSession, tables_dir: str, settings: RunSettings) -> tuple[DataFrame, DataFrame]:
+    """Scored pairs (cutoff, k, user_id, event_id, score) and modelled users (cutoff, user_id) of every cutoff.
 
-def _backtest(spark: SparkSession, t: Tables, settings: RunSettings, job: str):
-    """Fit every cutoff; the log's per-pair first adds and the collapsed catalog are
-    computed once and stored in the run folder, since no cutoff changes them."""
+    One factorisation a cutoff serves all compared ranks, and pairs above the
+    lowest threshold all thresholds. They are stored by their parameters and
+    the state of the raw tables, so that all backtest jobs share them.
+    """
+    m = settings.model
+    ranks = sorted({m.k, *settings.compared_ranks})
+    least = min(m.threshold, *settings.compared_thresholds)
     cutoffs = backtest.weekly_cutoffs(settings.backtest_start, settings.backtest_end)
-    pair_firsts = materialise(spark, activity.pair_first_adds(t.selections), job, "pair_first_adds")
-    first_copies = materialise(spark, catalog.dedupe_catalog_copies(t.catalog).select("id", "start_time"),
-                               job, "first_copies")
-    run = backtest.run_backtest(_svd_model(spark, t, settings, pair_firsts, first_copies), cutoffs)
-    stored = backtest.BacktestRun(materialise(spark, run.recommendations, job, "recommendations"),
-                                  materialise(spark, run.users, job, "users"))
-    return stored, cutoffs, pair_firsts
+    inputs = CurrentTables(spark, tables_dir).input_state("selections", "catalog_events")
+    key = f"{ranks} {least} {m.min_actions} {m.recency_days} {settings.backtest_start} {settings.backtest_end} of {inputs}"
+
+    def fit() -> DataFrame:
+        t = Tables(spark, tables_dir)
+        pair_firsts = _pair_first_adds(spark, tables_dir, inputs)
+        first_copies = materialise(spark, catalog.dedupe_catalog_copies(t.catalog).select("id", "start_time"),
+                                   "backtest", "first_copies")
+
+        def model(cutoff):
+            runs = recommend.run_ranks(spark, t.selections, t.catalog, cutoff, m.min_actions, m.recency_days, ranks,
+                                       least, pair_firsts=pair_firsts, first_copies=first_copies)
+            parts = [run.recommendations.withColumn("k", F.lit(k)) for k, run in runs.items()]
+            scored = parts[0]
+            for part in parts[1:]:
+                scored = scored.unionByName(part)
+            return scored, runs[m.k].cells.select("user_id").distinct()
+        run = backtest.run_backtest(model, cutoffs)
+        return run.recommendations.unionByName(run.users, allowMissingColumns=True)
+    fits = compute_once(spark, tables_dir, f"backtest fits {key}", fit)
+    return fits.filter("event_id is not null"), fits.filter("event_id is null").select("cutoff", "user_id")
+
+
+def _backtest(spark: SparkSession, tables_dir: str, settings: RunSettings) -> tuple[backtest.BacktestRun, DataFrame]:
+    """The recommender's picks at every cutoff, and the first adds to compare them with."""
+    scored, users = _backtest_fits(spark, tables_dir, settings)
+    m = settings.model
+    picks = scored.filter((F.col("k") == m.k) & (F.col("score") > m.threshold)).select("cutoff", "user_id", "event_id")
+    inputs = CurrentTables(spark, tables_dir).input_state("selections", "catalog_events")
+    return backtest.BacktestRun(picks, users), _pair_first_adds(spark, tables_dir, inputs)
 
 
 def backtest_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
@@ -807,55 +892,65 @@ def backtest_recommendations(spark: SparkSession, tables_dir: str, settings: Run
 def backtest_report(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """The weekly backtest's summary document (settings, totals, per-cutoff counts) as one nested row.
 
-    It is written as one JSON document in a folder named by version and run
-    stamp, with the per-user outcomes beside it, and read back.
+    It is written as one JSON file named by version and run stamp, with the
+    per-user outcomes beside it, and read back.
     """
-    t = Tables(spark, tables_dir)
-    run, cutoffs, pair_firsts = _backtest(spark, t, settings, "backtest_recommendations")
+    run, pair_firsts = _backtest(spark, tables_dir, settings)
+    cutoffs = backtest.weekly_cutoffs(settings.backtest_start, settings.backtest_end)
     summary = backtest.cutoff_summary(run, cutoffs, spark)
-    outcomes = backtest.classify_outcomes(backtest.actual_add_sets(run, pair_firsts, settings.backtest_end),
-                                          backtest.union_recommendations(run))
-    outcomes = materialise(spark, outcomes, "backtest_recommendations", "outcomes")
-    totals = backtest.backtest_totals(outcomes)
+    outcomes = materialise(spark, _outcomes(run, pair_firsts, settings), "backtest_report", "outcomes")
     m = settings.model
     report = backtest.backtest_report(
-        totals, summary, settings.new_model_version,
+        backtest.backtest_totals(outcomes), summary, settings.new_model_version,
         {"min_user_actions": m.min_actions, "max_recent_action_days": int(m.recency_days), "vector_size": m.k,
          "threshold": m.threshold},
         settings.backtest_start, settings.backtest_end)
-    folder = f"{run_folder(spark, 'reports/backtest')}/{backtest.report_name(settings.new_model_version, settings.as_of)}"
-    write_json_report(report, f"{folder}/summary")
+    folder = run_folder(spark, "reports/backtest")
+    path = f"{folder}/{backtest.report_name(settings.new_model_version, settings.as_of)}.json"
+    write_json_report(report, path)
     outcomes.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{folder}/users")
-    return spark.read.schema(report.schema).json(f"{folder}/summary")
+    return spark.read.schema(report.schema).json(path)
+
+
+def compare_backtest_models(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The backtest's totals for each compared rank and threshold, and for recommending what is popular."""
+    scored, users = _backtest_fits(spark, tables_dir, settings)
+    _, pair_firsts = _backtest(spark, tables_dir, settings)
+    grid = spark.createDataFrame([(k, float(x), f"svd-{k}-{x}") for k in settings.compared_ranks
+                                  for x in settings.compared_thresholds], "k int, threshold double, setting string")
+    picks = scored.join(F.broadcast(grid), "k").filter("score > threshold").select("setting", "user_id", "event_id")
+    first_copies = catalog.dedupe_catalog_copies(Tables(spark, tables_dir).catalog).select("id", "start_time")
+    for cutoff in backtest.weekly_cutoffs(settings.backtest_start, settings.backtest_end):
+        modelled = users.filter(F.col("cutoff") == ts_lit(cutoff)).select("user_id")
+        picks = picks.unionByName(recommend.popular_picks(pair_firsts, first_copies, modelled, cutoff, settings.n_popular)
+                                  .withColumn("setting", F.lit("popular")))
+    names = grid.select("setting").unionByName(spark.createDataFrame([("popular",)], "setting string"))
+    return backtest.compare_settings(names, picks, users, pair_firsts, settings.backtest_end)
 
 
 def union_recommendations(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Each backtested user's recommendations across all cutoffs."""
-    run, _, _ = _backtest(spark, Tables(spark, tables_dir), settings, "union_recommendations")
-    return backtest.union_recommendations(run)
+    return backtest.union_recommendations(_backtest(spark, tables_dir, settings)[0])
 
 
 def actual_add_sets(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Each backtested user's actual adds up to the end date."""
-    t = Tables(spark, tables_dir)
-    run, _, pair_firsts = _backtest(spark, t, settings, "actual_add_sets")
-    return backtest.actual_add_sets(run, pair_firsts, settings.backtest_end)
+    return backtest.actual_add_sets(*_backtest(spark, tables_dir, settings), settings.backtest_end)
 
 
-def _outcomes(spark: SparkSession, t: Tables, settings: RunSettings, job: str) -> DataFrame:
-    run, _, pair_firsts = _backtest(spark, t, settings, job)
+def _outcomes(run: backtest.BacktestRun, pair_firsts: DataFrame, settings: RunSettings) -> DataFrame:
     return backtest.classify_outcomes(backtest.actual_add_sets(run, pair_firsts, settings.backtest_end),
                                       backtest.union_recommendations(run))
 
 
 def classify_outcomes(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Correct, missed and unchosen events of each backtested user."""
-    return _outcomes(spark, Tables(spark, tables_dir), settings, "classify_outcomes")
+    return _outcomes(*_backtest(spark, tables_dir, settings), settings)
 
 
 def backtest_totals(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Backtest outcomes totalled and expressed as percentages of recommendations."""
-    return backtest.backtest_totals(_outcomes(spark, Tables(spark, tables_dir), settings, "backtest_totals"))
+    return backtest.backtest_totals(_outcomes(*_backtest(spark, tables_dir, settings), settings))
 
 
 # ---- streams ----------------------------------------------------------------------------

@@ -36,6 +36,8 @@ class RunSettings:
     recommendation_date: date = date(2025, 11, 23)
     backtest_start: date = date(2026, 1, 4)
     backtest_end: date = date(2026, 2, 1)
+    compared_ranks: tuple[int, ...] = (2, 5, 10)               # settings a backtest compares
+    compared_thresholds: tuple[float, ...] = (0.2, 0.3, 0.4)
     search_day: date = date(2026, 2, 28)
     brand: str = "Campus Events"
     base_url: str = "https://events.example.edu"

@@ -13,6 +13,7 @@ import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.session import run_folder, warehouse_dir
@@ -39,17 +40,20 @@ def read_if_stored(spark: SparkSession, path: str, schema: StructType | None = N
         raise
 
 
-def add_run(rows: DataFrame, path: str, earlier: DataFrame, partition_by: list[str], same_run: Column) -> None:
+def add_run(rows: DataFrame, path: str, earlier: DataFrame, partition_by: list[str], run_id: str, where: Column) -> None:
     """Add a run's rows to a stored table that begins with the ``earlier`` rows.
 
-    Rows that are stored already are left out, so a repeated run adds nothing
-    twice; ``same_run`` selects the partitions to compare with.
+    Every row keeps the id of its run. Rows that this run stored already are
+    left out, so a stopped run can be repeated; another run's rows are always
+    added. ``where`` selects the partitions that the run writes to.
     """
+    rows = rows.withColumn("run_id", F.lit(run_id))
+    earlier = earlier.withColumn("run_id", F.lit(None).cast("string"))
     stored = read_if_stored(rows.sparkSession, path, earlier.schema)
     if stored is None:
-        fresh = earlier.unionByName(rows.join(earlier.filter(same_run), rows.columns, "left_anti"))
+        fresh = earlier.unionByName(rows)
     else:
-        fresh = rows.join(stored.filter(same_run), rows.columns, "left_anti")
+        fresh = rows.join(stored.filter(where & (F.col("run_id") == run_id)), rows.columns, "left_anti")
     append_table(fresh.hint("rebalance", *partition_by), path, partition_by)
 
 
@@ -92,6 +96,15 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
             .option("multiLine", "true").csv(path))
 
 
-def write_json_report(df: DataFrame, path: str) -> None:
-    """One nested JSON document (a one-row DataFrame) with NULL fields kept."""
-    df.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file of its own, on any file system that Spark writes to; an existing one is not replaced."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def write_json_report(report: DataFrame, path: str) -> None:
+    """A one-row DataFrame as one nested JSON file with NULL fields kept."""
+    document = report.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0]
+    write_text(report.sparkSession, path, document + "\n")

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import schemas
-from eventlens.sources.sinks import stored_dir
-from eventlens.sources.tables import Tables
+from eventlens.sources.sinks import stored_dir, write_text
+from eventlens.sources.tables import Tables, table_path
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class VersionFiles:
     """The numbered version files of one folder, on any file system that Spark writes to."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.jvm, self.folder, self.gateway = spark._jvm, folder, spark.sparkContext._gateway
+        self.spark, self.jvm, self.folder = spark, spark._jvm, folder
         self.conf = spark._jsc.hadoopConfiguration()
         self.fs = self._path("").getFileSystem(self.conf)
 
@@ -60,11 +60,9 @@ class VersionFiles:
     def publish(self, version: Version) -> bool:
         """Store a version unless one of its number exists; says whether it was stored."""
         held = self._path(f"{uuid.uuid4().hex}.unpublished")
-        stream = self.fs.create(held, False)
-        stream.write(bytearray(json.dumps(asdict(version)).encode()))
-        stream.close()
+        write_text(self.spark, held.toString(), json.dumps(asdict(version)))
         files = self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.fs.getUri(), self.conf)
-        no_overwriting = self.gateway.new_array(self.jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        no_overwriting = self.spark.sparkContext._gateway.new_array(self.jvm.org.apache.hadoop.fs.Options.Rename, 0)
         try:
             files.rename(self.fs.makeQualified(held), self.fs.makeQualified(self._path(f"{version.number:010}.json")),
                          no_overwriting)
@@ -100,7 +98,13 @@ class CurrentTables(Tables):
 
     def untouched(self) -> bool:
         """Whether these are still the raw tables and no request was applied to them."""
-        return not (self.version.tables or self.version.removed or self.version.done)
+        return not (schemas.TABLES.keys() & self.version.tables or self.version.removed or self.version.done)
+
+    def input_state(self, *names: str) -> str:
+        """Number of files and bytes of raw tables; it changes when they grow."""
+        path = lambda n: self.files.jvm.org.apache.hadoop.fs.Path(table_path(self.base_dir, n))
+        sums = [path(n).getFileSystem(self.files.conf).getContentSummary(path(n)) for n in names]
+        return " ".join(f"{s.getFileCount()}:{s.getLength()}" for s in sums)
 
     def unseen(self, requests: DataFrame, kind: str, order_col: str = "seq") -> DataFrame:
         """Requests that the tables do not hold yet, by their order; publishing marks them as done."""
@@ -134,6 +138,21 @@ def change_tables(spark: SparkSession, base_dir: str, change: Callable[[CurrentT
         pass
 
 
+def compute_once(spark: SparkSession, base_dir: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A result that is stored under its name the first time, and read from there ever after.
+
+    A run that stopped half-way goes on with what it had stored, and jobs that
+    need the same costly result share it.
+    """
+    path = None
+    while True:
+        now = CurrentTables(spark, base_dir)
+        if name in now.version.tables:
+            return spark.read.parquet(now.version.tables[name])
+        path = path or now.write("results", compute())
+        now.publish({name: path})
+
+
 def reserve_event_ids(spark: SparkSession, base_dir: str, n: int) -> int:
     """The first of ``n`` event ids that belong to the caller alone.
 

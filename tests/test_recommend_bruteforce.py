@@ -105,13 +105,11 @@ def test_singular_values_and_extremes_match_numpy(spark, sf001):
 def test_generate_recommendations_stores_run_and_split(spark, sf001):
     from pyspark.sql import functions as F
 
-    from eventlens.sources.sinks import table_dir
-
     got = {(r.user_id, r.event_id) for r in jobs.generate_recommendations(spark, sf001).collect()}
-    stored = spark.read.parquet(table_dir(spark, "recommendations")).filter(F.col("model_version") == "3.0.0")
+    stored = jobs.stored_recommendations(spark, sf001).filter(F.col("model_version") == "3.0.0")
     rows = stored.select("user_id", "event_id", "date_added").collect()
     assert {(r.user_id, r.event_id) for r in rows} >= got
     assert {r.date_added for r in rows} == {DEFAULT.as_of}
-    split = spark.read.parquet(table_dir(spark, "ab_assignments")).filter(F.col("model_version") == "3.0.0")
+    split = jobs.stored_ab_assignments(spark, sf001).filter(F.col("model_version") == "3.0.0")
     assert split.select("user_id").distinct().count() == split.filter(F.col("date_added") == DEFAULT.as_of) \
         .select("user_id").distinct().count() > 0

@@ -16,7 +16,7 @@ def _documents(spark, pattern):
 
 def test_production_report_document(spark, sf001):
     row = jobs.production_report(spark, sf001).first()
-    docs = [d for d in _documents(spark, "runs/reports/production/*/1.1.0-20260201/part-*.json")]
+    docs = [d for d in _documents(spark, "runs/reports/production/*/1.1.0-20260201.json")]
     assert docs and all(d["report_name"] == "1.1.0-20260201" for d in docs)
     doc = docs[-1]
     assert set(doc) == {"report_name", "model_version", "metrics", "selection_sources", "recs_subscribed_pct",
@@ -29,7 +29,7 @@ def test_production_report_document(spark, sf001):
 
 def test_backtest_report_document(spark, sf001):
     summary = {r.cutoff: (r.n_users, r.n_pairs) for r in jobs.backtest_recommendations(spark, sf001).collect()}
-    docs = _documents(spark, "runs/reports/backtest/*/*/summary/part-*.json")
+    docs = _documents(spark, "runs/reports/backtest/*/*.json")
     assert docs
     doc = docs[-1]
     assert [(c["n_users"], c["n_pairs"]) for c in doc["cutoffs"]] == [summary[k] for k in sorted(summary)]
@@ -38,5 +38,5 @@ def test_backtest_report_document(spark, sf001):
     assert doc["missed"] == {"count": totals.missed, "pct": totals.pct_missed}
     assert doc["settings"] == {"start_date": "2026-01-04", "end_date": "2026-02-01", "min_user_actions": 5,
                                "max_recent_action_days": 5, "vector_size": 5, "threshold": 0.3}
-    users = _documents(spark, "runs/reports/backtest/*/*/users/part-*.json")
+    users = _documents(spark, "runs/reports/backtest/*/users/part-*.json")
     assert len(users) >= totals.users

@@ -1,7 +1,9 @@
-"""Tables that grow over runs keep their earlier rows, and a repeated run adds nothing twice."""
+"""Tables that grow over runs keep their earlier rows; a repeated recommender run adds no pair twice."""
 
 from datetime import datetime
 
+import pytest
+
 from eventlens import schemas
 from eventlens.plans import jobs
 
@@ -26,7 +28,42 @@ def test_recommender_runs_are_added_to_the_earlier_ones(spark, sf001, scratch_di
     assert stored.count() == before.count() + new.count()
     assert before.unionByName(new).exceptAll(stored.select(*before.columns)).isEmpty()
     stored = jobs.stored_ab_assignments(spark, folder)
-    assert stored.count() == arms_before.count() + arms.count()
+    assert stored.count() == arms_before.count() + 2 * arms.count()  # arms are drawn anew on each call
+
+
+def test_weekly_cycle_stopped_anywhere_stores_and_mails_once(spark, sf001, scratch_dir, monkeypatch):
+    folder = _data_folder(spark, sf001, scratch_dir)
+    once, left = jobs.compute_once, [0]
+
+    def stopping(*args):
+        if left[0] == 0:
+            raise KeyboardInterrupt
+        left[0] -= 1
+        return once(*args)
+    monkeypatch.setattr(jobs, "compute_once", stopping)
+    for steps in range(4):
+        left[0] = steps
+        with pytest.raises(KeyboardInterrupt):
+            jobs.weekly_recommendation_cycle(spark, folder)
+    monkeypatch.setattr(jobs, "compute_once", once)
+    rows = jobs.weekly_recommendation_cycle(spark, folder).collect()
+    assert rows == jobs.weekly_recommendation_cycle(spark, folder).collect()
+
+    assert len({r.user_id for r in rows}) == len(rows) > 1
+    assert sum(r.test_flag for r in rows) == len(rows) // 2
+    pairs = jobs.stored_recommendations(spark, folder).filter("model_version = '3.0.0'").select("user_id", "event_id").collect()
+    assert len(pairs) == len(set(pairs)) == jobs.select_recommendations(spark, folder).count()
+    arms = jobs.stored_ab_assignments(spark, folder).filter("model_version = '3.0.0'").select("user_id").collect()
+    assert len(arms) == len(set(arms))
+    popular = [r.event_id for r in jobs.popular_events(spark, folder).orderBy("rank").collect()]
+    starts = {r.id: r.start_time for r in jobs.Tables(spark, folder).catalog.collect()}
+    for r in rows:
+        own = sorted((starts[p.event_id], p.event_id) for p in pairs if p.user_id == r.user_id)[:3]
+        assert r.recommended == [e for _, e in own]
+        assert r.popular == [e for e in popular if e not in r.recommended]
+    now = jobs.current_tables(spark, folder).version.tables
+    mailed = spark.read.parquet(next(path for name, path in now.items() if name.startswith("outbox of ")))
+    assert sorted(r.user_id for r in mailed.collect()) == sorted(r.user_id for r in rows if r.test_flag)
 
 
 def test_stream_jobs_go_on_where_they_ended(spark, scratch_dir):
