@@ -22,10 +22,8 @@ from eventlens.sources.sinks import materialise
 # begins and ends with equal words and has four equal words in five.
 SEEDS = ((0, 1, 4, 5, 6, 8), (0, 1, 2, 3, 4, 6), (0, 1, 3, 7, 8, 9), (0, 2, 5, 7, 8, 9), (0, 1, 2, 4, 7, 8),
          (0, 2, 3, 4, 6, 8))
-# Items of fewer than ten words must be copied word for word; those of fewer than five are common phrases. The seeds
-# above fit no window into five or six words, so such items are hashed whole, by a seed of their own.
-FUZZY, SHORTEST = 10, 5
-WHOLE = {len(SEEDS) + k: tuple(range(n)) for k, n in enumerate(range(SHORTEST, 7))}
+# The seeds fit no window into fewer than seven words, so such items are hashed whole, by a seed of their own.
+WHOLE = {len(SEEDS) + n: tuple(range(n)) for n in range(1, 7)}
 # Fewest words of a block; documents are cut into blocks at least as long as the longest item.
 BLOCK = 64
 # Bytes of words handed over together.
@@ -161,7 +159,7 @@ def best_stretch(places: np.ndarray, shortest: int, min_equal: float) -> tuple[i
     return (int(places[first[last]]), int(n_words[last]), int(n_equal[last])) if n_equal[last] else None
 
 
-def _passages(min_words: int, min_equal: float):
+def _passages(min_words: int, min_equal: float, fuzzy_from: int):
     """Rows (id, item, n_equal, doc_word, item_word, n_words) of the alignments that hold a passage."""
     names = ("id", "item", "shift", "first", "words", "item_words")
 
@@ -174,7 +172,7 @@ def _passages(min_words: int, min_equal: float):
                 begin, end = max(0, first - shift), min(len(own), first + len(words) - shift)
                 places = begin + np.flatnonzero(own[begin:end] == words[begin + shift - first:end + shift - first])
                 if stretch := best_stretch(places, min(min_words, len(own)),
-                                              min_equal if len(own) >= FUZZY else 1.0):
+                                              min_equal if len(own) >= fuzzy_from else 1.0):
                     at, n_words, n_equal = stretch
                     found.append((id_, item, n_equal, at + shift, at, n_words))
             yield pa.RecordBatch.from_arrays(
@@ -185,7 +183,7 @@ def _passages(min_words: int, min_equal: float):
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             item_col: str = "item_id", item_text_col: str = "text", min_words: int = 12,
-                            min_equal: float = 0.8) -> DataFrame:
+                            min_equal: float = 0.8, shortest_item: int = 5, fuzzy_from: int = 10) -> DataFrame:
     """Pairs of a document and a benchmark item that share a passage.
 
     A pair is reported if one alignment has any stretch of at least
@@ -198,18 +196,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     most equal words, then the first. Case and punctuation are ignored, and
     whole texts are searched.
 
-    Items of five to nine words are reported where they are copied word for
-    word. Those of fewer than five words are too short to tell from chance and
-    are never reported. Null texts and null ids match nothing; rows that repeat an
+    Items of fewer than ``fuzzy_from`` words, ten at least, are reported where
+    they are copied word for word. Items of fewer than ``shortest_item`` words
+    are left out, since a common phrase says little; with 1 all are searched.
+    Null texts and null ids match nothing; rows that repeat an
     id are searched as texts of one document or item.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where(
         "id is not null and text is not null")
+    compared = materialise(spark, items.mapInArrow(_item_words, "item long, length long, item_words binary")
+                           .where(F.col("length") >= shortest_item), "benchmark-words")
     indexed = materialise(spark, items.mapInArrow(_item_windows, "item long, seed int, item_at long, hash long"),
                           "benchmark-windows")
-    compared = materialise(spark, items.mapInArrow(_item_words, "item long, length long, item_words binary"),
-                           "benchmark-words")
     lengths = {r["length"] for r in compared.select("length").distinct().collect()}
     size = max({BLOCK} | lengths)
     whole = {k: offsets for k, offsets in WHOLE.items() if len(offsets) in lengths}
@@ -222,7 +221,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     shifts = (blocks.select("id", "block", F.inline("hits")).join(indexed, ["seed", "hash"])
               .select("id", "block", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())
     passages = (shifts.join(blocks.drop("hits"), ["id", "block"]).join(compared.drop("length"), "item")
-                .mapInArrow(_passages(min_words, min_equal), "id long, item long, n_equal long, doc_word long, "
+                .mapInArrow(_passages(min_words, min_equal, fuzzy_from), "id long, item long, n_equal long, doc_word long, "
                                                              "item_word long, n_words long"))
     best = F.min(F.struct((-F.col("n_equal")).alias("order"), "doc_word", "item_word", "n_words", "n_equal"))
     return (passages.groupBy("id", "item").agg(best.alias("passage"))

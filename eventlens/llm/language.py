@@ -24,8 +24,8 @@ PIECE = 1 << 20
 
 @cache
 def _letters() -> np.ndarray:
-    """Code point of every letter of the basic plane, 0 for all other characters; 1 for letters beyond."""
-    return np.array([c if chr(c).isalpha() else 0 for c in range(1 << 16)] + [1], np.int64)
+    """Code point of every letter of the basic plane, 0 for all other characters."""
+    return np.array([c if chr(c).isalpha() else 0 for c in range(1 << 16)] + [0], np.int64)
 
 
 def _count(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +47,8 @@ def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         piece = text[begin:begin + PIECE + 2]
         codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32)
         c = _letters()[np.minimum(codes, 1 << 16)]
+        beyond = np.flatnonzero(codes >= 1 << 16)
+        c[beyond] = [chr(x).isalpha() for x in codes[beyond]]  # all these letters count as one
         first, last = c[1:PIECE + 1], c[2:]
         pairs = (c[:-1][:PIECE] << 16 | first) + (1 << 48)
         triples = (c[:-2] << 32 | c[1:-1] << 16 | last) + (2 << 48)

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.sources.sinks import materialise
+
 
 def _scan(end_id: int, dtype: str):
     """Positions of the end id in each block, counted in ids from the begin of the file."""
@@ -57,15 +59,18 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, dtype: str = "<u4"
         F.lit(0).cast("long"), F.floor((F.col("length") - 1) / F.lit(block_bytes))))
         .alias("block")).withColumn("offset", F.col("block") * block_bytes)
         .withColumn("bytes", F.least(F.lit(block_bytes), F.col("length") - F.col("offset"))).drop("length"))
-    found = (blocks.repartition("path", "block")
-             .mapInArrow(_scan(end_id, dtype), "path string, block long, until long, ends array<long>"))
+    found = materialise(spark, blocks.repartition("path", "block").mapInArrow(
+        _scan(end_id, dtype), "path string, block long, until long, ends array<long>"), "token-counts")
 
+    # What earlier blocks hand on is worked out over one small row a block.
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     whole_file = Window.partitionBy("path")
-    ends = (found.withColumn("before", F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1)))
-            .withColumn("document", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)))
-            .withColumn("last", F.coalesce(F.max(F.array_max("ends")).over(whole_file), F.lit(-1)))
-            .withColumn("length", F.max("until").over(whole_file)))
+    last = F.array_max("ends")
+    handed_on = (found.select("path", "block", "until", F.size("ends").alias("n"), last.alias("end")).select(
+        "path", "block", F.coalesce(F.max("end").over(earlier), F.lit(-1)).alias("before"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("document"),
+        F.coalesce(F.max("end").over(whole_file), F.lit(-1)).alias("last"), F.max("until").over(whole_file).alias("length")))
+    ends = found.join(handed_on, ["path", "block"])
     # The last block also closes a document that no end id closes.
     open_end = (F.col("until") == F.col("length")) & (F.col("last") < F.col("length") - 1)
     ends = ends.withColumn("ends", F.when(open_end, F.concat("ends", F.array("length"))).otherwise(F.col("ends")))

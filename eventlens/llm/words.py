@@ -27,7 +27,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @cache
 def _word_table() -> np.ndarray:
-    return np.array([chr(c).isalnum() for c in range(1 << 16)] + [True])
+    return np.array([chr(c).isalnum() for c in range(1 << 16)] + [False])
 
 
 @cache
@@ -62,6 +62,8 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     lowered = [(t or "").lower() for t in texts]
     codes = _code_points("\n".join(lowered))
     is_word = _word_table()[np.minimum(codes, 1 << 16)]
+    beyond = np.flatnonzero(codes >= 1 << 16)
+    is_word[beyond] = [chr(c).isalnum() for c in codes[beyond]]
     inverse = pow(_BASE, -1, 1 << 64)
     hashes, begins = [], []
     for at, end in _windows(is_word):

@@ -55,10 +55,12 @@ def test_join_of_an_empty_table(spark):
 def test_language_of_whole_texts(spark):
     rows = [("the cat and the dog of the house with this thing", "en"), ("der hund und die katze in dem haus nicht", "de")]
     profiles = language.learn_profiles(spark.createDataFrame(rows * 3 + [(None, "en"), ("x", None)], "text string, lang string"))
-    texts = ["the house and this dog", "die katze und der hund", None, "123 !", "THE THING " * 200_000]
+    texts = ["the house and this dog", "die katze und der hund", None, "123 !", "THE THING " * 200_000,
+             "\U0001f600 \U0001d7ce 12", "\U00020000"]  # an emoji and a digit, then a rare letter
     docs = spark.createDataFrame([(t, "old") for t in texts], "text string, lang_pred string")
     found = language.identify_language(docs, profiles).collect()
-    assert [r.lang_pred for r in found] == ["en", "de", "und", "und", "en"]
+    assert [r.lang_pred for r in found] [:6] == ["en", "de", "und", "und", "en", "und"]
+    assert found[6].lang_pred != "und"
     assert all(0 <= r.lang_score <= 1 for r in found)
 
 
@@ -147,13 +149,16 @@ def test_a_passage_is_found_whichever_words_were_replaced(spark):
 
 
 def test_short_items_are_found_where_copied_whole(spark):
-    items = {n: [f"word{n}x{k}" for k in range(n)] for n in range(4, 10)}
+    items = {n: [f"word{n}x{k}" for k in range(n)] for n in range(1, 10)}
     texts = [(n, "Before, " + " ".join(item) + "?") for n, item in items.items()]
-    texts += [(10 * n, " ".join(item[:3] + ["other"] + item[4:])) for n, item in items.items()]
-    found = decontamination.find_benchmark_passages(
-        spark.createDataFrame(texts, "doc_id long, text string"),
-        spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string"))
-    assert {(r.doc_id, r.item_id, r.doc_word, r.n_equal) for r in found.collect()} == {(n, n, 1, n) for n in range(5, 10)}
+    texts += [(10 * n, " ".join(item[:-1] + ["other"])) for n, item in items.items()]
+    for shortest in (5, 1):
+        found = decontamination.find_benchmark_passages(
+            spark.createDataFrame(texts, "doc_id long, text string"),
+            spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string"),
+            shortest_item=shortest)
+        assert {(r.doc_id, r.item_id, r.doc_word, r.n_equal) for r in found.collect()} == {
+            (n, n, 1, n) for n in range(shortest, 10)}
 
 
 def test_language_stage_keeps_what_is_close_to_a_language(spark):
@@ -162,10 +167,10 @@ def test_language_stage_keeps_what_is_close_to_a_language(spark):
                "people from distant villages ask whether their harvest could be saved before winter comes again")
     # Made up for the test: a script that was not learned, and letters in no order.
     odd = {100: "καλημέρα σας τι κάνετε σήμερα το πρωί", 101: "zqxjkvzzqxwvkjqzxvqjkzxqvwzkqjxvzqkx", 102: "12 34 !", 103: None,
-           104: "ok", 105: "people ask about the castle and the king"}
+           104: "ok", 105: "people ask about the castle and the king", 106: "ναι", 107: "\U0001f600 12"}
     def kept(lang):
         rows = [(k, english, lang) for k in range(10)] + [(k, t, None) for k, t in odd.items()]
         docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
         return {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} - set(range(10))
     assert kept("en") == {104, 105}
-    assert kept(None) == {100, 101, 104, 105}
+    assert kept(None) == {100, 101, 104, 105, 106}
