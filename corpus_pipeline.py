@@ -17,11 +17,11 @@ from eventlens.llm.jobs import held_out
 from eventlens.sources.sinks import materialise
 
 
-# Least closeness to a language. Held-out documents lie at 0.4 to 0.9, long runs of random letters near 0.2 and
-# scripts that no profile has at 0.
+# Least closeness to a language of a long text. Held-out documents lie at 0.4 to 0.9, long runs of random letters near
+# 0.2 and scripts that no profile has at 0. A shorter text has fewer n-grams, whose ranks say less, so less is asked of
+# it: half as much at HALF_CHARS characters.
 LEAST_CLOSENESS = 0.25
-# Shorter texts have too few n-grams to be judged by their closeness.
-JUDGED_CHARS = 20
+HALF_CHARS = 4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +33,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(docs, profiles)
-    far = (F.col("lang_pred").isin(profiles.complete()) & (F.col("lang_score") < LEAST_CLOSENESS)
-           & (F.length("text") >= JUDGED_CHARS))
+    least = LEAST_CLOSENESS * F.length("text") / (F.length("text") + HALF_CHARS)
+    far = F.col("lang_pred").isin(profiles.complete()) & (F.col("lang_score") < least)
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & ~far).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, as learned from the labelled documents."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
+    """Drop documents that are more likely toxic than not, as learned from the labelled documents not held out."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out())
     machine = toxicity.learn_toxicity(docs, labels)
     return docs.where(toxicity.toxicity_score(docs, machine) < 0.5)
 
