@@ -15,9 +15,9 @@ Plan, for a matrix A of U users and E events with nnz cells:
    the sum of the V rows of the events they added: a join and a grouped sum,
    unrolled over k so it stays in generated code.
 4. Scores are dot products of a user factor with event factors. They are
-   never materialised as rows: Arrow batches of user factors are multiplied
-   with V (broadcast, size-checked, in blocks) inside ``mapInPandas``, which
-   returns only per-batch extremes, or only the pairs above the threshold.
+   never materialised as rows: both sides are packed into blocks of bounded
+   size, every block of users meets every block of events in some task, and
+   only the extremes, or the pairs above the threshold, leave it.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,8 +38,8 @@ from eventlens.functions.timefmt import ts_lit
 from eventlens.operators.keys import rank_by_hash
 from eventlens.session import checkpoint_dir
 
-# Largest slice of the event-factor matrix broadcast in one pass (bytes).
-MAX_FACTOR_BLOCK_BYTES = 256 * 1024 * 1024
+# Users and events packed into one block, on average.
+USERS_PER_BLOCK, EVENTS_PER_BLOCK = 2048, 65536
 # Largest user × event score block materialised inside one Python task.
 SCORE_BLOCK_CELLS = 4_000_000
 # Up to this many columns the Gramian AᵀA (n × n) is summed in one distributed
@@ -78,8 +79,6 @@ class SvdModel:
     k: int
     sigma: list[float]
     factors: DataFrame            # event_id, v0..v{k-1}: rows of V
-    factor_matrix: np.ndarray     # V as a local array, row i = event_ids[i]
-    event_ids: np.ndarray
     n_users: int
     n_events: int
 
@@ -166,12 +165,7 @@ def fit_svd(spark: SparkSession, cells: DataFrame, k: int,
         inv = [1.0 / x if x > 1e-12 * max(top, 1e-300) else 0.0 for x in sigma]
         factors = (cells.join(side, "user_id").groupBy("event_id")
                    .agg(*[(F.sum(c) * F.lit(inv[j])).alias(c) for j, c in enumerate(cols)]))
-    local = factors.toPandas()
-    v = local[cols].to_numpy(dtype="float64")
-    event_ids = local["event_id"].to_numpy().astype("int64")
-    factors = spark.createDataFrame(local, schema=T.StructType(
-        [T.StructField("event_id", T.LongType())] + [T.StructField(c, T.DoubleType()) for c in cols]))
-    return SvdModel(k, sigma, factors, v, event_ids, n_users, n_events)
+    return SvdModel(k, sigma, factors.checkpoint(eager=True), n_users, n_events)
 
 
 def user_factors(cells: DataFrame, model: SvdModel) -> DataFrame:
@@ -181,81 +175,68 @@ def user_factors(cells: DataFrame, model: SvdModel) -> DataFrame:
             .groupBy("user_id").agg(*[F.sum(c).alias(c) for c in cols]))
 
 
-def _blocks(v: np.ndarray) -> list[tuple[int, int]]:
-    rows_per_block = max(1, MAX_FACTOR_BLOCK_BYTES // max(1, v.shape[1] * 8))
-    return [(s, min(s + rows_per_block, v.shape[0])) for s in range(0, v.shape[0], rows_per_block)]
+def _blocks(factors: DataFrame, key: str, k: int, n: int, per_block: int, name: str) -> DataFrame:
+    """Factor rows packed into about ``n / per_block`` rows: ``name`` is an array of (id, v)."""
+    block = F.pmod(F.xxhash64(key), F.lit(max(1, math.ceil(n / per_block))))
+    row = F.struct(F.col(key).alias("id"), F.array(*_component_cols(k)).alias("v"))
+    return factors.groupBy(block.alias("_block")).agg(F.collect_list(row).alias(name)).select(name)
 
 
-def score_extremes(spark: SparkSession, users: DataFrame, model: SvdModel) -> tuple[float, float]:
-    """Least and greatest reconstructed score over every user × event cell.
+def _met_blocks(users: DataFrame, events: DataFrame, model: SvdModel) -> DataFrame:
+    """Every block of users beside every block of events; a row is a block pair, not a pair."""
+    return _blocks(users, "user_id", model.k, model.n_users, USERS_PER_BLOCK, "users").crossJoin(
+        _blocks(events, "event_id", model.k, model.n_events, EVENTS_PER_BLOCK, "events"))
 
-    Each Python task multiplies its users' factors with a broadcast block of
-    V in bounded chunks and returns two numbers per Arrow batch; no cell ever
-    becomes a row.
+
+def _scores(batches, ranks: list[int]):
+    """(rank, user ids, event ids, scores) of each block pair, some users at a time.
+
+    Scores of a higher rank add their further components to those of a lower.
     """
-    cols = _component_cols(model.k)
-    lo, hi = math.inf, -math.inf
-    for start, stop in _blocks(model.factor_matrix):
-        bc = spark.sparkContext.broadcast(np.ascontiguousarray(model.factor_matrix[start:stop]))
-
-        def extremes(batches, bc=bc):
-            vb = bc.value
-            step = max(1, SCORE_BLOCK_CELLS // max(1, len(vb)))
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                f = pdf[cols].to_numpy(dtype="float64")
-                mn, mx = math.inf, -math.inf
-                for i in range(0, len(f), step):
-                    s = f[i:i + step] @ vb.T
-                    mn, mx = min(mn, float(s.min())), max(mx, float(s.max()))
-                yield pd.DataFrame({"lo": [mn], "hi": [mx]})
-
-        r = (users.select(*cols).mapInPandas(extremes, "lo double, hi double")
-             .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first())
-        bc.unpersist()
-        if r["lo"] is not None:
-            lo, hi = min(lo, r["lo"]), max(hi, r["hi"])
-    return lo, hi
-
-
-def scored_pairs_above(spark: SparkSession, users: DataFrame, model: SvdModel, event_ids: np.ndarray,
-                       lo: float, hi: float, threshold: float) -> DataFrame:
-    """(user_id, event_id, score) for the given events where the scaled score
-    exceeds the threshold; only those pairs leave the Python tasks."""
-    cols = _component_cols(model.k)
-    pos = {int(e): i for i, e in enumerate(model.event_ids)}
-    keep = np.array([pos[int(e)] for e in event_ids if int(e) in pos], dtype="int64")
-    out_schema = "user_id string, event_id long, score double"
-    if len(keep) == 0:
-        return spark.createDataFrame([], out_schema)
-    v = model.factor_matrix[keep]
-    ids = model.event_ids[keep].astype("int64")
-    span = hi - lo
-    parts = []
-    for start, stop in _blocks(v):
-        bc = spark.sparkContext.broadcast((np.ascontiguousarray(v[start:stop]), ids[start:stop]))
-
-        def above(batches, bc=bc):
-            vb, eb = bc.value
-            step = max(1, SCORE_BLOCK_CELLS // max(1, len(vb)))
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                f = pdf[cols].to_numpy(dtype="float64")
-                users_ = pdf["user_id"].to_numpy()
-                for i in range(0, len(f), step):
-                    s = ((f[i:i + step] @ vb.T) - lo) / span
-                    r, c = np.nonzero(s > threshold)
-                    if len(r):
-                        yield pd.DataFrame({"user_id": users_[i + r], "event_id": eb[c],
-                                            "score": s[r, c]})
-
-        parts.append(users.select("user_id", *cols).mapInPandas(above, out_schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def side(column, k):
+        rows = column[k].values
+        v = rows.field("v").flatten().to_numpy()
+        return rows.field("id"), v.reshape(len(rows), -1)
+
+    for batch in batches:
+        for k in range(batch.num_rows):
+            (users, f), (events, v) = side(batch.column("users"), k), side(batch.column("events"), k)
+            step = max(1, SCORE_BLOCK_CELLS // len(v))
+            for i in range(0, len(f), step):
+                done, scores = 0, np.zeros((len(f[i:i + step]), len(v)))
+                for rank in sorted(ranks):
+                    scores += f[i:i + step, done:rank] @ v[:, done:rank].T
+                    done = rank
+                    yield rank, users[i:i + step], events, scores
+
+
+def score_extremes(users: DataFrame, model: SvdModel, ranks: list[int]) -> dict[int, tuple[float, float]]:
+    """Least and greatest reconstructed score over every user × event cell, for each rank."""
+    def extremes(batches):
+        for rank, _, _, scores in _scores(batches, ranks):
+            yield pa.RecordBatch.from_pydict({"rank": [rank], "lo": [scores.min()], "hi": [scores.max()]})
+
+    found = _met_blocks(users, model.factors, model).mapInArrow(extremes, "rank long, lo double, hi double")
+    return {r["rank"]: (r["lo"], r["hi"])
+            for r in found.groupBy("rank").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect()}
+
+
+def scored_pairs_above(users: DataFrame, events: DataFrame, model: SvdModel,
+                       extremes: dict[int, tuple[float, float]], threshold: float) -> DataFrame:
+    """(rank, user_id, event_id, score) where the scaled score exceeds the threshold.
+
+    ``events`` are the factor rows to score; only the found pairs leave the tasks.
+    """
+    def above(batches):
+        for rank, users_, events_, scores in _scores(batches, list(extremes)):
+            lo, hi = extremes[rank]
+            scaled = (scores - lo) / (hi - lo)
+            r, c = np.nonzero(scaled > threshold)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(r), rank)), users_.take(pa.array(r)), events_.take(pa.array(c)),
+                 pa.array(scaled[r, c])], ["rank", "user_id", "event_id", "score"])
+
+    return _met_blocks(users, events, model).mapInArrow(above, "rank long, user_id string, event_id long, score double")
 
 
 @dataclass
@@ -311,21 +292,20 @@ def run_ranks(spark: SparkSession, selections: DataFrame, catalog: DataFrame, as
     if whole is None:
         return dict.fromkeys(ranks, RecommenderRun(cells, None, None, None, empty))
     users = user_factors(cells, whole).checkpoint(eager=True)
-    upcoming = first_copies.filter(F.col("start_time") > ts_lit(as_of)).select(F.col("id").alias("event_id"))
-    # Candidate ids: upcoming events present in the matrix (bounded by its width).
-    cand = (cells.select("event_id").distinct().join(upcoming, "event_id", "left_semi")
-            .toPandas()["event_id"].to_numpy())
-    runs = {}
-    for k in ranks:
-        rank = effective_rank(k, n_users, n_events)
-        model = replace(whole, k=rank, sigma=whole.sigma[:rank], factor_matrix=whole.factor_matrix[:, :rank])
-        lo, hi = score_extremes(spark, users, model)
-        recs = empty
-        if hi - lo >= MIN_SCORE_RANGE:
-            picked = scored_pairs_above(spark, users, model, cand, lo, hi, threshold)
-            recs = picked.join(cells, ["user_id", "event_id"], "left_anti")
-        runs[k] = RecommenderRun(cells, model, lo, hi, recs)
-    return runs
+    used = {k: effective_rank(k, n_users, n_events) for k in ranks}
+    extremes = score_extremes(users, whole, sorted(set(used.values())))
+    wide = {rank: x for rank, x in extremes.items() if x[1] - x[0] >= MIN_SCORE_RANGE}
+    recs = None
+    if wide:
+        upcoming = first_copies.filter(F.col("start_time") > ts_lit(as_of)).select(F.col("id").alias("event_id"))
+        candidates = whole.factors.join(upcoming, "event_id", "left_semi")
+        recs = scored_pairs_above(users, candidates, whole, wide, threshold).join(
+            cells, ["user_id", "event_id"], "left_anti")
+        recs = recs.checkpoint(eager=True) if len(ranks) > 1 else recs
+    return {k: RecommenderRun(cells, replace(whole, k=rank, sigma=whole.sigma[:rank]), *extremes[rank],
+                              recs.filter(F.col("rank") == rank).select("user_id", "event_id", "score")
+                              if rank in wide else empty)
+            for k, rank in used.items()}
 
 
 def recommendation_counts(recs: DataFrame) -> DataFrame:
