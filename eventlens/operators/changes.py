@@ -263,45 +263,49 @@ PREFERENCE_FIELDS = [("email", "email"), ("daily_subscription", "daily_subscribe
                      ("recommendation_subscription", "recommendation_subscribed")]
 
 
-def _applied_emails(emails: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Which email requests apply when requests act one at a time: (seq, user_id, applied).
-
-    ``emails`` holds ``seq``, ``user_id`` and the lower-cased ``address``. A
-    request applies if no other account holds its address at that moment, so
-    its outcome depends on earlier outcomes. All requests are first taken to
-    apply; each pass then works out who held what from the last outcomes. The
-    first request is right after one pass, and every pass settles those whose
-    earlier requests are settled, so the passes end with the one consistent
-    answer; their number follows the longest chain of requests that hinge on
-    each other, not the number of requests.
+def _applied_emails(claims: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Which claims of an email address apply when requests act one at a time: (at, user_id, creates, applied).
+
+    ``claims`` holds ``at`` (the place in the order), ``user_id``, the
+    lower-cased ``address``, and ``creates``: whether it makes an account,
+    which only a user without one can, or changes the address of one. It also
+    needs an address that no other account holds at that moment, so its
+    outcome depends on earlier outcomes. All claims are first taken to apply;
+    each pass then works out who held what from the last outcomes. The first
+    claim is right after one pass, and every pass settles those whose earlier
+    claims are settled, so the passes end with the one consistent answer;
+    their number follows the longest chain of claims that hinge on each other,
+    not the number of claims.
     """
-    checkpoint_dir(emails.sparkSession)
-    original = accounts.select(F.col("id").alias("user_id"), F.lower("email").alias("_original"))
-    wanted = emails.select("address").distinct()
+    checkpoint_dir(claims.sparkSession)
+    original = accounts.select(F.col("id").alias("user_id"), F.lower("email").alias("_original"),
+                               F.lit(True).alias("_known"))
+    wanted = claims.select("address").distinct()
     start = (original.select(F.col("_original").alias("address")).join(wanted, "address", "left_semi")
-             .select("address", F.lit(None).cast("bigint").alias("seq"), F.lit(1).alias("_held")).checkpoint())
-    outcomes = (emails.distinct().join(original, "user_id").withColumn("applied", F.lit(True)).checkpoint())
-    of_user = Window.partitionBy("user_id").orderBy("seq", "address").rowsBetween(Window.unboundedPreceding, -1)
-    # At an equal seq, a request is judged before its own move counts.
-    of_address = (Window.partitionBy("address").orderBy(F.asc_nulls_first("seq"), F.col("user_id").isNull())
+             .select("address", F.lit(None).cast(claims.schema["at"].dataType).alias("at"), F.lit(1).alias("_held")).checkpoint())
+    outcomes = claims.distinct().join(original, "user_id", "left").withColumn("applied", F.lit(True)).checkpoint()
+    of_user = Window.partitionBy("user_id").orderBy("at", "address").rowsBetween(Window.unboundedPreceding, -1)
+    # At an equal place, a claim is judged before its own move counts.
+    of_address = (Window.partitionBy("address").orderBy(F.asc_nulls_first("at"), F.col("user_id").isNull())
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     while True:
         held = outcomes.withColumn("_own", F.coalesce(
             F.last(F.when(F.col("applied"), F.col("address")), ignorenulls=True).over(of_user), "_original"))
+        held = held.withColumn("_exists", F.coalesce("_known", F.max("applied").over(of_user), F.lit(False)))
         moves = (held.filter(F.col("applied") & ~F.col("_own").eqNullSafe(F.col("address")))
-                 .select("seq", F.inline(F.array(
+                 .select("at", F.inline(F.array(
                      F.struct(F.col("address"), F.lit(1).alias("_held")),
                      F.struct(F.col("_own").alias("address"), F.lit(-1).alias("_held"))))))
         timeline = (held.withColumn("_held", F.lit(0)).unionByName(moves, allowMissingColumns=True)
                     .unionByName(start, allowMissingColumns=True))
         own = F.col("_own").eqNullSafe(F.col("address")).cast("int")
-        judged = (timeline.withColumn("_free", F.sum("_held").over(of_address) == own)
+        judged = (timeline.withColumn("_free", (F.sum("_held").over(of_address) == own) & (F.col("_exists") != F.col("creates")))
                   .filter(F.col("user_id").isNotNull())
-                  .select("seq", "user_id", "address", "_original", F.col("_free").alias("applied"),
+                  .select("at", "user_id", "address", "creates", "_original", "_known", F.col("_free").alias("applied"),
                           (F.col("_free") != F.col("applied")).alias("_changed")).checkpoint())
         outcomes = judged.drop("_changed")
         if judged.filter("_changed").isEmpty():
-            return outcomes.select("seq", "user_id", "applied")
+            return outcomes.select("at", "user_id", "creates", "applied")
 
 
 def preference_changes(requests: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -314,6 +318,16 @@ def preference_changes(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     address that its account gave up earlier is free.
     """
     known = requests.join(accounts.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    changes = _single_changes(known)
+    emails = changes.filter(F.col("field") == "email").select(
+        F.col("seq").alias("at"), "user_id", F.lower("value").alias("address"), F.lit(False).alias("creates"))
+    outcomes = _applied_emails(emails, accounts).select(F.col("at").alias("seq"), "user_id", "applied")
+    return changes.join(outcomes, ["seq", "user_id"], "left").select(
+        "seq", "user_id", "field", "value", F.coalesce("applied", F.lit(True)).alias("applied"))
+
+
+def _single_changes(requests: DataFrame) -> DataFrame:
+    """The one field that each settings request changes, and its new value; requests without any are left out."""
     email = F.when(F.trim(F.col("email")) != "", F.col("email"))
     present = [email.isNotNull()] + [F.col(f).isNotNull() for f, _ in PREFERENCE_FIELDS[1:]]
     field = F.lit(None).cast("string")
@@ -322,12 +336,41 @@ def preference_changes(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         v = email if f == "email" else F.when(F.col(f) == "true", "false").otherwise("true")
         field = F.when(is_set, F.lit(target)).otherwise(field)
         value = F.when(is_set, v).otherwise(value)
-    changes = known.select("seq", "user_id", field.alias("field"), value.alias("value")) \
+    return requests.select("seq", "requested_at", "user_id", field.alias("field"), value.alias("value")) \
         .filter(F.col("field").isNotNull())
-    emails = changes.filter(F.col("field") == "email").select("seq", "user_id", F.lower("value").alias("address"))
-    outcomes = _applied_emails(emails, accounts)
-    return changes.join(outcomes, ["seq", "user_id"], "left").select(
-        "seq", "user_id", "field", "value", F.coalesce("applied", F.lit(True)).alias("applied"))
+
+
+def apply_account_requests(accounts: DataFrame, sign_ins: DataFrame, requests: DataFrame) -> DataFrame:
+    """The accounts after all sign-ins and settings requests, each acting on what the earlier ones left.
+
+    Order: ``requested_at``, sign-ins before settings, then ``seq``. A sign-in
+    makes an account for a user without one if its address is free; settings
+    change an account that exists by then. Besides the account columns each
+    row has ``sign_in_seq``, the sign-in that made it.
+    """
+    at = lambda kind: F.struct("requested_at", F.lit(kind).alias("kind"), "seq").alias("at")
+    changes = _single_changes(requests).withColumn("at", at(1))
+    claims = sign_ins.join(accounts.select(F.col("id").alias("user_id")), "user_id", "left_anti").select(
+        at(0), "user_id", F.lower("email").alias("address"), F.lit(True).alias("creates")).unionByName(
+        changes.filter(F.col("field") == "email").select("at", "user_id", F.lower("value").alias("address"),
+                                                         F.lit(False).alias("creates")))
+    applied = _applied_emails(claims, accounts).filter("applied")
+    made = (applied.filter("creates").withColumn("seq", F.col("at.seq")).select("user_id", "seq", "at")
+            .join(sign_ins, ["user_id", "seq"])
+            .select(F.col("user_id").alias("id"), "email", *[F.lit(True).alias(t) for _, t in PREFERENCE_FIELDS[1:]],
+                    F.col("requested_at").alias("created_at"), F.lit("user").alias("user_type"),
+                    F.col("seq").alias("sign_in_seq"), F.col("at").alias("_made")))
+    whole = accounts.unionByName(made, allowMissingColumns=True)
+    emails = changes.filter(F.col("field") == "email").join(applied.filter("not creates").select("at", "user_id"),
+                                                            ["at", "user_id"], "left_semi")
+    flags = (changes.filter(F.col("field") != "email").join(
+        whole.select(F.col("id").alias("user_id"), "_made"), "user_id")
+        .filter(F.col("_made").isNull() | (F.col("at") > F.col("_made"))))
+    latest = flags.drop("_made").unionByName(emails).groupBy("user_id").pivot("field", [t for _, t in PREFERENCE_FIELDS]).agg(
+        F.max_by("value", "at")).withColumnsRenamed({t: f"_new_{t}" for _, t in PREFERENCE_FIELDS})
+    new = {t: F.coalesce(F.col(f"_new_{t}").cast(accounts.schema[t].dataType), F.col(t)) for _, t in PREFERENCE_FIELDS}
+    return whole.join(latest.withColumnRenamed("user_id", "id"), "id", "left").select(
+        *[new.get(c, F.col(c)).alias(c) for c in accounts.columns], "sign_in_seq")
 
 
 def apply_preference_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:

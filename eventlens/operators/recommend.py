@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from eventlens.operators import activity, catalog as catalog_ops
 from eventlens.functions.timefmt import ts_lit
 from eventlens.operators.keys import rank_by_hash
+from eventlens.schemas import ANONYMOUS
 from eventlens.session import checkpoint_dir
 
 # Users and events packed into one block, on average.
@@ -388,3 +389,23 @@ def popular_picks(pair_firsts: DataFrame, first_copies: DataFrame, users: DataFr
            .orderBy(F.desc("adds"), "event_id").limit(n).agg(F.collect_list("event_id").alias("ids")))
     pairs = users.crossJoin(F.broadcast(top)).select("user_id", F.explode("ids").alias("event_id"))  # one row of n ids
     return pairs.join(added, ["user_id", "event_id"], "left_anti")
+
+
+def also_added_events(first_adds: DataFrame, catalog: DataFrame, as_of: datetime, n: int = 5, min_common: int = 2) -> DataFrame:
+    """For each event, the ``n`` upcoming events that its adders added most, relative to how popular both are.
+
+    Only pairs that a user added both of are met. ``score`` is the squared
+    number of common adders over the product of both events' adders.
+    """
+    adds = first_adds.filter(F.col("user_id") != ANONYMOUS).select("user_id", "event_id")
+    adders = adds.groupBy("event_id").agg(F.count(F.lit(1)).alias("adders"))
+    upcoming = catalog_ops.upcoming_events(catalog, as_of).select(F.col("id").alias("event_id"))
+    ahead = adds.join(upcoming, "event_id", "left_semi").withColumnRenamed("event_id", "also_id")
+    common = (adds.join(ahead, "user_id").filter("event_id <> also_id").groupBy("event_id", "also_id")
+              .agg(F.count(F.lit(1)).alias("common")).filter(F.col("common") >= min_common))
+    score = F.col("common") * F.col("common") / (F.col("adders") * F.col("also_adders"))
+    best = Window.partitionBy("event_id").orderBy(F.desc("score"), "also_id")
+    return (common.join(adders, "event_id")
+            .join(adders.withColumnsRenamed({"event_id": "also_id", "adders": "also_adders"}), "also_id")
+            .withColumn("score", score).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
+            .select("event_id", "rank", "also_id", "common", "score"))

@@ -347,6 +347,13 @@ def recommend_unadded_events(spark: SparkSession, tables_dir: str, settings: Run
                                               settings.as_of, settings.max_recs)
 
 
+def also_added_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """For each event's page, the upcoming events that its adders also added."""
+    t = Tables(spark, tables_dir)
+    firsts = materialise(spark, activity.first_adds(t.selections, settings.as_of), "also_added_events", "first_adds")
+    return recommend.also_added_events(firsts, t.catalog, settings.as_of)
+
+
 def recommendation_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Users and pairs of a recommender run (both 0 when it is skipped)."""
     return recommend.recommendation_counts(_recommender(spark, tables_dir, settings).recommendations)
@@ -453,6 +460,12 @@ def recs_selected_pct(spark: SparkSession, tables_dir: str, settings: RunSetting
         _adds_with_start(t, settings))
 
 
+def ab_effect(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Whether each version's recommendations made users add more events, with the uncertainty."""
+    t = Tables(spark, tables_dir)
+    return experiment.ab_effect(t.ab_assignments, t.selections)
+
+
 def production_report(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """The production A/B report of the evaluated version, also written as one JSON file.
 
@@ -690,6 +703,21 @@ def apply_preference_changes(spark: SparkSession, tables_dir: str, settings: Run
     return updated.select("id", "email", "daily_subscribed", "recommendation_subscribed", "newevents_subscribed")
 
 
+def apply_account_requests(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """The accounts after all sign-ins and settings requests, each acting on what the earlier ones left."""
+    t = Tables(spark, tables_dir)
+    final = materialise(spark, changes.apply_account_requests(t.accounts, t.sign_ins, t.preference_requests),
+                        "apply_account_requests")
+
+    def apply(now: CurrentTables) -> bool:
+        sign_ins, requests = now.unseen(t.sign_ins, "sign_ins"), now.unseen(t.preference_requests, "settings")
+        after = final if now.untouched() else changes.apply_account_requests(now.accounts, sign_ins, requests)
+        return now.publish({"accounts": now.write("accounts", after.select(*t.accounts.columns))})
+    change_tables(spark, tables_dir, apply)
+    return final.select("id", "email", "daily_subscribed", "recommendation_subscribed", "newevents_subscribed",
+                        "created_at", "user_type", "sign_in_seq")
+
+
 def export_tables_csv(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """CSV exports of the catalog, the selection log and the accounts; rows written per table."""
     t = Tables(spark, tables_dir)

@@ -131,3 +131,40 @@ def test_email_requests_act_one_after_the_other(spark):
                                      schemas.PREFERENCE_REQUESTS)
         out = changes.apply_preference_changes(changes.preference_changes(reqs, acc), acc)
         assert {r.id: r.email for r in out.collect()} == _replay_emails(accounts, requests)
+
+
+def _replay_accounts(accounts, sign_ins, requests):
+    now = {u: dict(email=e, daily=True, recommended=True, new=True, seq=None) for u, e in accounts.items()}
+    free = lambda user, email: not any(u != user and a["email"].lower() == email.lower() for u, a in now.items())
+    in_order = sorted([(r[1], 0, r[0], r) for r in sign_ins] + [(r[1], 1, r[0], r) for r in requests], key=lambda x: x[:3])
+    for _, kind, seq, r in in_order:
+        user, email = r[2], r[3]
+        if kind == 0:
+            if user not in now and free(user, email):
+                now[user] = dict(email=email, daily=True, recommended=True, new=True, seq=seq)
+        elif user in now:
+            if email is not None and email.strip():
+                now[user]["email"] = email if free(user, email) else now[user]["email"]
+            else:
+                flag = next((k for k, v in zip(("daily", "new", "recommended"), r[4:]) if v is not None), None)
+                if flag:
+                    now[user][flag] = r[4 + ("daily", "new", "recommended").index(flag)] != "true"
+    return {(u, a["email"], a["daily"], a["recommended"], a["new"], a["seq"]) for u, a in now.items()}
+
+
+def test_account_requests_equal_a_replay(spark):
+    # Made-up accounts and requests: few addresses and times, so that many requests hinge on earlier ones.
+    for seed in range(3):
+        rng = random.Random(seed)
+        when = lambda: datetime(2026, 1, 1, rng.randrange(12))
+        address = lambda: rng.choice("aA") + f"{rng.randrange(9)}@x.org"
+        accounts = {f"u{i}": f"a{i}@x.org" for i in range(4)}
+        sign_ins = [(k, when(), f"u{rng.randrange(9)}", address()) for k in range(25)]
+        requests = [(k, when(), f"u{rng.randrange(9)}", rng.choice([None, " ", address()]),
+                     *[rng.choice([None, None, "true", "false"]) for _ in range(3)]) for k in range(40)]
+        acc = spark.createDataFrame([(u, e, True, True, True, None, "user") for u, e in accounts.items()], schemas.ACCOUNTS)
+        got = changes.apply_account_requests(acc, spark.createDataFrame(sign_ins, schemas.SIGN_INS),
+                                             spark.createDataFrame(requests, schemas.PREFERENCE_REQUESTS))
+        assert got.columns == [*schemas.ACCOUNTS.fieldNames(), "sign_in_seq"]
+        assert {(r.id, r.email, r.daily_subscribed, r.recommendation_subscribed, r.newevents_subscribed, r.sign_in_seq)
+                for r in got.collect()} == _replay_accounts(accounts, sign_ins, requests)
