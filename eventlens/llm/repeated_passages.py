@@ -28,6 +28,8 @@ _BASE = 0x9E3779B97F4A7C15
 # Bytes hashed at a time; one more word may follow.
 BLOCK = 1 << 19
 KEY = ["key", "check"]
+# A key with more than one row in so many is kept out of the shuffle.
+KEYS_APART = 1000
 STRETCH = "key long, check long, start int, n int, anchor long, stretch long"
 
 
@@ -134,6 +136,17 @@ def _cut(min_words: int, id_name: str):
     return run
 
 
+def _with_key(rows: DataFrame, keys: DataFrame, on: list[str], total: int) -> DataFrame:
+    """Rows whose key is among ``keys`` (with its number of rows, ``uses``), also where one key has most of them.
+
+    Fewer than KEYS_APART keys can each have more than that fraction of all
+    rows; these few are broadcast, so their rows stay where they are.
+    """
+    many = F.broadcast(keys.where(F.col("uses") * KEYS_APART > total).select(*on))
+    few = keys.where(F.col("uses") * KEYS_APART <= total).select(*on)
+    return rows.join(many, on, "left_semi").unionByName(rows.join(many, on, "left_anti").join(few, on, "left_semi"))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = 35) -> DataFrame:
     """Remove every word that lies in a window of ``min_words`` words which starts anywhere else too.
@@ -152,13 +165,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     anchor_words = max(1, min_words // 4)
     found = materialise(spark, rows.select(*KEY, "text").mapInArrow(_find_stretches(min_words, anchor_words), STRETCH),
                         "repeated-passages", "stretches")
-    twice = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("anchor")
-    found = materialise(spark, found.join(twice, "anchor", "left_semi"), "repeated-passages", "candidates")
+    twice = materialise(spark, found.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1"),
+                        "repeated-passages", "anchors")
+    found = materialise(spark, _with_key(found, twice, ["anchor"], found.count()), "repeated-passages", "candidates")
 
-    kinds = found.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("copies"),
+    kinds = found.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("uses"),
                                                    F.min(F.struct(*KEY, "start", "n")).alias("one"))
     kinds = materialise(spark, kinds, "repeated-passages", "kinds")
-    whole = found.join(kinds.where("copies > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi")
+    whole = _with_key(found, kinds.where("uses > 1"), ["anchor", "stretch"], found.count())
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
     spans = F.collect_set(F.struct("start", "n")).alias("spans")
     to_compare = kinds.join(mixed, "anchor", "left_semi").select("one.*").groupBy(*KEY).agg(spans)
