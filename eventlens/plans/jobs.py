@@ -990,7 +990,11 @@ def _log_glob(tables_dir: str, name: str) -> str:
 
 
 def _stream_paths(spark: SparkSession, tables_dir: str, job: str, quarantine: bool = False) -> logs.StreamPaths:
-    """A stream's output and progress, kept per data folder: the next run goes on where the last one ended."""
+    """A stream's output and progress, kept per data folder: the next run goes on where the last one ended.
+
+    Logs grow by new files. A file that was read is known by its path and not
+    read again, so rows written into it later are missed.
+    """
     root = stored_dir(spark, tables_dir, f"streams/{job}")
     return logs.StreamPaths(f"{root}/output", f"{root}/checkpoint", f"{root}/quarantine" if quarantine else None)
 
@@ -1021,7 +1025,10 @@ def _landed(spark: SparkSession, path: str, schema: StructType, *more: str) -> D
 
 
 def quarantined_selections(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """The selections that the landing stream refused, with the first rule they break."""
+    """The selections that the landing stream refused, with the first rule they break.
+
+    It lands what is new first, with the progress of ``ingest_selection_stream``; the two must not run at once.
+    """
     return _landed(spark, _land_selections(spark, tables_dir).quarantine, schemas.SELECTIONS, "reason")
 
 
