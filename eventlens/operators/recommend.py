@@ -372,11 +372,15 @@ def recommend_unadded_events(first_adds: DataFrame, catalog: DataFrame, as_of: d
     earliest = Window.partitionBy("tags").orderBy("start_time", "event_id")
     sets = (fresh.join(tags.groupBy("event_id").agg(F.array_sort(F.collect_list("tag")).alias("tags")), "event_id")
             .withColumn("_place", F.row_number().over(earliest)).filter(F.col("_place") <= n)
-            .groupBy("tags").agg(first.alias("events")))
-    scores = (sets.select("tags", F.explode("tags").alias("tag")).join(likes, "tag")
-              .groupBy("user_id", "tags").agg(F.sum("events").alias("score")))
+            .groupBy("tags").agg(first.alias("events"))
+            .withColumns({"set_id": F.col("events")[0]["event_id"], "start": F.col("events")[0]["start_time"]}))
+    # A user's best events lie in their best sets, ranked by each set's earliest event.
+    best_sets = Window.partitionBy("user_id").orderBy(F.desc("score"), "start", "set_id")
+    scores = (sets.select("set_id", "start", F.explode("tags").alias("tag")).join(likes, "tag")
+              .groupBy("user_id", "set_id", "start").agg(F.sum("events").alias("score"))
+              .withColumn("_place", F.row_number().over(best_sets)).filter(F.col("_place") <= n))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "start_time", "event_id")
-    return (scores.join(sets, "tags").select("user_id", "score", F.inline("events"))
+    return (scores.join(sets.select("set_id", "events"), "set_id").select("user_id", "score", F.inline("events"))
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
             .select("user_id", "rank", "event_id", "score"))
 
