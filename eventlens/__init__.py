@@ -3,7 +3,7 @@
 Layout:
 
 - ``schemas``, ``session``: declared table schemas; session and storage settings.
-- ``sources``: reading the raw tables with their schemas; writing snapshots, appends, CSV and JSON.
+- ``sources``: reading the raw tables with their schemas; versions of the current tables; writing appends, CSV and JSON.
 - ``functions``: column expressions (text, times) and the small per-row helpers that run inside
   Spark tasks (page parsing, multi-term substring search).
 - ``operators``: DataFrame -> DataFrame operators, one module per area, with reference SQL in ``operators/sql``.

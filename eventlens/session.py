@@ -1,6 +1,6 @@
 """Spark session defaults and shared storage locations.
 
-Jobs that publish tables (snapshots, append-only tables, outboxes, reports)
+Jobs that publish tables (new versions, append-only tables, outboxes, reports)
 write below one *warehouse* folder. On a cluster it must be shared storage:
 it is read from ``spark.eventlens.warehouse`` or, failing that, derived from
 the checkpoint folder the cluster names in ``spark.checkpoint.dir``. Only a

@@ -8,7 +8,6 @@ from the warehouse folder of the session, never from the input data.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 
 from pyspark.errors import AnalysisException
