@@ -18,8 +18,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from eventlens import schemas
 from eventlens.functions.timefmt import date_lit, floor_second, ts_lit
-from eventlens.operators import (activity, backtest, catalog, changes, digest, experiment, exports, ingest, recommend,
-                                 search)
+from eventlens.operators import (activity, backtest, catalog, changes, digest, experiment, exports, forecast, ingest,
+                                 recommend, search)
 from eventlens.plans.settings import DEFAULT, RunSettings
 from eventlens.session import checkpoint_dir, ensure_session_defaults, run_folder
 from eventlens.sources.sinks import (add_run, append_table, materialise, read_if_stored, stored_dir, table_dir,
@@ -104,6 +104,14 @@ def recommendation_run_outcomes(spark: SparkSession, tables_dir: str, settings:
     return experiment.recommendation_run_outcomes(t.recommendations, t.selections)
 
 
+def forecast_event_adds(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Users who added each event of the next two weeks, and how many will have when it starts."""
+    t = Tables(spark, tables_dir)
+    arrivals = materialise(spark, forecast.arrivals_by_day(t.selections, t.catalog, settings.as_of),
+                           "forecast_event_adds", "arrivals")
+    return forecast.forecast_event_adds(t.catalog, arrivals, settings.as_of)
+
+
 # ---- catalog listings and formats -------------------------------------------------------
 
 def live_events(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
@@ -194,6 +202,13 @@ def search_outcomes(spark: SparkSession, tables_dir: str, settings: RunSettings
     return search.search_outcomes(t.search_log, t.catalog, t.selections)
 
 
+def suggest_for_failed_searches(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Events that share words with a search that found nothing."""
+    t = Tables(spark, tables_dir)
+    failed = search.search_hit_counts(t.search_log, t.catalog).filter("no_results")
+    return search.suggest_for_failed_searches(t.search_log, t.catalog, failed)
+
+
 # ---- recommender ------------------------------------------------------------------------
 
 def _recommender(spark: SparkSession, tables_dir: str, settings: RunSettings, as_of=None):
