@@ -232,3 +232,20 @@ def visits_by_entry_channel(selections: DataFrame, pause_minutes: int = 30) -> D
     return visits.groupBy(F.to_date("_first.date_selected").alias("day"), F.col("_first.selection_source")).agg(
         F.count(F.lit(1)).alias("visits"), F.count_distinct("user_id").alias("users"),
         F.count_if("_adds").alias("adding_visits"), F.sum("_n").alias("selections"))
+
+
+def adds_of_merged_events(merged: DataFrame, moved: DataFrame, selections: DataFrame) -> DataFrame:
+    """Adds and signed-in adders of each merged event, whichever copy they chose.
+
+    ``moved`` maps the ids of copies to the kept one. The log is counted per
+    event and user first, so a user who added two copies is one adder and no
+    hot event meets ``moved`` row by row.
+    """
+    pairs = distinct_selections(selections.filter(is_add())).groupBy("event_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    kept = (pairs.join(moved, "event_id", "left")
+            .groupBy(F.coalesce("kept_id", "event_id").alias("id"), "user_id").agg(F.sum("n").alias("n")))
+    counts = kept.groupBy("id").agg(F.sum("n").alias("adds"), F.count_if(F.col("user_id") != ANONYMOUS).alias("adders"))
+    none = F.lit(0).cast("bigint")
+    return merged.join(counts, "id", "left").select(
+        "id", "copies", "source_id", "title", "start_time", "end_time", "location", "date_added",
+        F.coalesce("adds", none).alias("adds"), F.coalesce("adders", none).alias("adders"))

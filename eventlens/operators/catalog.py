@@ -61,6 +61,37 @@ def dedupe_catalog_copies(catalog: DataFrame) -> DataFrame:
                     F.col("_keep.date_added").alias("date_added"), "n_copies")
 
 
+def _copy_groups(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The catalog with a ``page`` key that scraped copies of one event share, and each key's first and last copy."""
+    own = F.concat(F.lit("event "), F.col("id").cast("string"))
+    page = F.when(F.col("source") == "scraped", F.concat(F.lit("page "), F.col("source_id")))
+    keyed = catalog.withColumn("page", F.coalesce(page, own))
+    added = F.struct("date_added", "id")    # nulls come first
+    return keyed, keyed.groupBy("page").agg(F.min(added).alias("first"), F.max(added).alias("last"),
+                                            F.count(F.lit(1)).alias("copies"))
+
+
+def merge_event_copies(catalog: DataFrame) -> DataFrame:
+    """The catalog with one row per page key of scraped events, and how many ``copies`` it stands for.
+
+    The merged event keeps the ``id`` and ``date_added`` of the copy added
+    first and takes everything else, nulls included, from the one added last,
+    as if the ingest had updated it. Other events stay as they are.
+    """
+    _, groups = _copy_groups(catalog)
+    newest = catalog.withColumnsRenamed({"id": "last_id", "date_added": "last_added"})
+    return (groups.select(F.col("first.id").alias("id"), F.col("first.date_added").alias("date_added"),
+                          F.col("last.id").alias("last_id"), "copies")
+            .join(newest, "last_id").select(*catalog.columns, "copies"))
+
+
+def moved_event_ids(catalog: DataFrame) -> DataFrame:
+    """``(event_id, kept_id)`` of every event that :func:`merge_event_copies` merges, the kept one included."""
+    keyed, groups = _copy_groups(catalog)
+    return (keyed.select("page", F.col("id").alias("event_id")).join(groups.filter("copies > 1"), "page")
+            .select("event_id", F.col("first.id").alias("kept_id")))
+
+
 def upcoming_events(catalog: DataFrame, as_of: datetime) -> DataFrame:
     """Events starting after the run time, later copies of an event ignored."""
     return (dedupe_catalog_copies(catalog).filter(F.col("start_time") > ts_lit(as_of))

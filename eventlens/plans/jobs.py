@@ -342,10 +342,8 @@ def _store_ab(t: Tables, rows: DataFrame, settings: RunSettings, run_id: str) ->
 
 
 def stored_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The recommendations as the recommender runs left them; the given ones if none ran yet."""
-    given = Tables(spark, tables_dir).recommendations
-    stored = read_if_stored(spark, stored_dir(spark, tables_dir, "recommendations"), given.schema)
-    return given if stored is None else stored
+    """The recommendations as the recommender runs and merges of events left them; the given ones if there were none."""
+    return CurrentTables(spark, tables_dir).recommendations
 
 
 def stored_ab_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -690,6 +688,26 @@ def apply_event_requests(spark: SparkSession, tables_dir: str, settings: RunSett
                         "location", "source_id", "date_added")
 
 
+def merge_event_copies(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Events that were inserted again instead of updated, merged into one, with the adds of all copies.
+
+    The merged catalog is published. The log and the recommendations are not
+    rewritten: the ids of the copies are stored, and whoever reads the current
+    tables finds the kept id instead.
+    """
+    t = Tables(spark, tables_dir)
+    merged = materialise(spark, catalog.merge_event_copies(t.catalog), "merge_event_copies", "catalog")
+    moved = materialise(spark, catalog.moved_event_ids(t.catalog), "merge_event_copies", "moved")
+
+    def merge(now: CurrentTables) -> bool:
+        events, ids = merged, moved
+        if not now.untouched():
+            events, ids = catalog.merge_event_copies(now.catalog), catalog.moved_event_ids(now.catalog)
+        return now.publish_merged(events.drop("copies"), ids)
+    change_tables(spark, tables_dir, merge)
+    return activity.adds_of_merged_events(merged, moved, t.selections)
+
+
 def register_users(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Accounts for first-time users; the created ones join the current accounts."""
     t = Tables(spark, tables_dir)

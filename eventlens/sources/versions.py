@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import schemas
-from eventlens.sources.sinks import stored_dir, write_text
+from eventlens.sources.sinks import read_if_stored, stored_dir, write_text
 from eventlens.sources.tables import Tables, table_path
 
+MOVED = "moved_events"      # the ids of merged events, stored beside the tables
+
 
 @dataclass(frozen=True)
 class Version:
@@ -79,6 +81,8 @@ class CurrentTables(Tables):
 
     Selections of deleted events are left out while reading: a deletion stores
     the ids of the deleted events and leaves the log, however large, alone.
+    Likewise, selections and recommendations of merged events are pointed to
+    the kept event while reading. Recommendations include those of stored runs.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
@@ -91,11 +95,33 @@ class CurrentTables(Tables):
     def read(self, name: str) -> DataFrame:
         path = self.version.tables.get(name)
         df = self.spark.read.schema(schemas.TABLES[name]).parquet(path) if path else super().read(name)
+        if name == "recommendations":
+            runs = read_if_stored(self.spark, stored_dir(self.spark, self.base_dir, name), df.schema)
+            df = df if runs is None else runs.select(*df.columns)
+        if name in ("selections", "recommendations") and MOVED in self.version.tables:
+            moved = self.moved_events()
+            of_merged = df.join(moved, "event_id").withColumn("event_id", F.col("kept_id")).select(*df.columns)
+            if name == "recommendations":
+                of_merged = of_merged.distinct()    # two copies recommended in one run are one pair
+            df = df.join(moved, "event_id", "left_anti").select(*df.columns).unionByName(of_merged)
         if name == "selections" and self.version.removed:
             gone = self.spark.read.schema("event_id long").parquet(*self.version.removed)
             df = df.join(gone, "event_id", "left_anti").select(*df.columns)
         return df
 
+    def moved_events(self) -> DataFrame:
+        """``(event_id, kept_id)`` of the events merged so far, the kept ones included."""
+        path, schema = self.version.tables.get(MOVED), "event_id long, kept_id long"
+        return self.spark.read.schema(schema).parquet(path) if path else self.spark.createDataFrame([], schema)
+
+    def publish_merged(self, catalog_rows: DataFrame, moved: DataFrame) -> bool:
+        """Publish a catalog whose copies were merged; events that were merged into one of them earlier move on with it."""
+        further = moved.select(F.col("event_id").alias("kept_id"), F.col("kept_id").alias("now_id"))
+        earlier = self.moved_events().join(further, "kept_id", "left").select(
+            "event_id", F.coalesce("now_id", "kept_id").alias("kept_id"))
+        return self.publish({"catalog_events": self.write("catalog_events", catalog_rows),
+                             MOVED: self.write(MOVED, earlier.unionByName(moved).distinct())})
+
     def untouched(self) -> bool:
         """Whether these are still the raw tables and no request was applied to them."""
         return not (schemas.TABLES.keys() & self.version.tables or self.version.removed or self.version.done)

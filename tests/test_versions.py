@@ -219,3 +219,41 @@ def test_reject_reasons_come_in_order(spark):
     page = ('<h3 class="ms-standardheader">Start Time</h3><td class="ms-formbody">soon</td>')
     pages = spark.createDataFrame([(1, "https://x/a/b/c/d.aspx?ID=4", "detail", START, page)], schemas.EVENT_PAGES)
     assert ingest.type_event_records(ingest.extract_event_fields(pages), pages).first().reject_reason == "start_time"
+
+
+def test_merged_copies_bring_their_log_and_recommendations(spark, scratch_dir):
+    day = lambda n: datetime(2026, 1, n)
+    page = lambda id_, key, added, **more: _event(id_, key, START, source="scraped", date_added=added, **more)
+    # Made-up copies: 3 was added before 1, an undated copy comes first, and user events never merge.
+    tables = {
+        "catalog_events": [page(1, "k", day(5), location="new"), page(2, "k", day(4), location="old"), page(3, "k", day(3)),
+                           page(4, "m", None, location="x"), page(5, "m", day(1)), _event(6, "k", START), _event(7, "k", START)],
+        "selections": [(1, "u", 1, START, "calendar", "site", START), (2, "u", 2, START, "calendar", "site", START),
+                       (2, "u", 2, START, "calendar", "site", START), (3, "v", 2, START, "link", "site", START),
+                       (4, "v", 6, START, "calendar", "site", START), (5, "v", 99, START, "calendar", "site", START)],
+        "recommendations": [("u", 1, day(9), "1.0.0"), ("u", 2, day(9), "1.0.0"), ("u", 2, day(16), "1.0.0"),
+                            ("u", 6, day(9), "1.0.0")]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    got = {r.id: (r.copies, r.location, r.date_added, r.adds, r.adders) for r in jobs.merge_event_copies(spark, scratch_dir).collect()}
+    assert got == {3: (3, "new", day(3), 2, 1), 4: (2, None, None, 0, 0), 6: (1, None, day(1), 1, 1), 7: (1, None, day(1), 0, 0)}
+
+    def state():
+        now = jobs.current_tables(spark, scratch_dir)
+        return (sorted((r.id, r.location) for r in now.catalog.collect()),
+                sorted((r.id, r.event_id) for r in now.selections.collect()),
+                sorted((r.event_id, r.date_added) for r in now.recommendations.collect()))
+    merged = state()
+    assert merged == ([(3, "new"), (4, None), (6, None), (7, None)],
+                      [(1, 3), (2, 3), (2, 3), (3, 3), (4, 6), (5, 99)],
+                      [(3, day(9)), (3, day(16)), (6, day(9))])
+    jobs.merge_event_copies(spark, scratch_dir)
+    assert state() == merged
+
+    # A copy that turns up later with an earlier date takes over all that was merged before.
+    def insert(now: CurrentTables) -> bool:
+        new = spark.createDataFrame([page(8, "k", day(2), location="late")], schemas.CATALOG)
+        return now.publish({"catalog_events": now.write("catalog_events", now.catalog.unionByName(new))})
+    change_tables(spark, scratch_dir, insert)
+    jobs.merge_event_copies(spark, scratch_dir)
+    assert state()[1] == [(1, 8), (2, 8), (2, 8), (3, 8), (4, 6), (5, 99)]
