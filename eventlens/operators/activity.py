@@ -157,7 +157,7 @@ def selection_rule_checks(known_event: F.Column | None = None) -> list[tuple[str
 
 
 def validate_selections(selections: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Ids breaking at least one rule, with the sorted names of the broken rules.
+    """Selections breaking at least one rule, one row per id, with the sorted names of the broken rules as ``reasons``.
 
     Event ids are checked against the catalog's ids by a left join; the id
     list is a dimension table and is broadcast when small.
@@ -167,7 +167,7 @@ def validate_selections(selections: DataFrame, catalog: DataFrame) -> DataFrame:
     checks = selection_rule_checks(F.coalesce(F.col("_known"), F.lit(False)))
     reasons = F.array_sort(F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]),
                                     lambda x: x.isNotNull()))
-    return (rows.select("id", reasons.alias("reasons"))
+    return (rows.select(*selections.columns, reasons.alias("reasons"))
             .filter(F.size("reasons") > 0))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -73,9 +73,8 @@ def validate_selections(spark: SparkSession, tables_dir: str, settings: RunSetti
     """Selection ids that break a log rule, with the rules they break; the rows are quarantined."""
     t = Tables(spark, tables_dir)
     broken = materialise(spark, activity.validate_selections(t.selections, t.catalog), "validate_selections")
-    quarantined = activity.distinct_selections(t.selections).join(broken, "id")
-    append_table(quarantined, table_dir(spark, "quarantine/selections"))
-    return broken
+    append_table(broken, table_dir(spark, "quarantine/selections"))
+    return broken.select("id", "reasons")
 
 
 def daily_engagement_counts(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
@@ -752,18 +751,15 @@ def apply_account_requests(spark: SparkSession, tables_dir: str, settings: RunSe
 
 
 def export_tables_csv(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
-    """CSV exports of the catalog, the selection log and the accounts; rows written per table."""
+    """CSV exports of the catalog, the selection log and the accounts; rows written per table, counted on the way."""
     t = Tables(spark, tables_dir)
     root = run_folder(spark, "export_tables_csv")
-    counts = []
+    written = []
     for name, df in exports.export_frames(t.catalog, t.selections, t.accounts).items():
-        df = materialise(spark, df, "export_tables_csv", name)
-        write_csv(df, f"{root}/{name}")
-        counts.append(df.agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("rows")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        seen = Observation()
+        write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{root}/{name}")
+        written.append((name, seen.get["rows"]))
+    return spark.createDataFrame(written, "name string, rows long")
 
 
 def scan_tables(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:

@@ -80,3 +80,12 @@ def test_stream_jobs_go_on_where_they_ended(spark, scratch_dir):
     bad = jobs.quarantined_selections(spark, scratch_dir).collect()
     assert sorted((r.id, r.reason) for r in bad) == [(2, "bad_source"), (4, "bad_source")]
     assert [(r.event_id, r.views) for r in jobs.stream_event_popularity(spark, scratch_dir).collect()] == [(7, 4)]
+
+
+def test_exports_count_what_they_write(spark, sf001, scratch_dir):
+    for name in ("catalog_events", "selections", "accounts"):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (rows.limit(0) if name == "accounts" else rows).write.parquet(f"{scratch_dir}/{name}.parquet")
+    got = {r.name: r.rows for r in jobs.export_tables_csv(spark, scratch_dir).collect()}
+    t = jobs.Tables(spark, sf001)
+    assert got == {"catalog": t.catalog.count(), "selections": t.selections.select("id").distinct().count(), "accounts": 0}
