@@ -8,9 +8,9 @@ three on it, wherever in the archives they are.
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 # Smaller payloads are always stored: a revisit record would save nothing.
 LEAST_REVISIT_BYTES = 100
+MARK = b"WARC/1."        # what every record begins with
 RECORD = ("record_id string, type string, concurrent_to string, refers_to string, target_uri string, "
           "payload_digest string, payload_bytes long, payload binary")
 
@@ -114,25 +115,59 @@ def read_records(stream: io.BufferedIOBase, with_payload: bool) -> Iterator[dict
                "payload_digest": digest, "payload_bytes": size, "payload": block if with_payload else None}
 
 
-def _parse(with_payload: bool, batch_bytes: int = 8 << 20):
-    schema = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}.get(t, pa.string()))
-                        for n, t in (c.split() for c in RECORD.split(", "))])
+SCHEMA = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}.get(t, pa.string()))
+                    for n, t in (c.split() for c in RECORD.split(", "))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _in_batches(records: Iterator[dict], batch_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        size += 500 + len(record["payload"] or b"")
+        if size >= batch_bytes:
+            yield pa.RecordBatch.from_pylist(held, SCHEMA)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, SCHEMA)
+
+
+def _parse_archives(with_payload: bool):
+    """Records of archives that arrive whole."""
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for content in batch.column(0):
-                raw = io.BytesIO(content.as_buffer())
-                packed = raw.getbuffer()[:2] == b"\x1f\x8b"
-                held, size = [], 0
-                for record in read_records(io.BufferedReader(gzip.GzipFile(fileobj=raw)) if packed else raw, with_payload):
-                    held.append(record)
-                    size += 500 + len(record["payload"] or b"")
-                    if size >= batch_bytes:
-                        yield pa.RecordBatch.from_pylist(held, schema)
-                        held, size = [], 0
-                if held:
-                    yield pa.RecordBatch.from_pylist(held, schema)
-    return run
+                yield from read_records(io.BytesIO(content.as_buffer()), with_payload)
+    return lambda batches: _in_batches(records(batches))
+
+
+def _parse_pieces(with_payload: bool):
+    """Records of archives that arrive in order, cut wherever MARK stands: before each record, and maybe inside one."""
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        archive, held, size, needed = None, [], 0, None
+        for batch in batches:
+            for path, piece in zip(batch.column(0).to_pylist(), batch.column(1)):
+                piece = piece.as_py()
+                if path != archive:
+                    if held:
+                        raise ValueError(f"{archive} ends inside a record")
+                    if piece.strip():
+                        raise ValueError(f"{path} does not begin with a WARC record")
+                    archive = path
+                    continue
+                held += [MARK, piece]
+                size += len(MARK) + len(piece)
+                if needed is None:
+                    head, end, _ = b"".join(held).partition(b"\r\n\r\n")
+                    if not end:
+                        continue
+                    length = re.search(rb"(?i)\ncontent-length:\s*(\d+)", head)
+                    needed = len(head) + len(end) + int(length[1] if length else 0)
+                if size >= needed:
+                    yield from read_records(io.BytesIO(b"".join(held)), with_payload)
+                    held, size, needed = [], 0, None
+        if held:
+            raise ValueError(f"{archive} ends inside a record")
+    return lambda batches: _in_batches(records(batches))
 
 
 def read_captures(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
@@ -144,8 +179,16 @@ def read_captures(spark: SparkSession, path: str, with_payload: bool = True) ->
     that a capture lacks is null. Of several records in one role the one with
     the smallest record id stays. Without ``with_payload`` the payloads are
     measured and hashed but not returned.
+
+    Gzipped archives (``*.gz``) may have any size: they are unpacked as a
+    stream, and a task holds a few records at a time. Plain ones are read
+    whole, up to 2 GB each.
     """
-    records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_parse(with_payload), RECORD)
+    packed = (spark.read.option("pathGlobFilter", "*.gz").option("lineSep", MARK.decode()).text(path)
+              .select("_metadata.file_path", F.col("value").cast("binary")).mapInArrow(_parse_pieces(with_payload), RECORD))
+    plain = (spark.read.format("binaryFile").option("pathGlobFilter", "*[!z]").load(path).select("content")
+             .mapInArrow(_parse_archives(with_payload), RECORD))
+    records = packed.unionByName(plain)
     # A response carries no link of its own: the others of its capture name it.
     capture = F.coalesce("concurrent_to", "record_id").alias("capture_id")
     is_response = F.col("type").isin("response", "revisit")

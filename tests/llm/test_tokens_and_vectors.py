@@ -1,8 +1,10 @@
 """Token files, archives and vectors: exact round trips and brute force, on small rows made up for the tests."""
+import gzip
 import hashlib
 import os
 
 import numpy as np
+import pytest
 
 from eventlens.llm import byte_bpe, embeddings, token_counts, token_files, warc
 
@@ -100,3 +102,26 @@ def test_vector_links_against_brute_force(spark):
 
 def test_no_vectors(spark):
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_archives_are_read_packed_or_plain_and_cut_anywhere(spark, scratch_dir):
+    # Made-up pages that hold what a record begins with, also in their address, at their ends and many times over.
+    mark = "WARC/1.0\r\n"
+    html = {1: mark, 2: mark * 300, 3: f"a\r\n\r\n{mark}WARC-Type: response\r\n\r\n", 4: "WARC/1.", 5: "", 6: "é" * 200 + mark}
+    pages = spark.createDataFrame([(k, f"http://x/WARC/1.{k}", h) for k, h in html.items()], "page_id long, url string, html string")
+    packed, plain = scratch_dir + "/packed", scratch_dir + "/plain"
+    warc.write_captures(pages.coalesce(1), packed, "2026-01-01T00:00:00Z")
+    os.mkdir(plain)
+    archives = [n for n in os.listdir(packed) if n.endswith(".gz")]
+    for name in archives:
+        with gzip.open(f"{packed}/{name}") as source, open(f"{plain}/{name[:-3]}.warc", "wb") as target:
+            target.write(source.read())
+    for folder in (packed, plain):
+        found = {int(r.capture_id.rsplit(":")[-1]): r for r in warc.read_captures(spark, folder).collect()}
+        assert {k: bytes(r.response.payload).decode() for k, r in found.items()} == html
+        assert all(r.response.target_uri == f"http://x/WARC/1.{k}" and r.request and r.metadata for k, r in found.items())
+
+    with gzip.open(f"{packed}/{archives[0]}") as source, gzip.open(f"{plain}/cut.warc.gz", "wb") as target:
+        target.write(source.read()[:-300])
+    with pytest.raises(Exception, match="ends inside a record"):
+        warc.read_captures(spark, plain).collect()
