@@ -4,8 +4,14 @@ A window is ``min_words`` consecutive words. The short word run with the least
 hash in it is its anchor. Equal windows have equal anchors, so only windows of
 an anchor that occurs twice can repeat. Consecutive windows that share one
 occurrence of an anchor form a stretch.
-Stretches that occur twice as a whole repeat entirely; the others of their
-anchor, mostly at the edges of a passage, are compared window by window.
+Stretches that occur twice as a whole repeat entirely. The different stretches
+of one anchor are a reference shard: its suffix automaton tells for every word
+how long a run that ends there also ends elsewhere in the shard, and runs of
+``min_words`` or more are removed.
+
+A document meets only the shards of its own anchors, so the work grows with
+the text and not with its square. Where an anchor has too many stretches for
+one automaton, their windows are matched by hash instead.
 """
 
 from __future__ import annotations
@@ -18,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.suffix_automaton import match_lengths
 from eventlens.llm.words import mix, powers, shingles
 from eventlens.sources.sinks import materialise
 
@@ -30,6 +37,8 @@ BLOCK = 1 << 19
 KEY = ["key", "check"]
 # A key with more than one row in so many is kept out of the shuffle.
 KEYS_APART = 1000
+# Most stretches in one automaton.
+SHARD_STRETCHES = 1000
 STRETCH = "key long, check long, start int, n int, anchor long, stretch long"
 
 
@@ -97,18 +106,57 @@ def _find_stretches(min_words: int, anchor_words: int):
     return run
 
 
-def _hash_windows(min_words: int):
-    """Two hashes of every window of the listed stretches of each text."""
+def _stretch_words(min_words: int):
+    """The listed stretches of each text with the hashes of their words, as little-endian 64-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             named = dict(zip(batch.schema.names, batch.columns))
             for key, check, text, spans in zip(*(named[c] for c in (*KEY, "text", "spans"))):
-                words = _hash_words(text.cast(pa.binary()).as_py())
-                place = np.unique(np.concatenate([np.arange(s["start"], s["start"] + s["n"]) for s in spans.as_py()]))
+                words, spans = _hash_words(text.cast(pa.binary()).as_py()), spans.as_py()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(place), key.as_py())), pa.array(np.full(len(place), check.as_py())),
-                     pa.array(place.astype(np.int32)), pa.array(shingles(words, min_words)[place].view(np.int64)),
-                     pa.array(shingles(mix(words), min_words)[place].view(np.int64))],
+                    [pa.array([key.as_py()] * len(spans), pa.int64()), pa.array([check.as_py()] * len(spans), pa.int64()),
+                     pa.array([s["start"] for s in spans], pa.int32()), pa.array([s["anchor"] for s in spans], pa.int64()),
+                     pa.array([s["kinds"] for s in spans], pa.int64()),
+                     pa.array([words[s["start"]:s["start"] + s["n"] + min_words - 1].tobytes() for s in spans], pa.binary())],
+                    ["key", "check", "start", "anchor", "kinds", "words"])
+    return run
+
+
+def _match_stretches(min_words: int):
+    """Runs of windows that occur twice among the stretches of an anchor, as (key, check, start, n)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for stretches in batch.column(0):
+                stretches = stretches.as_py()
+                words = [np.frombuffer(s["words"], np.uint64) for s in stretches]
+                _, numbers = np.unique(np.concatenate(words), return_inverse=True)
+                ends = np.cumsum([len(w) for w in words])
+                matched = match_lengths([part.tolist() for part in np.split(numbers, ends[:-1])])
+                for s, lengths in zip(stretches, matched):
+                    repeats = np.array([0, *(k >= min_words for k in lengths[min_words - 1:]), 0], np.int8)
+                    edges = np.flatnonzero(np.diff(repeats)).tolist()
+                    found += [(s["key"], s["check"], s["start"] + a, b - a) for a, b in zip(edges[::2], edges[1::2])]
+            columns = zip(*found) if found else [[]] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                ["key", "check", "start", "n"])
+    return run
+
+
+def _hash_windows(min_words: int):
+    """Two hashes of every window of each stretch."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            named = dict(zip(batch.schema.names, batch.columns))
+            for key, check, start, words in zip(*(named[c].to_pylist() for c in (*KEY, "start", "words"))):
+                words = np.frombuffer(words, np.uint64)
+                n = len(words) - min_words + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, key)), pa.array(np.full(n, check)),
+                     pa.array(np.arange(start, start + n, dtype=np.int32)),
+                     pa.array(shingles(words, min_words).view(np.int64)),
+                     pa.array(shingles(mix(words), min_words).view(np.int64))],
                     ["key", "check", "start", "h1", "h2"])
     return run
 
@@ -136,15 +184,16 @@ def _cut(min_words: int, id_name: str):
     return run
 
 
-def _with_key(rows: DataFrame, keys: DataFrame, on: list[str], total: int) -> DataFrame:
-    """Rows whose key is among ``keys`` (with its number of rows, ``uses``), also where one key has most of them.
+def _with_key(rows: DataFrame, keys: DataFrame, on: list[str], size: str, total: int) -> DataFrame:
+    """Rows whose key is among ``keys``, with its number of rows ``size``, also where one key has most of them.
 
     Fewer than KEYS_APART keys can each have more than that fraction of all
     rows; these few are broadcast, so their rows stay where they are.
     """
-    many = F.broadcast(keys.where(F.col("uses") * KEYS_APART > total).select(*on))
-    few = keys.where(F.col("uses") * KEYS_APART <= total).select(*on)
-    return rows.join(many, on, "left_semi").unionByName(rows.join(many, on, "left_anti").join(few, on, "left_semi"))
+    keys = keys.select(*on, size)
+    many = F.broadcast(keys.where(F.col(size) * KEYS_APART > total))
+    few = keys.where(F.col(size) * KEYS_APART <= total)
+    return rows.join(many, on).unionByName(rows.join(many, on, "left_anti").join(few, on))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -167,22 +216,31 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                         "repeated-passages", "stretches")
     twice = materialise(spark, found.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1"),
                         "repeated-passages", "anchors")
-    found = materialise(spark, _with_key(found, twice, ["anchor"], found.count()), "repeated-passages", "candidates")
+    found = materialise(spark, _with_key(found, twice, ["anchor"], "uses", found.count()).drop("uses"),
+                        "repeated-passages", "candidates")
 
     kinds = found.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("uses"),
                                                    F.min(F.struct(*KEY, "start", "n")).alias("one"))
     kinds = materialise(spark, kinds, "repeated-passages", "kinds")
-    whole = _with_key(found, kinds.where("uses > 1"), ["anchor", "stretch"], found.count())
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    spans = F.collect_set(F.struct("start", "n")).alias("spans")
-    to_compare = kinds.join(mixed, "anchor", "left_semi").select("one.*").groupBy(*KEY).agg(spans)
-
-    windows = rows.join(to_compare, KEY).mapInArrow(
+    whole = _with_key(found, kinds.where("uses > 1"), ["anchor", "stretch"], "uses", found.count())
+    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    to_match = _with_key(kinds, mixed, ["anchor"], "kinds", kinds.count()).select("one.*", "anchor", "kinds")
+    to_match = to_match.groupBy(*KEY).agg(F.collect_list(F.struct("start", "n", "anchor", "kinds")).alias("spans"))
+    stretches = rows.join(to_match, KEY).mapInArrow(
+        _stretch_words(min_words), "key long, check long, start int, anchor long, kinds long, words binary")
+    stretches = materialise(spark, stretches, "repeated-passages", "references")
+
+    shards = stretches.where(F.col("kinds") <= SHARD_STRETCHES).groupBy("anchor").agg(
+        F.collect_list(F.struct(*KEY, "start", "words")).alias("stretches"))
+    matched = shards.select("stretches").mapInArrow(_match_stretches(min_words), "key long, check long, start int, n int")
+
+    windows = stretches.where(F.col("kinds") > SHARD_STRETCHES).mapInArrow(
         _hash_windows(min_words), "key long, check long, start int, h1 long, h2 long")
     windows = materialise(spark, windows, "repeated-passages", "windows")
     again = windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("h1", "h2")
     single = windows.join(again, ["h1", "h2"], "left_semi").select(*KEY, "start", F.lit(1).alias("n"))
-    covered = whole.select(*KEY, "start", "n").unionByName(single).groupBy(*KEY).agg(spans)
+    covered = (whole.select(*KEY, "start", "n").unionByName(matched).unionByName(single)
+               .groupBy(*KEY).agg(F.collect_set(F.struct("start", "n")).alias("spans")))
 
     id_type = rows.schema["id"].dataType.simpleString()
     return (rows.join(covered, KEY, "left")

@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from eventlens.llm import resampling
+from eventlens.llm import repeated_passages, resampling
 from eventlens.llm.divergence import source_divergence
 from eventlens.llm.repeated_passages import remove_repeated_passages
 from eventlens.llm.resampling import resample_towards
+from eventlens.llm.suffix_automaton import match_lengths
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 TERM = re.compile("[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -119,8 +120,19 @@ def plain_removal(docs, size):
     return Counter(out)
 
 
+def test_match_lengths_equal_plain_version():
+    draw = random.Random(5)
+    for _ in range(300):
+        sequences = [draw.choices(range(draw.choice([1, 2, 5])), k=draw.randint(0, 12)) for _ in range(draw.randint(0, 5))]
+        runs = Counter(tuple(s[a:b]) for s in sequences for a in range(len(s)) for b in range(a + 1, len(s) + 1))
+        longest = lambda s, end: max((end - a for a in range(end) if runs[tuple(s[a:end])] > 1), default=0)
+        assert match_lengths(sequences) == [[longest(s, end) for end in range(1, len(s) + 1)] for s in sequences]
+
+
+@pytest.mark.parametrize("in_automata", [1000, 2])
 @pytest.mark.parametrize("size", [1, 4, 9])
-def test_repeated_passages_equal_plain_version(spark, size):
+def test_repeated_passages_equal_plain_version(spark, size, in_automata, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", in_automata)
     draw = random.Random(size)
     text = lambda n, words="abcdefghijklmnopqrstuvwxyz": " ".join(draw.choices(words, k=n))
     passage = text(12)
