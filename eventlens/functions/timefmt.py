@@ -69,3 +69,11 @@ def timing_label(start: Column | str, end: Column | str, clock: str) -> Column:
 
 def floor_minute(c: Column | str) -> Column:
     return F.date_trunc("minute", col_(c)).cast("timestamp_ntz")
+
+
+MINUTES_A_DAY = 24 * 60
+
+
+def minute_number(c: str) -> Column:
+    """Wall-clock minutes from the start of 1970; a day's first minute is a multiple of MINUTES_A_DAY."""
+    return F.unix_date(F.to_date(c)).cast("bigint") * MINUTES_A_DAY + F.hour(c) * 60 + F.minute(c)
