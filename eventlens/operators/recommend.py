@@ -23,6 +23,7 @@ Plan, for a matrix A of U users and E events with nnz cells:
 from __future__ import annotations
 
 import math
+import threading
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -46,6 +47,10 @@ SCORE_BLOCK_CELLS = 4_000_000
 # Up to this many columns the Gramian AᵀA (n × n) is summed in one distributed
 # pass and decomposed on the driver; wider matrices use distributed ARPACK.
 GRAMIAN_MAX_COLUMNS = 4096
+# ARPACK keeps its state between steps in static fields of the JVM, so fits submitted from several threads take turns.
+ARPACK_TURN = threading.Lock()
+# Each of its hundreds of steps is one pass over the matrix; a task of a pass takes about this many cells.
+CELLS_PER_TASK = 1_000_000
 # A score range narrower than this gives no recommendations.
 MIN_SCORE_RANGE = 1e-9
 
@@ -137,13 +142,16 @@ def fit_svd(spark: SparkSession, cells: DataFrame, k: int,
     row_key, col_key = ("user_id", "event_id") if events_are_columns else ("event_id", "user_id")
     n_rows, n_cols = (n_users, n_events) if events_are_columns else (n_events, n_users)
     vectors, vocabulary = _sparse_rows(cells, row_key, col_key, n_cols)
+    if n_cols > GRAMIAN_MAX_COLUMNS:
+        vectors = vectors.repartition(math.ceil(cells.count() / CELLS_PER_TASK))
     vectors = vectors.persist()
     try:
         matrix = RowMatrix(vectors, numRows=n_rows, numCols=n_cols)
         if n_cols <= GRAMIAN_MAX_COLUMNS:
             sigma, w = _top_eigen(matrix.computeGramianMatrix().toArray(), k)
         else:
-            svd = matrix.computeSVD(k, computeU=False)
+            with ARPACK_TURN:
+                svd = matrix.computeSVD(k, computeU=False)
             sigma = [float(x) for x in svd.s.toArray()]
             w = svd.V.toArray()
     finally:

@@ -1,5 +1,6 @@
 """The recommender against hand-worked cases and NumPy."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -132,3 +133,18 @@ def test_split_of_seven_users_five_subscribed(spark):
     rows = {r.user_id: r.test_flag for r in recommend.assign_ab(users, accounts, 1, "1.0.0").collect()}
     treated = [u for u, f in rows.items() if f]
     assert len(treated) == 2 and all(int(u[1:]) < 5 for u in treated) and len(rows) == 7
+
+
+def test_wide_matrices_fitted_at_the_same_time(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "GRAMIAN_MAX_COLUMNS", 10)
+    recommend.checkpoint_dir(spark)
+    rng = np.random.default_rng(11)
+    matrices = [(rng.random((n + 20, n)) < 0.2).astype(float) for n in (60, 75, 90, 105)]
+
+    def fit(a):
+        cells = spark.createDataFrame([(f"u{i}", int(j)) for i, j in zip(*np.nonzero(a))], "user_id string, event_id long")
+        return recommend.fit_svd(spark, cells, 4, a.shape).sigma
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(fit, matrices))
+    for a, sigma in zip(matrices, found):
+        assert sigma == pytest.approx(list(np.linalg.svd(a, compute_uv=False)[:4]), rel=1e-8)
