@@ -68,3 +68,9 @@ def test_unadded_events_equal_plain_version(spark):
         want |= {(user, k + 1, e, -s) for k, (s, _, e) in enumerate(x for x in scored[:3] if x[0] < 0)}
     got = recommend.recommend_unadded_events(firsts, catalog, as_of, 3)
     assert {tuple(r) for r in got.collect()} == want and want
+
+
+def test_unadded_events_over_several_blocks(spark, monkeypatch):
+    for size, value in (("USERS_PER_BLOCK", 2), ("SETS_PER_BLOCK", 3), ("TAGS_AT_ONCE", 2), ("SCORE_BLOCK_CELLS", 4)):
+        monkeypatch.setattr(recommend, size, value)
+    test_unadded_events_equal_plain_version(spark)
