@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from eventlens import schemas
 from eventlens.operators import activity, backtest, recommend
@@ -28,6 +28,22 @@ def test_compared_settings_equal_single_backtests(spark, sf001):
             want.correct, want.missed, want.unchosen, want.pct_correct, want.recs_per_user)
 
 
+def test_pairs_are_not_copied_for_each_compared_setting(spark):
+    t = datetime(2026, 1, 1)
+    firsts = spark.createDataFrame([("a", 1, 1, t, "site"), ("b", 2, 2, t, "site")],
+                                   "user_id string, event_id long, id long, date_selected timestamp_ntz, selection_source string")
+    # The pair (a, 1) is scored at two cutoffs and counts once.
+    scored = spark.createDataFrame([(2, "a", 1, 0.25), (2, "a", 1, 0.5), (2, "b", 1, 0.3), (5, "b", 2, 0.35)],
+                                   "model int, user_id string, event_id long, score double")
+    users = spark.createDataFrame([("a",), ("b",), ("b",)], "user_id string")
+    settings = {"low": (2, 0.2), "high": (2, 0.3), "other": (5, 0.3), "none": (5, 0.4)}
+    got = backtest.compare_settings(settings, scored, users, firsts, date(2026, 2, 1))
+    assert {r.setting: (r.correct, r.missed, r.unchosen) for r in got.collect()} == {
+        "low": (1, 1, 1), "high": (1, 1, 0), "other": (1, 1, 0), "none": (0, 2, 0)}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("setting" in line and "user_id" in line for line in plan.splitlines() if "Aggregate [" in line)
+
+
 def test_popular_picks(spark):
     t = datetime(2026, 3, 1)
     adds = [("a", 1), ("b", 1), ("a", 2), ("c", 3), ("b", 4), ("c", 4), ("a", 5)]
