@@ -11,7 +11,9 @@ how long a run that ends there also ends elsewhere in the shard, and runs of
 
 A document meets only the shards of its own anchors, so the work grows with
 the text and not with its square. Where an anchor has too many stretches for
-one automaton, their windows are matched by hash instead.
+one automaton, as in a line that many texts share, longer anchors divide them:
+the words before the anchor or those after it are added to it. Where a longer
+anchor still has too many, their windows are matched by hash instead.
 """
 
 from __future__ import annotations
@@ -106,19 +108,41 @@ def _find_stretches(min_words: int, anchor_words: int):
     return run
 
 
-def _stretch_words(min_words: int):
-    """The listed stretches of each text with the hashes of their words, as little-endian 64-bit integers."""
+def _with_longer_anchors(words: np.ndarray, min_words: int, anchor_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """A stretch in up to two parts, each as its anchor, its first window and its words.
+
+    A window with ``before`` or more words ahead of the anchor has them in its
+    new anchor, any other window has the words after the old one. So equal
+    windows still have equal anchors.
+    """
+    at = int(np.argmin(shingles(words[:min_words], anchor_words)))
+    n, before = len(words) - min_words + 1, (min_words - anchor_words + 1) // 2
+    after = min_words - anchor_words - before + 1
+    cut = min(max(at - before + 1, 0), n)
+    for first, last, begin, end in ((0, cut, at - before, at + anchor_words), (cut, n, at, at + anchor_words + after)):
+        if first < last:
+            yield int(shingles(words[begin:end], end - begin).view(np.int64)[0]), first, words[first:last + min_words - 1]
+
+
+def _stretch_words(min_words: int, anchor_words: int):
+    """The listed stretches of each text with the hashes of their words, as little-endian 64-bit integers.
+
+    Divided ones come in parts with longer anchors.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             named = dict(zip(batch.schema.names, batch.columns))
             for key, check, text, spans in zip(*(named[c] for c in (*KEY, "text", "spans"))):
-                words, spans = _hash_words(text.cast(pa.binary()).as_py()), spans.as_py()
+                words, parts = _hash_words(text.cast(pa.binary()).as_py()), []
+                for s in spans.as_py():
+                    own = words[s["start"]:s["start"] + s["n"] + min_words - 1]
+                    found = _with_longer_anchors(own, min_words, anchor_words) if s["divided"] else [(s["anchor"], 0, own)]
+                    parts += [(s["start"] + first, anchor, s["divided"], part.tobytes()) for anchor, first, part in found]
+                columns = zip(*parts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([key.as_py()] * len(spans), pa.int64()), pa.array([check.as_py()] * len(spans), pa.int64()),
-                     pa.array([s["start"] for s in spans], pa.int32()), pa.array([s["anchor"] for s in spans], pa.int64()),
-                     pa.array([s["kinds"] for s in spans], pa.int64()),
-                     pa.array([words[s["start"]:s["start"] + s["n"] + min_words - 1].tobytes() for s in spans], pa.binary())],
-                    ["key", "check", "start", "anchor", "kinds", "words"])
+                    [pa.array([key.as_py()] * len(parts), pa.int64()), pa.array([check.as_py()] * len(parts), pa.int64()),
+                     *(pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.bool_(), pa.binary())))],
+                    ["key", "check", "start", "anchor", "divided", "words"])
     return run
 
 
@@ -224,17 +248,25 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     kinds = materialise(spark, kinds, "repeated-passages", "kinds")
     whole = _with_key(found, kinds.where("uses > 1"), ["anchor", "stretch"], "uses", found.count())
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    to_match = _with_key(kinds, mixed, ["anchor"], "kinds", kinds.count()).select("one.*", "anchor", "kinds")
-    to_match = to_match.groupBy(*KEY).agg(F.collect_list(F.struct("start", "n", "anchor", "kinds")).alias("spans"))
+    to_match = _with_key(kinds, mixed, ["anchor"], "kinds", kinds.count()).select(
+        "one.*", "anchor", (F.col("kinds") > SHARD_STRETCHES).alias("divided"))
+    to_match = to_match.groupBy(*KEY).agg(F.collect_list(F.struct("start", "n", "anchor", "divided")).alias("spans"))
     stretches = rows.join(to_match, KEY).mapInArrow(
-        _stretch_words(min_words), "key long, check long, start int, anchor long, kinds long, words binary")
+        _stretch_words(min_words, anchor_words),
+        "key long, check long, start int, anchor long, divided boolean, words binary")
     stretches = materialise(spark, stretches, "repeated-passages", "references")
 
-    shards = stretches.where(F.col("kinds") <= SHARD_STRETCHES).groupBy("anchor").agg(
+    divided = stretches.where("divided")
+    parts = materialise(spark, divided.groupBy("anchor").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1"),
+                        "repeated-passages", "longer-anchors")
+    divided = _with_key(divided, parts, ["anchor"], "parts", divided.count())
+    in_automata = stretches.where("not divided").unionByName(
+        divided.where(F.col("parts") <= SHARD_STRETCHES).drop("parts"))
+    shards = in_automata.groupBy("anchor").agg(
         F.collect_list(F.struct(*KEY, "start", "words")).alias("stretches"))
     matched = shards.select("stretches").mapInArrow(_match_stretches(min_words), "key long, check long, start int, n int")
 
-    windows = stretches.where(F.col("kinds") > SHARD_STRETCHES).mapInArrow(
+    windows = divided.where(F.col("parts") > SHARD_STRETCHES).select(*KEY, "start", "words").mapInArrow(
         _hash_windows(min_words), "key long, check long, start int, h1 long, h2 long")
     windows = materialise(spark, windows, "repeated-passages", "windows")
     again = windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("h1", "h2")

@@ -146,6 +146,22 @@ def test_repeated_passages_equal_plain_version(spark, size, in_automata, monkeyp
     assert Counter(map(tuple, got.collect())) == plain_removal([(r.doc_id, r.text) for r in docs.collect()], size)
 
 
+def test_windows_around_a_common_line_meet_few_others(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", 20)
+    hashed = []
+    monkeypatch.setattr(repeated_passages, "materialise", lambda spark, df, job, part: (
+        hashed.append(df.count()) if part == "windows" else None, df.localCheckpoint())[1])
+    draw = random.Random(3)
+    text = lambda n: " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    line = text(5)
+    texts = [f"{text(15)} {line} {text(15)}" for _ in range(200)]
+    texts.append(text(3) + texts[0][6:-6] + text(3))
+    docs = documents(spark, texts)
+    got = remove_repeated_passages(docs, min_words=12)
+    assert Counter(map(tuple, got.collect())) == plain_removal([(r.doc_id, r.text) for r in docs.collect()], 12)
+    assert hashed == [0]
+
+
 def test_empty_tables(spark):
     none = documents(spark, []).where("false")
     assert resample_towards(none, none, 10).count() == 0
