@@ -33,6 +33,8 @@ from eventlens.sources.sinks import read_if_stored
 
 # Rules a selection must pass to be landed, in the order a quarantine reports them.
 LANDING_RULES = ["bad_type", "bad_source", "no_time", "anonymous_add"]
+# Tasks, and so files, that the rows of one day are dealt to.
+PARTS_PER_DAY = 4
 
 
 @dataclass(frozen=True)
@@ -72,11 +74,22 @@ def _days_filter(days: list) -> Column:
     return cond | F.col("day").isNull() if have_null else cond
 
 
+def one_row_per_id(batch: DataFrame, time_col: str) -> DataFrame:
+    """A batch with its ``day`` and without redelivered copies, dealt by day as it will be written.
+
+    Copies of a row have its day too, so the shuffle that brings a day
+    together also brings copies together.
+    """
+    dealt = ["day", "_part"]
+    return (batch.withColumn("day", F.to_date(time_col)).withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(PARTS_PER_DAY)))
+            .repartition(*dealt).dropDuplicates([*dealt, "id"]).drop("_part"))
+
+
 def append_new_ids(batch: DataFrame, path: str, partition_col: str | None = "day") -> None:
     """Append the rows of ``batch`` whose id is not yet in the table at ``path``.
 
     Only the table's partitions that the batch touches are read. The batch
-    must already hold one row per id.
+    must already hold one row per id, and few tasks the rows of one partition.
     """
     spark = batch.sparkSession
     existing = read_if_stored(spark, path)
@@ -86,9 +99,11 @@ def append_new_ids(batch: DataFrame, path: str, partition_col: str | None = "day
             days = [r[0] for r in batch.select(partition_col).distinct().collect()]
             existing = existing.filter(_days_filter(days))
         fresh = batch.join(existing.select("id"), "id", "left_anti")
+        if partition_col:
+            # The join deals rows by id. Few files a day, while a day with many rows is split over several writers.
+            fresh = fresh.hint("rebalance", partition_col)
     if partition_col:
-        # Few files a day, while a day with many rows is split over several writers.
-        fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+        fresh.write.mode("append").partitionBy(partition_col).parquet(path)
     else:
         fresh.write.mode("append").parquet(path)
 
@@ -96,16 +111,13 @@ def append_new_ids(batch: DataFrame, path: str, partition_col: str | None = "day
 def land_selections(stream: DataFrame, paths: StreamPaths, trigger: dict | None = None):
     """Land valid selections once per id by day; quarantine invalid ones with their reason."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["id"]).withColumn("_problem", landing_problem()).persist()
+        rows = one_row_per_id(batch, "date_selected").withColumn("_problem", landing_problem()).persist()
         try:
-            valid = rows.filter(F.col("_problem").isNull()).drop("_problem") \
-                .withColumn("day", F.to_date("date_selected"))
-            append_new_ids(valid, paths.output)
+            append_new_ids(rows.filter(F.col("_problem").isNull()).drop("_problem"), paths.output)
             if paths.quarantine:
                 # Partitioned by day too, so each batch reads only the quarantine days it touches.
-                bad = (rows.filter(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
-                       .withColumn("day", F.to_date("date_selected")))
-                append_new_ids(bad, paths.quarantine)
+                append_new_ids(rows.filter(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason"),
+                               paths.quarantine)
         finally:
             rows.unpersist()
 
@@ -115,8 +127,7 @@ def land_selections(stream: DataFrame, paths: StreamPaths, trigger: dict | None
 def land_searches(stream: DataFrame, paths: StreamPaths, trigger: dict | None = None):
     """Land each search once by day, terms exactly as stored (blank and NULL included)."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["id"]).withColumn("day", F.to_date("date_searched"))
-        append_new_ids(rows, paths.output)
+        append_new_ids(one_row_per_id(batch, "date_searched"), paths.output)
 
     return _start(stream.writeStream.foreachBatch(land), paths, trigger)
 

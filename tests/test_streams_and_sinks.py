@@ -42,6 +42,18 @@ def test_landing_resumes_without_repeats(spark, scratch_dir):
     assert [(r.id, r.reason) for r in bad] == [(999, "anonymous_add")]
 
 
+def test_landing_shuffles_a_batch_once(spark, scratch_dir, monkeypatch):
+    src, plans, append = os.path.join(scratch_dir, "log"), [], logs.append_new_ids
+    paths = logs.StreamPaths(os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt"))
+    monkeypatch.setattr(logs, "append_new_ids", lambda batch, path: (
+        plans.append(batch._jdf.queryExecution().executedPlan().toString()), append(batch, path)))
+    rows = _selection_rows(1, 400, redeliver={3, 4})
+    spark.createDataFrame(rows, schemas.SELECTIONS).write.parquet(os.path.join(src, "part1"))
+    logs.land_selections(logs.log_stream(spark, src + "/*", schemas.SELECTIONS), paths).awaitTermination()
+    assert spark.read.parquet(paths.output).count() == 400
+    assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning(day") == plans[0].count("Exchange ") == 1
+
+
 def test_running_counts_resume(spark, scratch_dir):
     src = os.path.join(scratch_dir, "log")
     counts = logs.StreamPaths(os.path.join(scratch_dir, "c"), os.path.join(scratch_dir, "cc"))
