@@ -46,7 +46,7 @@ USERS_PER_BLOCK, EVENTS_PER_BLOCK = 2048, 65536
 # Sets of tags packed into one block, and tags whose counts are held at once while sets are scored.
 SETS_PER_BLOCK, TAGS_AT_ONCE = 4096, 1024
 # Largest user × event score block materialised inside one Python task.
-SCORE_BLOCK_CELLS = 4_000_000
+SCORE_BLOCK_CELLS = 1_000_000
 # Up to this many columns the Gramian AᵀA (n × n) is summed in one distributed
 # pass and decomposed on the driver; wider matrices use distributed ARPACK.
 GRAMIAN_MAX_COLUMNS = 4096
