@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens import schemas
@@ -78,11 +78,14 @@ def one_row_per_id(batch: DataFrame, time_col: str) -> DataFrame:
     """A batch with its ``day`` and without redelivered copies, dealt by day as it will be written.
 
     Copies of a row have its day too, so the shuffle that brings a day
-    together also brings copies together.
+    together also brings copies together. Copies are numbered, as dropDuplicates
+    would aggregate every column of every row twice.
     """
     dealt = ["day", "_part"]
+    copies = Window.partitionBy(*dealt, "id").orderBy("id")
     return (batch.withColumn("day", F.to_date(time_col)).withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(PARTS_PER_DAY)))
-            .repartition(*dealt).dropDuplicates([*dealt, "id"]).drop("_part"))
+            .repartition(*dealt).withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1)
+            .drop("_part", "_copy"))
 
 
 def append_new_ids(batch: DataFrame, path: str, partition_col: str | None = "day") -> None:

@@ -54,6 +54,21 @@ def test_landing_shuffles_a_batch_once(spark, scratch_dir, monkeypatch):
     assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning(day") == plans[0].count("Exchange ") == 1
 
 
+def test_one_row_per_id_and_day_without_aggregating_rows(spark):
+    # Made-up rows: exact copies, copies that differ, one id on two days, and missing ids and times.
+    day, next_day = datetime(2026, 1, 5, 9), datetime(2026, 1, 6, 9)
+    keys = [(1, day), (1, day), (2, day), (2, next_day), (None, day), (None, day), (3, None), (3, None), (4, None)]
+    rows = [(i, f"u{k if i == 2 else 0}", 101, t, "link", "site", day) for k, (i, t) in enumerate(keys)]
+    rows.append((1, "another", 102, day, "calendar", "site;", next_day))
+    kept = logs.one_row_per_id(spark.createDataFrame(rows, schemas.SELECTIONS), "date_selected")
+    assert kept.columns == [*schemas.SELECTIONS.names, "day"]
+    got = kept.collect()
+    assert {(r.id, r.date_selected) for r in got} == set(keys) and len(got) == len(set(keys))
+    assert {tuple(r)[:-1] for r in got} <= set(rows)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Aggregate" not in plan
+
+
 def test_running_counts_resume(spark, scratch_dir):
     src = os.path.join(scratch_dir, "log")
     counts = logs.StreamPaths(os.path.join(scratch_dir, "c"), os.path.join(scratch_dir, "cc"))
