type_event_records: shuffle the fields of a page once

Symptom: typing 19 MB of crawled pages shuffled 97 MB, five times what it read.
Evidence: fields were shuffled by page and label to drop repeated labels, then again by page to be collected into a map.
Fix: parsed pages are shuffled by id before their fields become rows, and the fields go straight into one column each, so grouping and joining by page need no second shuffle of them.
Effect: at 1 GB of input CPU 1193 -> 863 s, shuffle 1.05 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 80 -> 56 s, peak JVM execution memory of a task 134 -> 118 MB; at 6 GB of input CPU 6266 -> 5060 s, shuffle 6.32 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 251 -> 199 s, peak JVM execution memory of a task 436 -> 110 MB; with hot keys, at 1 GB of input CPU 1264 -> 1110 s, shuffle 1.05 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 80 -> 75 s, peak JVM execution memory of a task 134 -> 118 MB.

@@ -97,9 +97,11 @@ def extract_event_fields(pages: DataFrame) -> DataFrame:
 
     Labels and values pair by position, up to the shorter list. Labels are
     normalised and values cleaned with Spark expressions; an empty value is NULL.
+    Pages are shuffled by id before their pairs become rows, so that whoever
+    groups or joins the fields by page needs no further shuffle.
     """
     raw = spread_for_parsing(detail_pages(pages).select("page_id", "html")).mapInPandas(
-        fields_of_batches, FIELD_SCHEMA)
+        fields_of_batches, FIELD_SCHEMA).repartition("page_id")
     n = F.least(F.size("labels"), F.size("values"))
     pairs = raw.select("page_id", F.posexplode(F.arrays_zip(F.slice("labels", 1, n).alias("label"),
                                                              F.slice("values", 1, n).alias("value")))
@@ -122,17 +124,17 @@ def _typed(field: Column, name: str, dtype: T.DataType) -> Column:
 def type_event_records(fields: DataFrame, pages: DataFrame) -> DataFrame:
     """One typed, catalog-shaped record per detail page, with a reject reason or NULL.
 
-    A page's fields become a map (labels are unique per page after
-    extraction), from which every catalog content column is looked up by
-    its label. Failed fields are NULL; the reason names the first failure.
+    A page's fields become one row with a column per catalog content column,
+    taken from the field with its label (labels are unique per page after
+    extraction). Failed fields are NULL; the reason names the first failure.
     """
-    maps = fields.groupBy("page_id").agg(F.map_from_entries(F.collect_list(F.struct("label", "value")))
-                                         .alias("_fields"))
+    labelled = lambda label: F.max(F.when(F.col("label") == label, F.col("value")))
+    texts = fields.groupBy("page_id").agg(*[labelled(COLUMN_LABELS.get(name, name)).alias(f"_{name}")
+                                            for name, _ in CATALOG_CONTENT_FIELDS])
     details = detail_pages(pages).select("page_id", "url", "fetched_at") \
         .withColumn("source_id", url_page_key("url"))
-    rows = details.join(maps, "page_id", "left")
-    raw = {name: F.try_element_at(F.col("_fields"), F.lit(COLUMN_LABELS.get(name, name)))
-           for name, _ in CATALOG_CONTENT_FIELDS}
+    rows = details.join(texts, "page_id", "left")
+    raw = {name: F.col(f"_{name}") for name, _ in CATALOG_CONTENT_FIELDS}
     typed = {name: _typed(raw[name], name, dtype) for name, dtype in CATALOG_CONTENT_FIELDS}
     failures = [("bad_url", F.col("source_id").isNull())]
     failures += [(name, raw[name].isNotNull() & typed[name].isNull()) for name in CHECKED_FIELDS]

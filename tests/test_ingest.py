@@ -69,6 +69,26 @@ def test_keys_and_typed_records(spark):
     assert recs[4].reject_reason == "title"
 
 
+def test_fields_are_shuffled_once_and_copies_of_a_page_share_them(spark):
+    # Made-up pages: two that have one id but other fields, one without text and one without a known label.
+    page = lambda *pairs: "<table>" + "".join(
+        f'<tr><td><h3 class="ms-standardheader">{label}</h3></td><td class="ms-formbody">{value}</td></tr>'
+        for label, value in pairs) + "</table>"
+    t, url = datetime(2026, 2, 1), "https://a.example.edu/dept/events/L/E/D.aspx?ID=1"
+    pages = _pages(spark, [
+        (1, url, "detail", t, page(("Title", "early"), ("Location", "Hall"))),
+        (1, url, "detail", t, page(("Location", "Room"), ("Title", "late"), ("Description", ""))),
+        (2, url, "detail", t, None),
+        (3, url, "detail", t, page(("Colour", "red"))),
+    ])
+    records = ingest.type_event_records(ingest.extract_event_fields(pages), pages)
+    got = sorted((r.page_id, r.title, r.location, r.description, r.public_site, r.reject_reason)
+                 for r in records.collect())
+    assert got == [(1, "late", "Hall", None, False, None)] * 2 + [(k, None, None, None, False, "title") for k in (2, 3)]
+    plan = ingest.type_event_records(ingest.extract_event_fields(pages), pages)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning(page_id") == 2  # the fields, and the pages' own columns
+
+
 def test_nested_tables_stay_in_their_cell_and_labels_end_with_theirs():
     # Made-up page: a table inside a value cell, and a label element that is never closed.
     page = ('<table><tr><td><h3 class="ms-standardheader">One</td><td class="ms-formbody">a<table><tr><td>b</td></tr>'
